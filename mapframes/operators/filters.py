@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_EVEN, Decimal
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,8 +134,6 @@ def filter_geometry(df: DataFrame, geoms, geom_col: str = "geometry", bbox_col:
         raise ValueError("literal geometries exceed 16 MiB; register them as a table and use spatial_semi_join")
     from mapframes.operators.spatial import MaskIndex
 
-    import pandas as pd
-
     holder: dict = {}
 
     @F.pandas_udf(T.BooleanType())

@@ -317,51 +317,101 @@ def _cells_at(env: Column, level: Column, base: float) -> Column:
     )
 
 
-def grid_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str, stats: MaskStats,
-               broadcast_build: bool = False) -> DataFrame:
-    """Every (probe row, build row) whose geometries meet, by grid partition join.
-
-    Returns all columns of both sides; names must not collide.
-    """
-    clash = set(probe.columns) & set(build.columns)
-    if clash:
-        raise ValueError(f"both sides carry columns {sorted(clash)}; rename them first")
+def _grid_base(stats: MaskStats) -> float:
     base = stats.typical_extent or 0.0
     if not base > 0:
         span = max((stats.xmax or 0) - (stats.xmin or 0), (stats.ymax or 0) - (stats.ymin or 0))
         base = span / max(1.0, math.sqrt(max(stats.rows, 1))) if span > 0 else 1.0
+    return base
+
+
+def _grid_join(p: DataFrame, b: DataFrame, base: float, broadcast_build: bool) -> DataFrame:
+    """Equi-join on grid cells of two sides carrying envelopes ``__mfgrid_pe`` / ``__mfgrid_be``.
+
+    Keeps each pair of overlapping envelopes exactly once.
+    """
     be = F.col(_GP + "be")
-    b = build.withColumn(_GP + "be", udfs.envelope(build_geom)).where(be.isNotNull())
-    b = b.withColumn(
-        _GP + "bl", _level_expr(F.greatest(be.xmax - be.xmin, be.ymax - be.ymin), base)
-    )
-    levels = [r[0] for r in b.select(_GP + "bl").distinct().collect()]
-    b = b.withColumn(_GP + "cell", F.explode(_cells_at(be, F.col(_GP + "bl"), base)))
     pe = F.col(_GP + "pe")
-    p = probe.withColumn(_GP + "pe", udfs.envelope(probe_geom)).where(pe.isNotNull())
+    b = b.withColumn(_GP + "bl", _level_expr(F.greatest(be.xmax - be.xmin, be.ymax - be.ymin), base))
+    levels = sorted(r[0] for r in b.select(_GP + "bl").distinct().collect())
     if not levels:
-        return p.join(b, F.lit(False)).drop(*[c for c in p.columns + b.columns if c.startswith(_GP)])
+        return p.join(b, F.lit(False))
+    b = b.withColumn(_GP + "bcell", F.explode(_cells_at(be, F.col(_GP + "bl"), base)))
     p = p.withColumn(
-        _GP + "cell",
-        F.explode(F.flatten(F.array(*[_cells_at(pe, F.lit(int(lv)), base) for lv in sorted(levels)]))),
+        _GP + "pcell",
+        F.explode(F.flatten(F.array(*[_cells_at(pe, F.lit(int(lv)), base) for lv in levels]))),
     )
     bside = F.broadcast(b) if broadcast_build else b
-    joined = p.join(
-        bside,
-        (p[_GP + "cell"]["l"] == bside[_GP + "cell"]["l"])
-        & (p[_GP + "cell"]["x"] == bside[_GP + "cell"]["x"])
-        & (p[_GP + "cell"]["y"] == bside[_GP + "cell"]["y"]),
-    )
-    size = F.lit(base) * F.pow(F.lit(2.0), p[_GP + "cell"]["l"])
+    pc = F.col(_GP + "pcell")
+    bc = F.col(_GP + "bcell")
+    joined = p.join(bside, (pc["l"] == bc["l"]) & (pc["x"] == bc["x"]) & (pc["y"] == bc["y"]))
+    size = F.lit(base) * F.pow(F.lit(2.0), pc["l"])
     refx = F.greatest(pe.xmin, be.xmin)
     refy = F.greatest(pe.ymin, be.ymin)
-    joined = joined.where(
+    return joined.where(
         (pe.xmin <= be.xmax) & (be.xmin <= pe.xmax) & (pe.ymin <= be.ymax) & (be.ymin <= pe.ymax)
-        & (F.floor(refx / size) == p[_GP + "cell"]["x"])
-        & (F.floor(refy / size) == p[_GP + "cell"]["y"])
+        & (F.floor(refx / size) == pc["x"])
+        & (F.floor(refy / size) == pc["y"])
     )
+
+
+def _drop_internal(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(_GP)])
+
+
+def grid_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str, stats: MaskStats,
+               broadcast_build: bool = False) -> DataFrame:
+    """Every (probe row, build row) whose geometries meet, by grid partition join.
+
+    Returns all columns of both sides; names must not collide.
+    """
+    clash = set(probe.columns) & set(build.columns)
+    if clash:
+        raise ValueError(f"both sides carry columns {sorted(clash)}; rename them first")
+    b = build.withColumn(_GP + "be", udfs.envelope(build_geom)).where(F.col(_GP + "be").isNotNull())
+    p = probe.withColumn(_GP + "pe", udfs.envelope(probe_geom)).where(F.col(_GP + "pe").isNotNull())
+    joined = _grid_join(p, b, _grid_base(stats), broadcast_build)
     joined = joined.where(udfs.meets(F.col(probe_geom), F.col(build_geom)))
-    return joined.drop(*[c for c in joined.columns if c.startswith(_GP)])
+    return _drop_internal(joined)
+
+
+def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: Column,
+             broadcast_limit_rows: int = 1_000_000) -> DataFrame:
+    """Pairs whose boxes overlap, edges included: a range join on two boxes.
+
+    ``probe_box`` and ``build_box`` are struct columns ``xmin, xmax, ymin, ymax``
+    (null boxes never match). The build side is sized with one aggregate and
+    broadcast when it has at most ``broadcast_limit_rows`` rows; both sides go
+    through the grid equi-join, never a nested loop.
+    """
+    clash = set(probe.columns) & set(build.columns)
+    if clash:
+        raise ValueError(f"both sides carry columns {sorted(clash)}; rename them first")
+    env_fields = ("xmin", "xmax", "ymin", "ymax")
+
+    def as_double(c):
+        return F.struct(*[c[f].cast("double").alias(f) for f in env_fields])
+
+    b = build.withColumn(_GP + "be", as_double(build_box)).where(
+        F.col(_GP + "be.xmin").isNotNull() & F.col(_GP + "be.xmax").isNotNull()
+        & F.col(_GP + "be.ymin").isNotNull() & F.col(_GP + "be.ymax").isNotNull()
+    )
+    p = probe.withColumn(_GP + "pe", as_double(probe_box)).where(
+        F.col(_GP + "pe.xmin").isNotNull() & F.col(_GP + "pe.xmax").isNotNull()
+        & F.col(_GP + "pe.ymin").isNotNull() & F.col(_GP + "pe.ymax").isNotNull()
+    )
+    be = F.col(_GP + "be")
+    row = b.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(be.xmin).alias("xmin"), F.max(be.xmax).alias("xmax"),
+        F.min(be.ymin).alias("ymin"), F.max(be.ymax).alias("ymax"),
+        F.percentile_approx(F.greatest(be.xmax - be.xmin, be.ymax - be.ymin), 0.5).alias("typical"),
+    ).first()
+    stats = MaskStats(int(row["rows"]), 0, row["xmin"], row["xmax"], row["ymin"], row["ymax"], row["typical"])
+    if stats.empty:
+        return _drop_internal(p.join(b, F.lit(False)))
+    joined = _grid_join(p, b, _grid_base(stats), stats.rows <= broadcast_limit_rows)
+    return _drop_internal(joined)
 
 
 # ---------------------------------------------------------------- operators
@@ -483,7 +533,7 @@ def assign_first(df: DataFrame, mask: DataFrame, key_col: str, carry: list, geom
             T.StructType([T.StructField(n, mask.schema[c].dataType) for c, n in zip(cols, out_names)]
                          + [T.StructField(_PFX + "k", T.IntegerType())]),
         )
-        first = F.element_at(_match_list_column(bc, F.col(geom_col)), 1)
+        first = F.try_element_at(_match_list_column(bc, F.col(geom_col)), F.lit(1))
         hit = df.withColumn(_PFX + "k", first)
         return hit.join(F.broadcast(attrs), _PFX + "k", "left").drop(_PFX + "k")
     probe = df.select(F.col(geom_col).alias(_PFX + "g")).where(F.col(_PFX + "g").isNotNull())

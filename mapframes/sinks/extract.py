@@ -99,9 +99,20 @@ def write_extract(df: DataFrame, output_dir: str, overwrite: bool = False, optio
       extract reopens with the input's columns.
     """
     spark = df.sparkSession
-    opts = check_write_options(options)
     df = restore_partition_columns(df, theme, type_)
     columns = list(df.columns)
+    write_partitions(df, output_dir, overwrite, options)
+    out = spark.read.option("basePath", output_dir).option("mergeSchema", "true").parquet(output_dir)
+    out = out.select(*columns)
+    tag_theme, tag_type = read_tag(df)
+    return tag(out, tag_theme, tag_type)
+
+
+def write_partitions(df: DataFrame, output_dir: str, overwrite: bool = False, options: dict | None = None) -> None:
+    """The writing half of ``write_extract``, without reopening the folder."""
+    spark = df.sparkSession
+    opts = check_write_options(options)
+    df = restore_partition_columns(df)
     if not overwrite and not folder_is_empty(spark, output_dir):
         raise FileExistsError(f"output folder '{output_dir}' is not empty; pass overwrite=True to replace partitions")
     ensure_folder(spark, output_dir)
@@ -116,10 +127,6 @@ def write_extract(df: DataFrame, output_dir: str, overwrite: bool = False, optio
     else:
         writer.mode("append").parquet(output_dir)
     _ensure_schema_file(df, output_dir, opts)
-    out = spark.read.option("basePath", output_dir).option("mergeSchema", "true").parquet(output_dir)
-    out = out.select(*columns)
-    tag_theme, tag_type = read_tag(df)
-    return tag(out, tag_theme, tag_type)
 
 
 def _ensure_schema_file(df: DataFrame, output_dir: str, opts: dict) -> None:
@@ -138,22 +145,35 @@ def _ensure_schema_file(df: DataFrame, output_dir: str, opts: dict) -> None:
     df.select(*data_cols).limit(0).coalesce(1).write.options(**opts).mode("overwrite").parquet(target)
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """Shared scratch folder: ``mapframes.scratch.dir``, else the checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which must be shared by all executors.
 
-    Both must name storage every executor can reach.
+    Uses the folder the session already names (``spark.checkpoint.dir``).
+    Only a local-mode session, whose executors share one machine, gets a
+    fresh folder of its own when none is set; a cluster session without
+    one is an error.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor can reach")
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="mapframes-checkpoints-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Shared scratch folder: ``mapframes.scratch.dir``, else the checkpoint folder."""
     root = spark.conf.get(SCRATCH_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            f"no scratch folder: set '{SCRATCH_CONF}' or a checkpoint folder "
-            "(spark.checkpoint.dir) on shared storage"
-        )
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    return ensure_checkpoint_dir(spark)
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:

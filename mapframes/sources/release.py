@@ -99,6 +99,9 @@ def open_release(spark: SparkSession, root: str, type_: str | None, theme: str |
     * ``options``: further Parquet reader options.
     """
     type_, theme = _resolve(type_, theme)
+    import mapframes
+
+    mapframes.ship(spark)
     root = root.rstrip("/")
     path = f"{root}/theme={theme}" if type_ == "*" else f"{root}/theme={theme}/type={type_}"
     if union_by_name is None:
