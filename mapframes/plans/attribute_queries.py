@@ -290,10 +290,10 @@ def segment_connector_integrity(spark: SparkSession, tables: str) -> DataFrame:
 
 SEGMENT_CONNECTOR_INTEGRITY_SQL = """
 WITH refs AS (
-  SELECT s.id AS segment_id, u.c.connector_id AS connector_id, u.c.at AS at
+  SELECT s.id AS segment_id, u.c.connector_id AS connector_id, u.c."at" AS "at"
   FROM segments s, LATERAL (SELECT unnest(s.connectors) AS c) u
 )
-SELECT segment_id, connector_id, at FROM refs
+SELECT segment_id, connector_id, "at" FROM refs
 WHERE connector_id IS NULL OR connector_id NOT IN (SELECT id FROM connectors)
 UNION ALL
 SELECT id, NULL, NULL FROM segments WHERE connectors IS NULL OR len(connectors) = 0
