@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapframes.functions import udfs
-from mapframes.sinks.extract import ensure_checkpoint_dir, new_scratch_folder
+from mapframes.sinks.extract import materialize, new_scratch_folder
 from mapframes.sources.catalog import read_table
 
 _NUMERIC = ["num_floors", "min_height", "is_underground", "has_parts", "area_m2", "cx", "cy"]
@@ -50,8 +50,7 @@ def fit_height_model(spark: SparkSession, tables: str, model_dir: str | None = N
     ``report`` is a one-row DataFrame with holdout and baseline mean absolute error.
     """
     feats = building_features(read_table(spark, tables, "buildings"))
-    ensure_checkpoint_dir(spark)
-    feats = feats.checkpoint(eager=True)
+    feats = materialize(feats, "height-features")
     labelled = feats.where(F.col("height").isNotNull() & ~F.isnan("height") & (F.col("height") > 0))
     fit_rows = labelled.where(~_is_holdout())
     holdout = labelled.where(_is_holdout())

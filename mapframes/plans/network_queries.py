@@ -1,9 +1,8 @@
 """Graph jobs over feature tables: division ancestry and road network components.
 
-Both run as a few rounds of DataFrame joins. Each round's result is cut
-from its lineage with ``checkpoint()`` into the session's checkpoint folder
-(shared storage), so a lost executor never replays earlier rounds, and
-the number of rounds grows with the logarithm of the path lengths.
+Both run as a few rounds of DataFrame joins. Each round's result is
+written as a table in the session's checkpoint folder (shared storage) and
+read back, so a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from mapframes.sources.catalog import read_table
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    from mapframes.sinks.extract import ensure_checkpoint_dir
+    from mapframes.sinks.extract import materialize
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "round")
 
 
 def resolve_ancestry(nodes: DataFrame, key: str = "id", parent: str = "parent_division_id") -> DataFrame:
@@ -52,7 +50,7 @@ def resolve_ancestry(nodes: DataFrame, key: str = "id", parent: str = "parent_di
             F.col("node").alias("o_node"), F.col("root").alias("o_root"), F.col("depth").alias("o_depth"),
             F.col("target").alias("o_target"), F.col("done").alias("o_done"), F.col("broken").alias("o_broken"),
         )
-        j = state.join(other, state.target == other.o_node, "left")
+        j = state.join(other, F.col("target") == F.col("o_node"), "left")
         active = ~F.col("done") & ~F.col("broken")
         missing = active & F.col("o_node").isNull()
         jump_done = active & F.col("o_node").isNotNull() & F.col("o_done")
@@ -81,11 +79,13 @@ def division_ancestry(spark: SparkSession, tables: str) -> DataFrame:
     return d.select("id", "subtype").join(resolved, "id", "left").select("id", "subtype", "root_id", "depth")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest node id of each node's component, by label propagation.
+def connected_components(nodes: DataFrame, edges: DataFrame, jumps: int = 3) -> DataFrame:
+    """Smallest node id of each node's component, by hooking and pointer jumping.
 
-    Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to the label of its label, until nothing changes.
+    Each round every node hooks to the smallest label among itself and its
+    neighbours, then jumps to the label of its label a few times, which
+    flattens chains of labels into stars (Shiloach and Vishkin style). The
+    loop ends when a round changes no label; each round is checkpointed.
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
@@ -95,18 +95,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         via = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nlabel"), "dst")
         best = via.groupBy("src").agg(F.min("nlabel").alias("nlabel"))
-        step = labels.join(best, labels.node == best.src, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label")
-        )
-        hop = step.select(F.col("node").alias("lnode"), F.col("label").alias("hlabel"))
-        jumped = step.join(hop, step.label == hop.lnode, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("hlabel"), F.col("label"))).alias("label")
+        step = labels.join(best, F.col("node") == F.col("src"), "left").select(
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
         )
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        step = _cut(step)
+        for _ in range(jumps):
+            hop = step.select(F.col("node").alias("lnode"), F.col("label").alias("hlabel"))
+            step = step.join(hop, F.col("label") == F.col("lnode"), "left").select(
+                "node", "old", F.least(F.col("label"), F.coalesce(F.col("hlabel"), F.col("label"))).alias("label")
+            )
+        step = _cut(step)
+        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = step.select("node", "label")
         if changed == 0:
             return labels
 

@@ -168,6 +168,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    The written table ends the lineage: later steps, and tasks retried after
+    an executor is lost, read the files rather than recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/mapframes-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Shared scratch folder: ``mapframes.scratch.dir``, else the checkpoint folder."""
     root = spark.conf.get(SCRATCH_CONF, None)

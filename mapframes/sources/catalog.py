@@ -30,17 +30,17 @@ def register_features(df: DataFrame, name: str, mode: str = "view") -> DataFrame
     """Publish ``df`` under ``name``, replacing any earlier table of that name.
 
     ``view`` keeps it lazy: every query re-reads the files. ``table`` fixes
-    the rows once, writing them to the session's checkpoint folder (shared
-    storage) so that the registration survives the loss of an executor.
+    the rows once, writing them as a table in the session's checkpoint
+    folder (shared storage), so the registration survives the loss of an
+    executor.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     spark = df.sparkSession
     if mode == "table":
-        from mapframes.sinks.extract import ensure_checkpoint_dir
+        from mapframes.sinks.extract import materialize
 
-        ensure_checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
+        df = materialize(df, f"registered-{name}")
     df.createOrReplaceTempView(name)
     return spark.table(name)
 
