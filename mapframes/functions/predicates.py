@@ -30,9 +30,11 @@ _CHUNK = 1 << 21
 
 def orient(ax, ay, bx, by, cx, cy) -> np.ndarray:
     """Exact sign of the turn a -> b -> c: 1 left, -1 right, 0 collinear."""
-    ax, ay, bx, by, cx, cy = np.broadcast_arrays(
-        *(np.asarray(v, dtype=np.float64) for v in (ax, ay, bx, by, cx, cy))
-    )
+    vals = [np.asarray(v, dtype=np.float64) for v in (ax, ay, bx, by, cx, cy)]
+    shape = vals[0].shape
+    if any(v.shape != shape for v in vals):
+        vals = np.broadcast_arrays(*vals)
+    ax, ay, bx, by, cx, cy = vals
     detleft = (ax - cx) * (by - cy)
     detright = (ay - cy) * (bx - cx)
     det = detleft - detright
@@ -274,19 +276,22 @@ def segment_relations(s1, s2, i, j):
     they cross at a single interior point of both; all four points lie on
     one line.
     """
-    p1x, p1y, p2x, p2y = (s1[i, k] for k in range(4))
-    q1x, q1y, q2x, q2y = (s2[j, k] for k in range(4))
-    o1 = orient(p1x, p1y, p2x, p2y, q1x, q1y)
-    o2 = orient(p1x, p1y, p2x, p2y, q2x, q2y)
-    o3 = orient(q1x, q1y, q2x, q2y, p1x, p1y)
-    o4 = orient(q1x, q1y, q2x, q2y, p2x, p2y)
+    a = s1[i]
+    b = s2[j]
+    n = len(i)
+    # All four orientations in one vectorised call: (p1 p2 q1), (p1 p2 q2), (q1 q2 p1), (q1 q2 p2).
+    ox1 = np.concatenate([a[:, 0], a[:, 0], b[:, 0], b[:, 0]])
+    oy1 = np.concatenate([a[:, 1], a[:, 1], b[:, 1], b[:, 1]])
+    ox2 = np.concatenate([a[:, 2], a[:, 2], b[:, 2], b[:, 2]])
+    oy2 = np.concatenate([a[:, 3], a[:, 3], b[:, 3], b[:, 3]])
+    px = np.concatenate([b[:, 0], b[:, 2], a[:, 0], a[:, 2]])
+    py = np.concatenate([b[:, 1], b[:, 3], a[:, 1], a[:, 3]])
+    o = orient(ox1, oy1, ox2, oy2, px, py)
+    o1, o2, o3, o4 = o[:n], o[n:2 * n], o[2 * n:3 * n], o[3 * n:]
+    inbox = _within_box(ox1, oy1, ox2, oy2, px, py)
     proper = (o1.astype(np.int16) * o2 < 0) & (o3.astype(np.int16) * o4 < 0)
-    touch = (
-        ((o1 == 0) & _within_box(p1x, p1y, p2x, p2y, q1x, q1y))
-        | ((o2 == 0) & _within_box(p1x, p1y, p2x, p2y, q2x, q2y))
-        | ((o3 == 0) & _within_box(q1x, q1y, q2x, q2y, p1x, p1y))
-        | ((o4 == 0) & _within_box(q1x, q1y, q2x, q2y, p2x, p2y))
-    )
+    on = (o == 0) & inbox
+    touch = on[:n] | on[n:2 * n] | on[2 * n:3 * n] | on[3 * n:]
     collinear = (o1 == 0) & (o2 == 0) & (o3 == 0) & (o4 == 0)
     return proper | touch, proper, collinear
 

@@ -1,6 +1,6 @@
 """Graph jobs over feature tables: division ancestry and road network components.
 
-Both run as a few rounds of DataFrame joins. Each round's result is
+Both run as a few rounds of DataFrame jobs. Each round's result is
 written as a table in the session's checkpoint folder (shared storage) and
 read back, so a lost executor never replays earlier rounds.
 """
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -79,38 +81,67 @@ def division_ancestry(spark: SparkSession, tables: str) -> DataFrame:
     return d.select("id", "subtype").join(resolved, "id", "left").select("id", "subtype", "root_id", "depth")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, jumps: int = 3) -> DataFrame:
-    """Smallest node id of each node's component, by hooking and pointer jumping.
-
-    Each round every node hooks to the smallest label among itself and its
-    neighbours, then jumps to the label of its label a few times, which
-    flattens chains of labels into stars (Shiloach and Vishkin style). The
-    loop ends when a round changes no label; each round is checkpointed.
+def _local_roots(batches):
+    """Union-find over one partition's edges: each node with its local component's smallest id."""
+    parts = [b for b in batches]
+    if not parts:
+        return
+    edges = pd.concat(parts, ignore_index=True)
+    codes, names = pd.factorize(pd.concat([edges["a"], edges["b"]], ignore_index=True), sort=True)
+    n = len(names)
+    parent = np.arange(n)
+
+    def find(x):
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    half = len(edges)
+    for u, v in zip(codes[:half].tolist(), codes[half:].tolist()):
+        ru, rv = find(u), find(v)
+        if ru != rv:
+            if ru < rv:
+                parent[rv] = ru
+            else:
+                parent[ru] = rv
+    roots = np.array([find(x) for x in range(n)])
+    yield pd.DataFrame({"node": names, "root": names[roots]})
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest node id of each node's component.
+
+    Each round runs union-find inside every partition of the edge list (an
+    Arrow-batched task per partition), labels each node with the smallest
+    root it received, and keeps only the edges that join roots from
+    different partitions. The edge list shrinks quickly, so few rounds are
+    needed; the per-round label maps are then composed with joins. Every
+    round's output is written to the shared checkpoint folder.
     """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+    current = edges.select(F.col("a"), F.col("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
     )
-    both = _cut(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = _cut(nodes.select(F.col("node"), F.col("node").alias("label")))
-    while True:
-        via = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nlabel"), "dst")
-        best = via.groupBy("src").agg(F.min("nlabel").alias("nlabel"))
-        step = labels.join(best, F.col("node") == F.col("src"), "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
+    current = _cut(current)
+    maps = []
+    while current.limit(1).count() > 0:
+        roots = current.mapInPandas(_local_roots, "node string, root string")
+        roots = _cut(roots)
+        label = roots.groupBy("node").agg(F.min("root").alias("label"))
+        label = _cut(label)
+        maps.append(label)
+        linked = roots.join(label, "node").where(F.col("root") != F.col("label"))
+        current = _cut(linked.select(F.col("root").alias("a"), F.col("label").alias("b")).distinct())
+    labels = nodes.select("node", F.col("node").alias("label"))
+    for m in maps:
+        step = m.select(F.col("node").alias("mnode"), F.col("label").alias("mlabel"))
+        labels = labels.join(step, F.col("label") == F.col("mnode"), "left").select(
+            "node", F.coalesce(F.col("mlabel"), F.col("label")).alias("label")
         )
-        step = _cut(step)
-        for _ in range(jumps):
-            hop = step.select(F.col("node").alias("lnode"), F.col("label").alias("hlabel"))
-            step = step.join(hop, F.col("label") == F.col("lnode"), "left").select(
-                "node", "old", F.least(F.col("label"), F.coalesce(F.col("hlabel"), F.col("label"))).alias("label")
-            )
-        step = _cut(step)
-        changed = step.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = step.select("node", "label")
-        if changed == 0:
-            return labels
+        labels = _cut(labels)
+    return labels
 
 
 def road_network_components(spark: SparkSession, tables: str) -> DataFrame:

@@ -159,3 +159,51 @@ def test_components_on_a_small_graph(spark):
     edges = spark.createDataFrame([("d", "c"), ("c", "b"), ("b", "a"), ("f", "e")], "a string, b string")
     got = {r.node: r.label for r in NQ.connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "e", "g": "g"}
+
+
+def test_road_components_match_union_find(spark, small):
+    got = {r.connector_id: (r.component_id, r.component_size)
+           for r in NQ.road_network_components(spark, small).collect()}
+    con = {r.id for r in read_table(spark, small, "connectors").select("id").collect()}
+    parent = {c: c for c in con}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for s in read_table(spark, small, "segments").select("connectors").collect():
+        ids = [c.connector_id for c in (s.connectors or []) if c.connector_id in con]
+        for a, b in zip(ids, ids[1:]):
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members: dict = {}
+    for c in con:
+        members.setdefault(find(c), []).append(c)
+    expected = {c: (min(ms), len(ms)) for ms in members.values() for c in ms}
+    assert got == expected
+
+
+def test_division_ancestry_matches_walking_parents(spark, small):
+    rows = read_table(spark, small, "divisions").select("id", "parent_division_id").collect()
+    parent = {r.id: r.parent_division_id for r in rows}
+    expected = {}
+    for start in parent:
+        seen, cur, depth = {start}, start, 0
+        while True:
+            p = parent.get(cur)
+            if cur not in parent:
+                expected[start] = (None, None)
+                break
+            if p is None:
+                expected[start] = (cur, depth)
+                break
+            if p in seen:
+                expected[start] = (None, None)
+                break
+            seen.add(p)
+            cur, depth = p, depth + 1
+    got = {r.id: (r.root_id, r.depth) for r in NQ.division_ancestry(spark, small).collect()}
+    assert got == expected
