@@ -171,3 +171,8 @@ def split_quarantine(df: DataFrame):
     clean = staged.where(F.col("__reason").isNull()).drop("__reason")
     bad = staged.where(F.col("__reason").isNotNull()).select("id", F.col("__reason").alias("reason"), "geometry")
     return clean, bad
+
+
+def validity_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Buildings counted by validity reason (null reason for valid geometry)."""
+    return validity_counts(validity_audit(spark, tables))

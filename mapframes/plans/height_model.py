@@ -89,3 +89,9 @@ def height_imputation(spark: SparkSession, tables: str) -> DataFrame:
     """Fit on measured buildings and fill in missing heights."""
     model, feats, _ = fit_height_model(spark, tables)
     return impute_heights(model, feats)
+
+
+def height_model_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Holdout and per-class-median baseline errors of a freshly fitted model, and where it is saved."""
+    _, _, report = fit_height_model(spark, tables)
+    return report
