@@ -91,10 +91,24 @@ def refresh_type_partition(spark: SparkSession, tables: str, first_window=CITY_W
                            second_window=EAST_WINDOW, output_dir: str | None = None) -> DataFrame:
     """Replace the building partition of a theme extract; building parts stay untouched."""
     out = _folder(spark, output_dir, "buildings-refresh")
-    write_extract(filter_bbox(read_table(spark, tables, "buildings"), first_window), out)
-    write_extract(filter_bbox(read_table(spark, tables, "building_parts"), first_window), out, overwrite=True)
-    write_extract(filter_bbox(read_table(spark, tables, "buildings"), second_window), out, overwrite=True)
-    return scan_theme(spark, out, "buildings")
+    buildings = read_table(spark, tables, "buildings")
+    parts = read_table(spark, tables, "building_parts")
+    write_extract(filter_bbox(buildings, first_window), out)
+    write_extract(filter_bbox(parts, first_window), out, overwrite=True)
+    write_extract(filter_bbox(buildings, second_window), out, overwrite=True)
+    return scan_theme(spark, out, "buildings").select(*union_column_order([buildings, parts]))
+
+
+def union_column_order(frames) -> list:
+    """Columns of several tables in first-seen order, with theme and type kept last."""
+    order = []
+    for df in frames:
+        for c in df.columns:
+            if c not in order and c not in ("theme", "type"):
+                order.append(c)
+    tail = [c for c in ("theme", "type") if any(c in df.columns for df in frames)]
+    first_tail_at = len(frames[0].columns) - len([c for c in frames[0].columns if c in tail])
+    return order[:first_tail_at] + tail + order[first_tail_at:]
 
 
 def write_places_extract(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
@@ -207,7 +221,7 @@ def theme_window_extract(spark: SparkSession, tables: str, theme: str, window, o
         if fs.exists(staging_path):
             fs.delete(staging_path, True)
         raise
-    return scan_theme(spark, output_dir, theme)
+    return scan_theme(spark, output_dir, theme).select(*union_column_order(parts))
 
 
 def theme_window_extract_query(spark: SparkSession, tables: str, theme: str = "transportation",
