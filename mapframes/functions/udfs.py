@@ -29,6 +29,17 @@ ENVELOPE_TYPE = T.StructType(
 )
 
 _SHAPES: OrderedDict = OrderedDict()
+
+
+def _once(fn):
+    """Keep Spark from copying a geometry UDF into pushed-down filters.
+
+    Spark treats the UDF as opaque and, if it were marked deterministic,
+    would evaluate it a second time wherever a filter on its result is
+    pushed below the projection that computes it. Marking it
+    nondeterministic makes every row decode its geometry once.
+    """
+    return fn.asNondeterministic()
 _SHAPE_CACHE_LIMIT = 4096
 
 
@@ -70,14 +81,25 @@ def _envelope_udf(geoms: pd.Series) -> pd.DataFrame:
     return frame.where(pd.DataFrame({c: valid for c in frame.columns}), None)
 
 
+_envelope_udf = _once(_envelope_udf)
+
+
 def envelope(col) -> Column:
     """Envelope struct ``xmin, xmax, ymin, ymax`` (double) computed from WKB.
 
-    Null when the geometry is null, empty or unreadable.
+    All four fields are null when the geometry is null, empty or
+    unreadable. The struct itself is never null, so the UDF runs once per
+    row however many fields a query reads; use ``envelope_or_null`` for a
+    null struct in output columns.
     """
     c = F.col(col) if isinstance(col, str) else col
-    env = _envelope_udf(c)
-    return F.when(env.xmin.isNotNull(), env)
+    return _envelope_udf(c)
+
+
+def envelope_or_null(df, col: str, name: str):
+    """Add ``name``: the envelope struct, or null when there is none."""
+    staged = df.withColumn(name, envelope(col))
+    return staged.withColumn(name, F.when(F.col(name)["xmin"].isNotNull(), F.col(name)))
 
 
 @F.pandas_udf(T.BooleanType())
@@ -85,6 +107,9 @@ def _readable_udf(geoms: pd.Series) -> pd.Series:
     return pd.Series([G.try_decode_wkb(g) is not None for g in geoms], dtype=bool)
 
 
+_readable_udf = _once(_readable_udf)
+
+
 def readable(col) -> Column:
     """True when the WKB decodes; false for null or unreadable bytes."""
     return _readable_udf(F.col(col) if isinstance(col, str) else col)
@@ -99,6 +124,9 @@ def _kind_udf(geoms: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+_kind_udf = _once(_kind_udf)
+
+
 def kind(col) -> Column:
     """OGC kind in title case ('Polygon', ...), null when unreadable."""
     return _kind_udf(F.col(col) if isinstance(col, str) else col)
@@ -116,6 +144,9 @@ def _area_udf(geoms: pd.Series) -> pd.Series:
     return pd.Series(out).where(ok, None)
 
 
+_area_udf = _once(_area_udf)
+
+
 def area_m2(col) -> Column:
     """Area on a sphere of radius 6,371,010 m; null for null or unreadable WKB."""
     return _area_udf(F.col(col) if isinstance(col, str) else col)
@@ -145,6 +176,9 @@ def _validity_udf(geoms: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"is_valid": valid, "reason": pd.Series(reasons, dtype=object)})
 
 
+_validity_udf = _once(_validity_udf)
+
+
 def validity(col) -> Column:
     """Struct ``is_valid, reason``: OGC simple-feature validity of WKB."""
     return _validity_udf(F.col(col) if isinstance(col, str) else col)
@@ -159,6 +193,9 @@ def _wkt_udf(geoms: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+_wkt_udf = _once(_wkt_udf)
+
+
 def to_wkt(col) -> Column:
     """OGC WKT text of WKB, null when null or unreadable."""
     return _wkt_udf(F.col(col) if isinstance(col, str) else col)
@@ -180,6 +217,9 @@ def _point_xy_udf(geoms: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"x": pd.Series(xs).where(ok, None), "y": pd.Series(ys).where(ok, None)})
 
 
+_point_xy_udf = _once(_point_xy_udf)
+
+
 def point_xy(col) -> Column:
     """Struct ``x, y`` of a point's coordinates; null fields for other input."""
     return _point_xy_udf(F.col(col) if isinstance(col, str) else col)
@@ -222,7 +262,7 @@ def parse_wkt(col, accept_srids=(4326,)) -> Column:
             {"geometry": pd.Series(geoms, dtype=object), "bbox": boxes, "error": pd.Series(errors, dtype=object)}
         )
 
-    return _parse(F.col(col) if isinstance(col, str) else col)
+    return _once(_parse)(F.col(col) if isinstance(col, str) else col)
 
 
 # ---------------------------------------------------------------- pairs

@@ -105,7 +105,7 @@ def catchment_box(window, metres: float) -> tuple:
 def catchment_bbox(df: DataFrame, metres: float, geom_col: str = "geometry", keep=("id",)) -> DataFrame:
     """Per row with readable geometry, the catchment box of its envelope."""
     e = F.col("__env")
-    env = df.select(*keep, udfs.envelope(geom_col).alias("__env")).where(e.isNotNull())
+    env = df.select(*keep, udfs.envelope(geom_col).alias("__env")).where(e.xmin.isNotNull())
     x0, y0, x1, y1 = catchment_columns(e.xmin, e.ymin, e.xmax, e.ymax, metres)
     return env.select(*keep, x0.alias("xmin"), y0.alias("ymin"), x1.alias("xmax"), y1.alias("ymax"))
 

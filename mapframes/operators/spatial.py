@@ -97,7 +97,7 @@ def mask_stats(mask: DataFrame, geom_col: str = "geometry") -> MaskStats:
     env = udfs.envelope(geom_col)
     row = (
         mask.select(env.alias("e"), F.octet_length(geom_col).alias("n"))
-        .where(F.col("e").isNotNull())
+        .where(F.col("e.xmin").isNotNull())
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum("n"), F.lit(0)).alias("bytes"),
@@ -368,8 +368,8 @@ def grid_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom:
     clash = set(probe.columns) & set(build.columns)
     if clash:
         raise ValueError(f"both sides carry columns {sorted(clash)}; rename them first")
-    b = build.withColumn(_GP + "be", udfs.envelope(build_geom)).where(F.col(_GP + "be").isNotNull())
-    p = probe.withColumn(_GP + "pe", udfs.envelope(probe_geom)).where(F.col(_GP + "pe").isNotNull())
+    b = build.withColumn(_GP + "be", udfs.envelope(build_geom)).where(F.col(_GP + "be.xmin").isNotNull())
+    p = probe.withColumn(_GP + "pe", udfs.envelope(probe_geom)).where(F.col(_GP + "pe.xmin").isNotNull())
     joined = _grid_join(p, b, _grid_base(stats), broadcast_build)
     joined = joined.where(udfs.meets(F.col(probe_geom), F.col(build_geom)))
     return _drop_internal(joined)

@@ -126,7 +126,7 @@ def bbox_consistency_audit(spark: SparkSession, tables: str, tolerance: float =
     staged = b.select("id", "bbox", udfs.readable("geometry").alias("ok"), udfs.envelope("geometry").alias("env"))
     missing = s.isNull() | s.xmin.isNull() | s.xmax.isNull() | s.ymin.isNull() | s.ymax.isNull()
     off = (
-        e.isNull()
+        e.xmin.isNull()
         | (F.abs(s.xmin.cast("double") - e.xmin) > tolerance)
         | (F.abs(s.xmax.cast("double") - e.xmax) > tolerance)
         | (F.abs(s.ymin.cast("double") - e.ymin) > tolerance)

@@ -98,4 +98,5 @@ def ingest_wkb(df: DataFrame, geom_col: str = "geometry", env_col: str = "env")
     The bytes stay as they are; ``env`` is null for null, empty or
     unreadable geometry.
     """
-    return df.withColumn(env_col, udfs.envelope(geom_col)).withColumn("readable", udfs.readable(geom_col))
+    with_env = udfs.envelope_or_null(df, geom_col, env_col)
+    return with_env.withColumn("readable", F.col(env_col).isNotNull() | udfs.readable(geom_col))
