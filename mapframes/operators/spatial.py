@@ -495,9 +495,10 @@ def spatial_join(left: DataFrame, right: DataFrame, left_geom: str = "geometry",
     stats = mask_stats(bld, bld_geom)
     if stats.empty:
         pairs = left.join(right, F.lit(False))
+    elif choose_strategy(spark, stats, strategy) == "broadcast":
+        pairs = _indexed_pairs(probe, bld, probe_geom, bld_geom)
     else:
-        small = choose_strategy(spark, stats, strategy) == "broadcast"
-        pairs = grid_pairs(probe, bld, probe_geom, bld_geom, stats, broadcast_build=small)
+        pairs = grid_pairs(probe, bld, probe_geom, bld_geom, stats)
     pairs = pairs.select(*left.columns, *right.columns)
     if how == "inner":
         return pairs
@@ -508,6 +509,32 @@ def spatial_join(left: DataFrame, right: DataFrame, left_geom: str = "geometry",
     return pairs.unionByName(unmatched)
 
 
+def _indexed_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str) -> DataFrame:
+    """Pairs by broadcast mask, decoding each probe geometry once.
+
+    The (size-checked) build side is written once to the checkpoint folder
+    with a row key, so its keys are fixed; its geometries go to executors
+    keyed the same way. Each probe row gets the keys of the build rows it
+    meets from one Arrow-batched pass, and the build attributes are joined
+    back by key through a broadcast hash join. The probe side is never
+    shuffled.
+    """
+    from mapframes.sinks.extract import materialize
+
+    spark = probe.sparkSession
+    keyed = materialize(build.withColumn(_PFX + "k", F.monotonically_increasing_id()), "mask")
+    rows = keyed.select(_PFX + "k", F.col(build_geom).alias("g")).where(udfs.readable("g")).collect()
+    keys = np.asarray([r[0] for r in rows], dtype=np.int64)
+    mask = (uuid.uuid4().hex, spark.sparkContext.broadcast([bytes(r[1]) for r in rows]))
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def hit_keys(g: pd.Series) -> pd.Series:
+        return pd.Series([keys[np.asarray(h, dtype=np.int64)] for h in _index_for(mask).matches(g)], dtype=object)
+
+    hits = probe.withColumn(_PFX + "k", F.explode(hit_keys(F.col(probe_geom))))
+    return hits.join(F.broadcast(keyed), _PFX + "k").drop(_PFX + "k")
+
+
 def assign_first(df: DataFrame, mask: DataFrame, key_col: str, carry: list, geom_col: str = "geometry",
                  mask_geom: str = "geometry", strategy: str | None = None, prefix: str = "") -> DataFrame:
     """Give each row the mask row it meets with the smallest ``key_col``.
