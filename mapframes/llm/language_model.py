@@ -26,7 +26,7 @@ import mapframes
 from mapframes.llm.words import mix, word_hashes
 
 ORDER = 2
-PRIOR = 200.0
+PRIOR = 300.0
 BLOCK_BYTES = 10 << 20
 _END = mix(np.array([0xE0D], dtype=np.uint64))[0]
 _COUNTS = "block long, part long, keys binary, counts binary, tokens long, types long, once long"
