@@ -8,10 +8,10 @@ reached it; the last rounds visit one bin each, so every bin is filled. Bands
 of bins that agree make candidates, and the full sets decide.
 
 Documents with the same set are one candidate, so copies cost one row each and
-no pairs. Within a band's bucket the members are compared with one centre.
-What these links leave apart is compared with further centres, until the
-remaining pairs between different components are few enough to be compared
-directly. So large buckets never produce all their pairs, and no pair that
+no pairs. Within a band's bucket the members are first compared with one
+centre. That joins most of a large bucket. The members that it leaves apart are
+then compared with the centre's other members in blocks of bounded size, which
+put out nothing but links. So no bucket produces all its pairs, and no pair that
 could join two components is left out.
 """
 
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,12 @@ from mapframes.sinks.extract import materialize
 
 RUN = 4
 PERCENT = 80
-BANDS = 30
-BINS_PER_BAND = 5
-#: Pairs left between components may be this many times the bucket members before another centre is tried.
-OPEN_PAIRS_PER_MEMBER = 4
+BANDS = 34
+BINS_PER_BAND = 6
+#: Members of one centre are compared in blocks of so many.
+BLOCK = 500
+#: One task joins up so many edges at most.
+EDGES_PER_TASK = 1_000_000
 
 _BINS = BANDS * BINS_PER_BAND
 _ROUND_SEEDS = mix(np.arange(1, 2 * _BINS + 1, dtype=np.uint64))
@@ -116,78 +119,133 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(_alike(shared, F.size("left"), F.size("right"))).select("a", "b"))
 
 
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node of the edges of one task with the smallest node that it is joined to."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (y := above.setdefault(x, x)) != x:
+            above[x] = x = above[y]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(list(above), pa.int64()), pa.array([top(x) for x in list(above)], pa.int64())], names=["node", "root"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of the edges ``a``, ``b``; nodes share a root when a path joins them.
 
-    Every turn moves each node to a neighbour and drops the edges that this
-    closes. Even turns prefer the smallest neighbour, which closes stars at
-    once; odd turns prefer a random one, which shortens paths by a constant
-    factor.
+    While there are more edges than one task should hold, every turn moves each
+    node to a neighbour and drops the edges that this closes. Even turns prefer
+    the smallest neighbour, which closes stars at once; odd turns prefer a
+    random one, which shortens paths by a constant factor.
     """
     edges = materialize(edges.where("a <> b").distinct(), "edges")
-    roots = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
-    turn = 0
-    while not edges.isEmpty():
+    roots, turn = None, 0
+    while edges.count() > EDGES_PER_TASK:
         def rank(c: str, turn: int = turn) -> Column:
             return F.struct((F.xxhash64(F.col(c), F.lit(turn)) if turn % 2 else F.col(c)).alias("rank"), F.col(c).alias("id"))
 
         both = edges.select("a", "b").union(edges.select("b", "a"))
         moves = materialize(both.groupBy("a").agg(F.min(rank("b")).alias("best"))
-                            .select(F.col("a").alias("old"), F.least(rank("a"), "best")["id"].alias("new")), "moves")
+                            .select(F.col("a").alias("node"), F.least(rank("a"), "best")["id"].alias("root")), "moves")
         edges = materialize(
-            edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b").select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct(), "edges")
-        roots = materialize(roots.join(moves, roots["root"] == moves["old"], "left")
-                            .select("node", F.coalesce("new", "root").alias("root")), "roots")
+            edges.join(moves.toDF("a", "c"), "a").join(moves.toDF("b", "d"), "b").where("c <> d")
+            .select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct(), "edges")
+        roots = _follow(roots, moves)
         turn += 1
-    return roots
+    return _follow(roots, edges.coalesce(1).mapInArrow(_join_up, "node long, root long"))
+
+
+def _follow(roots: DataFrame | None, moves: DataFrame) -> DataFrame:
+    """Replace roots that have moved."""
+    if roots is None:
+        return materialize(moves, "roots")
+    return materialize(roots.join(moves.toDF("root", "new"), "root", "left").select(
+        "node", F.coalesce("new", "root").alias("root")), "roots")
+
+
+def _compare_block(group: pa.Table) -> pa.Table:
+    """Links between the sets on the left and the right, from what tells them from their common centre."""
+    left = group.filter(group.column("on_left"))
+    right = group.filter(pc.invert(group.column("on_left")))
+    column = lambda t, name: t.column(name).to_numpy()
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    sides = []
+    for side in (left, right):
+        parts = pa.concat_arrays(side.column("difference").chunks)
+        sides.append((np.repeat(np.arange(len(side)), pc.list_value_length(parts).to_numpy()), parts.flatten().to_numpy()))
+    both = np.intersect1d(sides[0][1], sides[1][1])
+    for start in range(0, len(both), 4096):
+        some = both[start : start + 4096]
+        tables = []
+        for (row, element), size in zip(sides, shared.shape):
+            at = np.minimum(np.searchsorted(some, element), len(some) - 1)
+            hit = some[at] == element
+            table = np.zeros((size, len(some)), dtype=np.float32)
+            table[row[hit], at[hit]] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    n, m = column(left, "n")[:, None], column(right, "n")[None, :]
+    common = column(left, "kept")[:, None] - column(right, "lost")[None, :] + shared.astype(np.int64)
+    alike = (100 * common >= PERCENT * (n + m - common)) & (column(left, "root")[:, None] != column(right, "root")[None, :])
+    x, y = np.nonzero(alike)
+    return pa.table({"a": column(left, "set_key")[x], "b": column(right, "set_key")[y]})
+
+
+def _links_past_centres(pairs: DataFrame, roots: DataFrame, elements: DataFrame) -> DataFrame:
+    """Links between members of one centre that the links with the centre leave in different components.
+
+    One side of such a link isn't in the centre's component. These members meet
+    all others in blocks; a set comes along as its difference from the centre.
+    """
+    root_of = lambda c: roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
+    placed = pairs.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left").select(
+        "a", "b", F.coalesce("root_b", "b").alias("root"), (F.coalesce("root_b", "b") != F.coalesce("root_a", "a")).alias("apart"))
+    groups = placed.groupBy("a").agg(F.count("*").alias("members"), F.count_if("apart").alias("apart_members"))
+    placed = placed.join(groups.where("members > 1 and apart_members > 0"), "a")
+    left = elements.select(F.col("set_key").alias("a"), F.col("elements").alias("centre"))
+    right = elements.select(F.col("set_key").alias("b"), "elements")
+    lost = F.array_except("centre", "elements")
+    compared = materialize(placed.join(right, "b").join(left, "a").select(
+        "a", F.col("b").alias("set_key"), "root", "apart", "members", "apart_members", F.size("elements").cast("long").alias("n"),
+        F.size(lost).cast("long").alias("lost"), (F.size("centre") - F.size(lost)).cast("long").alias("kept"),
+        F.concat(F.array_except("elements", "centre"), lost).alias("difference")), "differences")
+
+    def blocks(members: str) -> Column:
+        return F.ceil(F.col(members) / BLOCK).cast("long")
+
+    def dealt(members: str) -> Column:
+        return F.pmod(F.xxhash64("set_key"), blocks(members))
+
+    def each(members: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks(members) - 1))
+
+    few = compared.where("apart").select("*", F.lit(True).alias("on_left"), dealt("apart_members").alias("i"), each("members").alias("j"))
+    every = compared.select("*", F.lit(False).alias("on_left"), each("apart_members").alias("i"), dealt("members").alias("j"))
+    return few.union(every).groupBy("a", "i", "j").applyInArrow(_compare_block, "a long, b long")
 
 
 def _links(signed: DataFrame, documents: DataFrame) -> DataFrame:
     """``node`` and ``root`` for the sets that are linked with another set."""
     sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    members = sets.select("set_key", "doc_id", "n", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min(F.struct("set_key", "n")).alias("centre"), F.count("*").alias("size"))
-    members = materialize(members.join(centres.where("size > 1").select("bucket", "centre"), "bucket"), "buckets")
-    needed = materialize(members.select("doc_id").distinct(), "needed")
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    members = sets.select("set_key", F.explode("bands").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last"))
+    pairs = materialize(members.join(centres.where("a <> last"), "bucket").where("a <> set_key").select(
+        "a", F.col("set_key").alias("b")).distinct(), "pairs")
+    needed = materialize(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+                         .join(sets, "set_key").select("doc_id"), "needed")
     elements = materialize(
         documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").select("text")
         .mapInArrow(_list_sets, "set_key long, elements array<long>").dropDuplicates(["set_key"]), "sets")
-
-    def sized(n: Column, m: Column) -> Column:
-        return F.lit(100) * F.least(n, m) >= F.lit(PERCENT) * F.greatest(n, m)
-
-    pairs = members.where((F.col("set_key") != F.col("centre.set_key")) & sized(F.col("n"), F.col("centre.n"))).select(
-        F.col("centre.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
     links = materialize(_confirm(pairs, elements), "links")
-    while True:
-        roots = connected_components(links)
-        members = members.where("set_key <> centre.set_key").select("bucket", "set_key", "n")
-        placed = members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-            "root", F.coalesce("root", "set_key"))
-        sizes = placed.groupBy("bucket", "root").agg(F.count("*").alias("size")).groupBy("bucket").agg(
-            F.sum("size").alias("members"), F.sum(F.col("size") * F.col("size")).alias("closed"))
-        left = sizes.select("bucket", ((F.col("members") * F.col("members") - F.col("closed")) / 2).alias("pairs"),
-                            "members").where("pairs > 0")
-        members = materialize(placed.join(left.select("bucket"), "bucket", "left_semi"), "buckets")
-        total = left.agg(F.sum("pairs").alias("pairs"), F.sum("members").alias("members")).first()
-        if not total["pairs"]:
-            return roots
-        few = total["pairs"] <= OPEN_PAIRS_PER_MEMBER * total["members"]
-        if few:
-            other = members.select("bucket", F.col("set_key").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-            pairs = members.join(other, "bucket").where("set_key < b and root <> other").where(
-                sized(F.col("n"), F.col("m"))).select(F.col("set_key").alias("a"), "b").distinct()
-        else:
-            centres = members.groupBy("bucket").agg(F.min(F.struct("set_key", "n", "root")).alias("centre"))
-            members = materialize(members.join(centres, "bucket"), "buckets")
-            pairs = members.where("root <> centre.root").where(sized(F.col("n"), F.col("centre.n"))).select(
-                F.col("centre.set_key").alias("a"), F.col("set_key").alias("b")).distinct()
-        links = materialize(links.union(_confirm(pairs, elements)), "links")
-        if few:
-            return connected_components(links)
+    roots = connected_components(links)
+    return connected_components(links.union(_links_past_centres(pairs, roots, elements)))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from mapframes.llm.near_duplicates import near_duplicates
+import pytest
+
+from mapframes.llm import near_duplicates as module
+from mapframes.llm.near_duplicates import connected_components, near_duplicates
 
 
 def _set(text):
@@ -57,3 +60,14 @@ def test_rows_without_id_repeats_and_empty_table(spark):
     assert len(got) == 4
     assert {(r.doc_id, r.component_id, r.kept) for r in got} == {(7, 7, True), (None, None, False), (9, 7, False)}
     assert near_duplicates(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_components_in_turns_and_in_one_task(spark, monkeypatch, most):
+    monkeypatch.setattr(module, "EDGES_PER_TASK", most)
+    edges = [(i, i + 1) for i in range(12)] + [(20, k) for k in range(21, 30)] + [(29, 40), (50, 50)]
+    rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.root, set()).add(r.node)
+    assert sorted(map(sorted, groups.values())) == [list(range(13)), [*range(20, 30), 40]]
