@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mapframes.sinks.extract import materialize
+
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 #: Key ranges are the first bits of the keys; so many bits are left out.
@@ -64,18 +66,19 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most
         "rest", F.col("target") - F.col("whole") * F.col("source_size"))
     before = F.sum("range_size").over(Window.partitionBy("source").orderBy("range")) - F.col("range_size")
     ranges = ranges.withColumn("before", before).withColumnRenamed("source", "name")
-    cut_range = targets.join(ranges, F.col("source").eqNullSafe(F.col("name")) & (F.col("before") <= F.col("rest"))).groupBy(
+    # Written out, these tables of one row per source have a known size, by which Spark picks the joins.
+    cut_range = materialize(targets.join(ranges, F.col("source").eqNullSafe(F.col("name")) & (F.col("before") <= F.col("rest"))).groupBy(
         "source", "source_size", "target", "whole").agg(
         F.max(F.struct("range", (F.col("rest") - F.col("before")).alias("left"))).alias("last")).select(
         F.col("source").alias("name"), "source_size", "target", "whole", F.col("last.range").alias("cut_range"),
-        "last.left")
+        "last.left"), "cuts")
     inside = rows.select("source", "range", "key", "size").join(
         cut_range,
         F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("cut_range")))
     keys = inside.groupBy("source", "left", "key").agg(F.sum("size").alias("size"))
     reached = F.sum("size").over(Window.partitionBy("source").orderBy("key")) - F.col("size") / 2
     cuts = keys.withColumn("reached", reached).where("reached <= left").groupBy("source").agg(F.max("key").alias("cut"))
-    plan = cut_range.join(cuts, F.col("name").eqNullSafe(F.col("source")), "left").drop("source")
+    plan = materialize(cut_range.join(cuts, F.col("name").eqNullSafe(F.col("source")), "left").drop("source"), "cuts")
     extra = (F.col("range") < F.col("cut_range")) | ((F.col("range") == F.col("cut_range")) & F.coalesce(F.col("key") <= F.col("cut"), F.lit(False)))
     return rows.join(plan, F.col("source").eqNullSafe(F.col("name"))).select(
         "document", "size", "source_size", "target", (F.col("whole") + extra.cast("int")).alias("passes"))

@@ -274,6 +274,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     F.coalesce(component == F.col("doc_id"), F.lit(False)).alias("kept")))
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of every component, with all columns.
+
+    Documents without words or without id stay. Rows that share a ``doc_id``
+    are one document and stay or go together.
+    """
+    places = near_duplicates(documents)
+    gone = materialize(places.where("doc_id is not null and not kept").select("doc_id").distinct(), "dropped")
+    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of near-duplicates over the whole documents table."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

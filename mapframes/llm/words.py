@@ -71,9 +71,18 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.diff(np.searchsorted(starts, offsets))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for every word of all texts in order, and the number of words of each text."""
+#: Bytes as they are, but for ASCII signs, which become blanks.
+WITHOUT_SIGNS = np.array([b if chr(b).isalnum() or b >= 128 else 32 for b in range(256)], dtype=np.uint8)
+
+
+def word_hashes(texts: pa.Array, spelling: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for every word of all texts in order, and the number of words of each text.
+
+    ``spelling`` gives the byte to read for each of the 256 bytes.
+    """
     data, offsets = text_bytes(texts)
+    if spelling is not None:
+        data = spelling[data]
     starts, counts = word_starts(data, offsets)
     out = np.empty(len(starts), dtype=np.uint64)
     lo = 0
