@@ -103,7 +103,7 @@ def _read_coords(buf: memoryview, pos: int, endian: str, n: int, ndim: int):
 
 
 def _read_geometry(buf: memoryview, pos: int, depth: int = 0):
-    if depth > 32:
+    if depth > 300:
         raise GeometryError("nesting too deep")
     endian, kind, ndim, pos = _read_header(buf, pos)
     if kind == POINT:
@@ -295,7 +295,7 @@ def area_sphere(geom, radius: float = EARTH_RADIUS_M) -> float:
 
 # ---------------------------------------------------------------- WKT
 
-_TOKEN = re.compile(r"\s*(?:(\()|(\))|(,)|([A-Za-z]+)|([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?))")
+_TOKEN = re.compile(r"\s*(?:(\()|(\))|(,)|([A-Za-z]+)|([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)(?=[\s(),]|$))")
 _SRID = re.compile(r"^\s*SRID\s*=\s*(-?\d+)\s*;", re.IGNORECASE)
 
 
@@ -335,8 +335,7 @@ class _Tokens:
 def _parse_dims(tokens: _Tokens) -> int:
     kind, word = tokens.peek()
     if kind == "word" and word in ("Z", "M", "ZM"):
-        tokens.take()
-        return 4 if word == "ZM" else 3
+        raise GeometryError("only two dimensions are supported")
     return 2
 
 
@@ -352,7 +351,7 @@ def _parse_point_coords(tokens: _Tokens, ndim: int):
     nums = []
     while tokens.peek()[0] == "num":
         nums.append(tokens.take()[1])
-    if len(nums) != ndim and not (ndim == 2 and len(nums) in (3, 4)):
+    if len(nums) != ndim:
         raise GeometryError("wrong number of ordinates")
     return nums[:2]
 

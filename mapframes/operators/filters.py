@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from mapframes.functions import geometry as G
 from mapframes.functions import udfs
 
+#: WKB bytes of literal geometries that travel inside a UDF at most.
+LITERAL_BYTES = 16 * 1024 * 1024
+
 
 def check_window(window) -> tuple:
     """Validate ``(xmin, ymin, xmax, ymax)``: present, finite, not inverted.
@@ -120,8 +123,8 @@ def filter_geometry(df: DataFrame, geoms, geom_col: str = "geometry", bbox_col:
 
     The stored box must meet the literals' envelope (pushed to the scan);
     then the exact planar test runs against the literals, which travel to
-    executors inside the UDF. Repeating a literal changes nothing. Use
-    ``spatial_semi_join`` for masks that are tables.
+    executors inside the UDF. Literals of more than ``LITERAL_BYTES`` become
+    a table for ``spatial_semi_join``. Repeating a literal changes nothing.
     """
     decoded = literal_geometries(geoms)
     envs = [G.envelope(g) for g in decoded]
@@ -130,9 +133,11 @@ def filter_geometry(df: DataFrame, geoms, geom_col: str = "geometry", bbox_col:
         return df.where(F.lit(False))
     window = (min(e[0] for e in envs), min(e[2] for e in envs), max(e[1] for e in envs), max(e[3] for e in envs))
     wkbs = sorted({G.encode_wkb(g) for g in decoded})
-    if sum(len(w) for w in wkbs) > 16 * 1024 * 1024:
-        raise ValueError("literal geometries exceed 16 MiB; register them as a table and use spatial_semi_join")
-    from mapframes.operators.spatial import MaskIndex
+    from mapframes.operators.spatial import MaskIndex, spatial_semi_join
+
+    if sum(len(w) for w in wkbs) > LITERAL_BYTES:
+        mask = df.sparkSession.createDataFrame([(w,) for w in wkbs], "geometry binary")
+        return spatial_semi_join(filter_bbox(df, window, bbox_col, geom_col), mask)
 
     holder: dict = {}
 

@@ -328,7 +328,7 @@ def approx_distinct_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Exact rows and approximate distinct ids (HyperLogLog++, 2% error) per type."""
     rows = _feature_union(spark, tables, ["theme", "type", "id"])
     return rows.groupBy("theme", "type").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", rsd=0.02).alias("approx_ids")
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id", rsd=0.01).alias("approx_ids")
     )
 
 

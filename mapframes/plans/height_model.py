@@ -54,11 +54,14 @@ def fit_height_model(spark: SparkSession, tables: str, model_dir: str | None = N
     labelled = feats.where(F.col("height").isNotNull() & ~F.isnan("height") & (F.col("height") > 0))
     fit_rows = labelled.where(~_is_holdout())
     holdout = labelled.where(_is_holdout())
+    # The trees need a bin for every category, and one for categories that they haven't seen.
+    kinds = fit_rows.agg(F.count_distinct("class_key"), F.count_distinct("roof_key")).first()
+    bins = max(64, *(n + 1 for n in kinds))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="class_key", outputCol="class_idx", handleInvalid="keep"),
         StringIndexer(inputCol="roof_key", outputCol="roof_idx", handleInvalid="keep"),
         VectorAssembler(inputCols=["class_idx", "roof_idx"] + _NUMERIC, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="height", maxIter=40, maxDepth=5, maxBins=64, seed=7),
+        GBTRegressor(featuresCol="features", labelCol="height", maxIter=40, maxDepth=5, maxBins=bins, seed=7),
     ])
     model = pipeline.fit(fit_rows)
     target = model_dir or new_scratch_folder(spark, "height-model")

@@ -118,12 +118,7 @@ def write_partitions(df: DataFrame, output_dir: str, overwrite: bool = False, op
     ensure_folder(spark, output_dir)
     writer = df.write.options(**opts).partitionBy("theme", "type")
     if overwrite:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            writer.mode("overwrite").parquet(output_dir)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output_dir)
     else:
         writer.mode("append").parquet(output_dir)
     _ensure_schema_file(df, output_dir, opts)

@@ -152,3 +152,9 @@ def test_rectangles_meet_iff_boxes_overlap(a, b):
     gb, eb = rect(b)
     expected = ea[0] <= eb[1] and eb[0] <= ea[1] and ea[2] <= eb[3] and eb[2] <= ea[3]
     assert P.geometries_meet(ga, gb) is expected
+
+
+def test_wkt_needs_separated_numbers_and_two_dimensions():
+    for text in ("POINT(1.2.3)", "POINT(1-2)", "POINT(1 2 3)", "POINT Z (1 2 3)", "LINESTRING(0 0,1 1 1)"):
+        with pytest.raises(G.GeometryError):
+            G.parse_wkt(text)
