@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mapframes.operators.filters import filter_bbox, search_names
 from mapframes.operators.measures import stored_extent_by
-from mapframes.sources.catalog import adopt_table, read_table, register_features
+from mapframes.sources.catalog import TABLE_TYPES, adopt_table, read_table, register_features, table_path
 
 FEATURE_TABLES = (
     "places",
@@ -27,18 +27,6 @@ FEATURE_TABLES = (
     "division_areas",
 )
 
-# Feature table file name -> the feature type its rows hold.
-TABLE_TYPES = {
-    "places": "place",
-    "buildings": "building",
-    "building_parts": "building_part",
-    "segments": "segment",
-    "connectors": "connector",
-    "addresses": "address",
-    "divisions": "division",
-    "division_areas": "division_area",
-}
-
 # Window over the dense city used by the window jobs: xmin, ymin, xmax, ymax.
 CITY_WINDOW = (-34.2, 35.8, -33.8, 36.2)
 
@@ -147,8 +135,10 @@ WHERE bbox.xmax >= CAST(-34.2 AS FLOAT) AND bbox.xmin <= CAST(-33.8 AS FLOAT)
 def register_places_window(spark: SparkSession, tables: str, mode: str = "view",
                            name: str = "places_window") -> DataFrame:
     """Publish the box-filtered places under a name and query it back."""
-    register_features(filter_bbox_places(spark, tables), name, mode)
-    return spark.table(name)
+    xmin, ymin, xmax, ymax = (f"CAST({bound!r} AS FLOAT)" for bound in CITY_WINDOW)
+    query = (f"SELECT * FROM parquet.`{table_path(tables, 'places')}` WHERE bbox.xmax >= {xmin} AND bbox.xmin <= {xmax} "
+             f"AND bbox.ymax >= {ymin} AND bbox.ymin <= {ymax}")
+    return register_features(spark, query, name, mode)
 
 
 # ---------------------------------------------------------------- projections

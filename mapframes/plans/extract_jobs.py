@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mapframes.functions import udfs
 from mapframes.operators import spatial
 from mapframes.operators.filters import check_window, filter_bbox
-from mapframes.plans.attribute_queries import CITY_WINDOW, TABLE_TYPES, latest_rows
+from mapframes.plans.attribute_queries import CITY_WINDOW, latest_rows
 from mapframes.plans.geometry_queries import split_quarantine
 from mapframes.sinks.extract import (
     _hadoop_fs,
@@ -27,7 +27,7 @@ from mapframes.sinks.extract import (
     write_extract,
     write_partitions,
 )
-from mapframes.sources.catalog import read_table
+from mapframes.sources.catalog import TABLE_TYPES, read_table
 from mapframes.sources.release import TYPE_THEMES, open_release, scan_theme
 
 # A second window, away from the city, for the partition refresh.
@@ -58,33 +58,23 @@ def extract_height_rounding(spark: SparkSession, tables: str, window=CITY_WINDOW
 
 def extract_reconciliation(spark: SparkSession, tables: str, window=CITY_WINDOW,
                            output_dir: str | None = None) -> DataFrame:
-    """Per type of the buildings theme: rows, total area and columns of source and extract."""
+    """Per type in the source window of the buildings theme: rows, total area and columns of source and extract."""
     out = _folder(spark, output_dir, "buildings-reconcile")
-    sources = {}
+
+    def measure(df, prefix):
+        return df.select("type", udfs.area_m2("geometry").alias("area")).groupBy("type").agg(
+            F.count("*").alias(f"{prefix}_rows"), F.coalesce(F.sum("area"), F.lit(0.0)).alias(f"{prefix}_area_m2"))
+
+    types = []
     for name in ("buildings", "building_parts"):
-        sources[name] = filter_bbox(read_table(spark, tables, name), window)
-    first = True
-    for name, df in sources.items():
-        write_extract(df, out, overwrite=not first)
-        first = False
-    rows = []
-    for name, src in sources.items():
-        type_ = "building" if name == "buildings" else "building_part"
-        copy = open_release(spark, out, type_, "buildings")
-        same = list(copy.columns) == list(src.columns)
-
-        def measure(df, prefix):
-            return df.select(udfs.area_m2("geometry").alias("a")).agg(
-                F.count(F.lit(1)).alias(f"{prefix}_rows"),
-                F.coalesce(F.sum("a"), F.lit(0.0)).alias(f"{prefix}_area_m2"),
-            )
-
-        both = measure(src, "source").crossJoin(measure(copy, "extract"))
-        rows.append(both.select(F.lit(type_).alias("type"), "*", F.lit(same).alias("same_columns")))
-    result = rows[0].unionByName(rows[1])
-    return result.select(
-        "type", "source_rows", "extract_rows", "source_area_m2", "extract_area_m2", "same_columns"
-    )
+        source = filter_bbox(read_table(spark, tables, name), window)
+        write_partitions(source, out, overwrite=bool(types))
+        copy = open_release(spark, out, TABLE_TYPES[name])
+        types.append(measure(source, "source").join(measure(copy, "extract"), "type", "left").select(
+            "type", "source_rows", F.coalesce("extract_rows", F.lit(0)).alias("extract_rows"), "source_area_m2",
+            F.coalesce("extract_area_m2", F.lit(0.0)).alias("extract_area_m2"),
+            F.lit(copy.columns == source.columns).alias("same_columns")))
+    return types[0].unionByName(types[1])
 
 
 def refresh_type_partition(spark: SparkSession, tables: str, first_window=CITY_WINDOW,

@@ -12,14 +12,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapframes.sources.release import open_release, read_tag, tag
+from mapframes.sources.release import read_tag
 
 SCRATCH_CONF = "mapframes.scratch.dir"
 
 # Parquet writer options forwarded as given, besides any other option a
 # caller passes through; these are the ones most releases tune.
 _ROW_GROUP_ROWS = "parquet.block.row.count.limit"
-_REJECTED_WORDS = ("overwrite", "partition_by", "partitionby", "partitionoverwritemode")
+
+# Folder value that Spark gives a partition whose column is null.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -95,49 +97,58 @@ def write_extract(df: DataFrame, output_dir: str, overwrite: bool = False, optio
       unless ``overwrite`` is set; then only the partitions being written are
       replaced whole and every other partition stays as it is.
     * Geometry stays WKB bytes, unchanged.
-    * An input with no rows still leaves a schema-bearing file, so the
-      extract reopens with the input's columns.
+    * An input with no rows counts as the partition that its tag names: with
+      ``overwrite`` the old rows of that partition go, and a file without rows
+      keeps the columns.
+    * The scan holds the partitions just written, not their neighbours.
     """
-    spark = df.sparkSession
     df = restore_partition_columns(df, theme, type_)
-    columns = list(df.columns)
-    write_partitions(df, output_dir, overwrite, options)
-    out = spark.read.option("basePath", output_dir).option("mergeSchema", "true").parquet(output_dir)
-    out = out.select(*columns)
-    tag_theme, tag_type = read_tag(df)
-    return tag(out, tag_theme, tag_type)
+    written = write_partitions(df, output_dir, overwrite, options)
+    reader = df.sparkSession.read.schema(df.schema).option("basePath", output_dir)
+    return reader.parquet(*written).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
-def write_partitions(df: DataFrame, output_dir: str, overwrite: bool = False, options: dict | None = None) -> None:
-    """The writing half of ``write_extract``, without reopening the folder."""
+def write_partitions(df: DataFrame, output_dir: str, overwrite: bool = False, options: dict | None = None) -> list[str]:
+    """The writing half of ``write_extract``; returns the partition folders written."""
     spark = df.sparkSession
     opts = check_write_options(options)
     df = restore_partition_columns(df)
     if not overwrite and not folder_is_empty(spark, output_dir):
         raise FileExistsError(f"output folder '{output_dir}' is not empty; pass overwrite=True to replace partitions")
     ensure_folder(spark, output_dir)
+    before = _partition_files(spark, output_dir)
     writer = df.write.options(**opts).partitionBy("theme", "type")
     if overwrite:
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output_dir)
     else:
         writer.mode("append").parquet(output_dir)
-    _ensure_schema_file(df, output_dir, opts)
-
-
-def _ensure_schema_file(df: DataFrame, output_dir: str, opts: dict) -> None:
-    """After writing no rows, leave one empty file so the schema survives."""
-    spark = df.sparkSession
-    fs, jpath = _hadoop_fs(spark, output_dir)
-    statuses = fs.listStatus(jpath)
-    has_partition = any(s.isDirectory() and s.getPath().getName().startswith("theme=") for s in statuses)
-    if has_partition:
-        return
-    tag_theme, tag_type = read_tag(df)
-    theme = tag_theme or "unknown"
-    type_ = tag_type or "unknown"
-    target = f"{output_dir.rstrip('/')}/theme={theme}/type={type_}"
-    data_cols = [c for c in df.columns if c not in ("theme", "type")]
-    df.select(*data_cols).limit(0).coalesce(1).write.options(**opts).mode("overwrite").parquet(target)
+    fs, _ = _hadoop_fs(spark, output_dir)
+    # Overwriting replaces every file of a partition, so one old file tells whether it was written.
+    written = [folder for folder in _partition_files(spark, output_dir)
+               if before.get(folder) is None or not fs.exists(before[folder])]
+    return written or [_write_no_rows(df, output_dir, opts)]
+
+
+def _partition_files(spark: SparkSession, output_dir: str) -> dict:
+    """Each ``theme=/type=`` folder with the path of one of its files, ``None`` without any."""
+    fs, root = _hadoop_fs(spark, output_dir)
+    found = {}
+    for theme in fs.listStatus(root):
+        if theme.isDirectory() and theme.getPath().getName().startswith("theme="):
+            for type_ in fs.listStatus(theme.getPath()):
+                if type_.isDirectory():
+                    files = fs.listStatusIterator(type_.getPath())
+                    found[type_.getPath().toString()] = files.next().getPath() if files.hasNext() else None
+    return found
+
+
+def _write_no_rows(df: DataFrame, output_dir: str, opts: dict) -> str:
+    """Replace the partition that the tag names with one file that holds only the columns."""
+    theme, type_ = read_tag(df)
+    target = f"{output_dir.rstrip('/')}/theme={theme or _NO_VALUE}/type={type_ or _NO_VALUE}"
+    data = df.drop("theme", "type").limit(0).coalesce(1)
+    data.write.options(**opts).mode("overwrite").parquet(target)
+    return target
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -193,8 +204,3 @@ def snapshot(df: DataFrame, output_dir: str | None = None, overwrite: bool = Tru
     """``write_extract`` into a scratch folder with overwrite on; returns a scan of the copy."""
     target = output_dir or new_scratch_folder(df.sparkSession, "snapshot")
     return write_extract(df, target, overwrite=overwrite, options=options)
-
-
-def reopen(spark: SparkSession, output_dir: str, type_: str, theme: str | None = None) -> DataFrame:
-    """Open one type of an extract, like any release."""
-    return open_release(spark, output_dir, type_, theme)

@@ -17,31 +17,50 @@ from mapframes.sources.release import read_tag, tag, theme_of
 
 MODES = ("view", "table")
 
+# Feature table file name -> the feature type its rows hold.
+TABLE_TYPES = {
+    "places": "place",
+    "buildings": "building",
+    "building_parts": "building_part",
+    "segments": "segment",
+    "connectors": "connector",
+    "addresses": "address",
+    "divisions": "division",
+    "division_areas": "division_area",
+}
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``{folder}/{name}.parquet`` lazily."""
+    """Open ``{folder}/{name}.parquet`` lazily; a feature table carries the tag of its type."""
     import mapframes
 
     mapframes.ship(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(table_path(folder, name))
+    type_ = TABLE_TYPES.get(name)
+    return tag(df, theme_of(type_), type_) if type_ else df
 
 
-def register_features(df: DataFrame, name: str, mode: str = "view") -> DataFrame:
-    """Publish ``df`` under ``name``, replacing any earlier table of that name.
+def register_features(spark: SparkSession, query: str, name: str, mode: str = "view") -> DataFrame:
+    """Publish the rows of a SQL query under ``name``, replacing any earlier table of that name.
 
-    ``view`` keeps it lazy: every query re-reads the files. ``table`` fixes
-    the rows once, writing them as a table in the session's checkpoint
+    ``view`` keeps the query's text: whenever the name is read, the query's
+    files are listed again, so files that arrived since take part. ``table``
+    fixes the rows once, writing them as a table in the session's checkpoint
     folder (shared storage), so the registration survives the loss of an
-    executor.
+    executor. Files are named in the query as ``parquet.`/path```.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    spark = df.sparkSession
     if mode == "table":
         from mapframes.sinks.extract import materialize
 
-        df = materialize(df, f"registered-{name}")
-    df.createOrReplaceTempView(name)
+        materialize(spark.sql(query), f"registered-{name}").createOrReplaceTempView(name)
+    else:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {query}")
     return spark.table(name)
 
 

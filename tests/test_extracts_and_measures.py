@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mapframes.operators.filters import check_window, filter_bbox
 from mapframes.operators.measures import catchment_box, lower_median_by, union_agg
+from mapframes.plans import attribute_queries as AQ
 from mapframes.plans import extract_jobs as XJ
 from mapframes.plans import geometry_queries as GQ
 from mapframes.plans import network_queries as NQ
@@ -81,12 +82,39 @@ def test_registry_and_theme_required(spark, scratch):
         open_release(spark, scratch, None)
 
 
-def test_register_modes(spark, small):
-    df = read_table(spark, small, "places").limit(5)
-    assert register_features(df, "tmp_places", "view").count() == 5
-    assert register_features(df, "tmp_places", "table").count() == 5
+def test_view_sees_later_files_and_table_does_not(spark, small, scratch):
+    places, folder = read_table(spark, small, "places"), os.path.join(scratch, "arriving")
+    places.limit(5).write.parquet(folder)
+    query = f"SELECT id FROM parquet.`{folder}`"
+    assert register_features(spark, query, "live_places", "view").count() == 5
+    assert register_features(spark, query, "fixed_places", "table").count() == 5
+    places.limit(3).write.mode("append").parquet(folder)
+    assert (spark.table("live_places").count(), spark.table("fixed_places").count()) == (8, 5)
     with pytest.raises(ValueError):
-        register_features(df, "tmp_places", "temporary")
+        register_features(spark, query, "live_places", "temporary")
+
+
+def test_registered_window_equals_filter(spark, small):
+    assert _rows(AQ.register_places_window(spark, small)) == _rows(AQ.filter_bbox_places(spark, small))
+
+
+def test_empty_overwrite_clears_its_partition_only(spark, small, scratch):
+    out = os.path.join(scratch, "cleared")
+    buildings, parts = (read_table(spark, small, name).limit(20) for name in ("buildings", "building_parts"))
+    write_extract(buildings, out)
+    assert write_extract(parts, out, overwrite=True).count() == 20
+    back = write_extract(buildings.where("id is null"), out, overwrite=True)
+    assert back.count() == 0 and back.columns == buildings.columns
+    assert {r.type: r["count"] for r in scan_theme(spark, out, "buildings").groupBy("type").count().collect()} == {"building_part": 20}
+
+
+def test_theme_window_without_rows_reopens(spark, small, scratch):
+    nowhere = (170.0, -80.0, 171.0, -79.0)
+    out = XJ.theme_window_extract(spark, small, "transportation", nowhere, os.path.join(scratch, "nowhere"))
+    assert out.count() == 0 and {"connectors", "speed_limits", "type"} <= set(out.columns)
+    assert XJ.extract_reconciliation(spark, small, nowhere).count() == 0
+    kept = XJ.refresh_type_partition(spark, small, nowhere, XJ.CITY_WINDOW)
+    assert {r.type for r in kept.select("type").distinct().collect()} == {"building"}
 
 
 @pytest.mark.parametrize("window", [None, (1, 2, 3), (0, 0, float("nan"), 1), (2, 0, 1, 1), (0, 2, 1, 1), (0, 0, "a", 1)])
