@@ -281,6 +281,18 @@ def ring_area_sphere(ring: np.ndarray, radius: float = EARTH_RADIUS_M) -> float:
     return abs(float(excess.sum())) * radius * radius
 
 
+def length_sphere(geom, radius: float = EARTH_RADIUS_M) -> float:
+    """Great-circle length of a line in metres; parts summed without their gaps, 0 for other kinds."""
+    kind, data = geom
+    if kind == MULTILINESTRING:
+        return sum(length_sphere(part, radius) for part in data)
+    if kind != LINESTRING or len(data) < 2:
+        return 0.0
+    lon, lat = np.radians(data[:, 0]), np.radians(data[:, 1])
+    half = np.sin(np.diff(lat) / 2) ** 2 + np.cos(lat[:-1]) * np.cos(lat[1:]) * np.sin(np.diff(lon) / 2) ** 2
+    return float(2 * radius * np.arcsin(np.sqrt(np.minimum(half, 1.0))).sum())
+
+
 def area_sphere(geom, radius: float = EARTH_RADIUS_M) -> float:
     """Area in square metres: shells minus holes, parts summed, 0 for points and lines."""
     total = 0.0

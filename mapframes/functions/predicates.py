@@ -360,35 +360,64 @@ def _strictly_inside(px, py, edges):
     return inside & ~on
 
 
+def _middle_inside(p, q, edges: np.ndarray) -> bool:
+    """Whether the exact middle of two points lies strictly inside a polygon, given by its edges."""
+    (px, py), (qx, qy) = sorted((p, q))
+    low, high = np.minimum(edges[:, 1], edges[:, 3]), np.maximum(edges[:, 1], edges[:, 3])
+    right = np.maximum(edges[:, 0], edges[:, 2])
+    near = edges[(low <= max(py, qy)) & (high >= min(py, qy)) & (right >= px)]
+    mx, my = (Fraction(px) + Fraction(qx)) / 2, (Fraction(py) + Fraction(qy)) / 2
+    inside = False
+    for edge in near.tolist():
+        ax, ay, bx, by = map(Fraction, edge)
+        turn = (bx - ax) * (my - ay) - (by - ay) * (mx - ax)
+        if turn == 0 and min(ax, bx) <= mx <= max(ax, bx) and min(ay, by) <= my <= max(ay, by):
+            return False
+        if (ay > my) != (by > my) and (turn > 0) == (by > ay):
+            inside = not inside
+    return inside
+
+
+def _enters(edges: np.ndarray, touching: np.ndarray, other: np.ndarray) -> bool:
+    """Whether an edge runs through the other polygon between two points where it touches its boundary.
+
+    ``touching`` marks the edges' start points that lie on that boundary. Edges
+    do not cross properly here, so all touching points are vertices of either
+    polygon, and the edge is wholly inside or outside between two of them.
+    """
+    i, j = _segment_pairs(edges, np.hstack([other[:, :2], other[:, :2]]))
+    on = orient(*edges[i].T, *other[j, :2].T) == 0
+    points: dict = {}
+    for edge, vertex in zip(i[on].tolist(), other[j[on], :2].tolist()):
+        points.setdefault(edge, set()).add(tuple(vertex))
+    boundary = {tuple(v) for v in edges[touching, :2].tolist()}
+    for k, (ax, ay, bx, by) in enumerate(edges.tolist()):
+        on_edge = sorted(points.get(k, set()) | ({(ax, ay), (bx, by)} & boundary))
+        if any(_middle_inside(p, q, other) for p, q in zip(on_edge, on_edge[1:])):
+            return True
+    return False
+
+
 def polygons_overlap(ea: np.ndarray, eb: np.ndarray) -> bool:
     """Whether two polygons, given by their edges, share interior area."""
     if len(ea) == 0 or len(eb) == 0:
         return False
     i, j = _segment_pairs(ea, eb)
-    collinear_a = np.zeros(len(ea), dtype=bool)
-    collinear_b = np.zeros(len(eb), dtype=bool)
-    if len(i):
-        _, proper, collinear = segment_relations(ea, eb, i, j)
-        if proper.any():
-            return True
-        shared = _collinear_overlap_length(ea, eb, i, j, collinear)
-        collinear_a[i[shared]] = True
-        collinear_b[j[shared]] = True
-    for e_self, e_other, skip in ((ea, eb, collinear_a), (eb, ea, collinear_b)):
-        if _strictly_inside(e_self[:, 0], e_self[:, 1], e_other).any():
-            return True
-        keep = ~skip
-        if keep.any():
-            mx = (e_self[keep, 0] + e_self[keep, 2]) / 2.0
-            my = (e_self[keep, 1] + e_self[keep, 3]) / 2.0
-            if _strictly_inside(mx, my, e_other).any():
-                return True
-    # Boundaries coincide everywhere: the two regions are the same.
-    _, on_a = point_polygon_relation(ea[:, 0], ea[:, 1], eb)
-    _, on_b = point_polygon_relation(eb[:, 0], eb[:, 1], ea)
-    if on_a.all() and on_b.all() and collinear_a.all() and collinear_b.all():
+    if len(i) == 0:
+        return bool(_strictly_inside(ea[:1, 0], ea[:1, 1], eb).any() or _strictly_inside(eb[:1, 0], eb[:1, 1], ea).any())
+    _, proper, collinear = segment_relations(ea, eb, i, j)
+    if proper.any():
         return True
-    return False
+    inside_b, on_b = point_polygon_relation(ea[:, 0], ea[:, 1], eb)
+    inside_a, on_a = point_polygon_relation(eb[:, 0], eb[:, 1], ea)
+    if (inside_b & ~on_b).any() or (inside_a & ~on_a).any():
+        return True
+    if _enters(ea, on_b, eb) or _enters(eb, on_a, ea):
+        return True
+    # Boundaries coincide everywhere: the two regions are the same.
+    shared = _collinear_overlap_length(ea, eb, i, j, collinear)
+    same = len(np.unique(i[shared])) == len(ea) and len(np.unique(j[shared])) == len(eb)
+    return bool(same and on_a.all() and on_b.all())
 
 
 def geometries_overlap(ga, gb) -> bool:

@@ -152,6 +152,55 @@ def area_m2(col) -> Column:
     return _area_udf(F.col(col) if isinstance(col, str) else col)
 
 
+@F.pandas_udf(T.DoubleType())
+def _length_udf(geoms: pd.Series) -> pd.Series:
+    shapes = (G.try_decode_wkb(data) for data in geoms)
+    return pd.Series([0.0 if geom is None else G.length_sphere(geom) for geom in shapes], dtype=float)
+
+
+_length_udf = _once(_length_udf)
+
+
+def length_m(col) -> Column:
+    """Great-circle length of a line in metres; 0 for other, null and unreadable geometry."""
+    return _length_udf(F.col(col) if isinstance(col, str) else col)
+
+
+_FOOTPRINT_TYPE = T.StructType(
+    [
+        T.StructField("x", T.DoubleType()),
+        T.StructField("y", T.DoubleType()),
+        T.StructField("middle", T.BinaryType()),
+        T.StructField("area_m2", T.DoubleType()),
+    ]
+)
+
+
+@F.pandas_udf(_FOOTPRINT_TYPE)
+def _footprint_udf(geoms: pd.Series) -> pd.DataFrame:
+    rows = []
+    for data in geoms:
+        geom = G.try_decode_wkb(data)
+        env = None if geom is None else G.envelope(geom)
+        if env is None:
+            rows.append((None, None, None, None))
+        else:
+            x, y = (env[0] + env[1]) / 2, (env[2] + env[3]) / 2
+            rows.append((x, y, G.encode_wkb((G.POINT, np.array([x, y]))), G.area_sphere(geom)))
+    return pd.DataFrame(rows, columns=["x", "y", "middle", "area_m2"])
+
+
+_footprint_udf = _once(_footprint_udf)
+
+
+def footprint(col) -> Column:
+    """Struct ``x, y, middle, area_m2``: the middle of the envelope, also as a WKB point, and the area.
+
+    All fields are null for null, empty and unreadable geometry.
+    """
+    return _footprint_udf(F.col(col) if isinstance(col, str) else col)
+
+
 _VALIDITY_TYPE = T.StructType(
     [T.StructField("is_valid", T.BooleanType()), T.StructField("reason", T.StringType())]
 )
