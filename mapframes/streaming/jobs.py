@@ -1,30 +1,38 @@
 """Structured Streaming jobs that keep extracts and reports current.
 
 New feature files land in an input folder; each job reads them as a file
-stream with a declared schema, records its progress in a checkpoint folder
-on shared storage, and can be stopped and restarted at any point without
-losing or repeating rows:
-
-* ``stream_window_extract`` appends rows meeting a window to a
-  ``theme=/type=`` extract through Spark's exactly-once file sink.
-* ``stream_latest_places`` upserts rows by id, keeping the highest version,
-  with the running maximum held in checkpointed state.
-* ``stream_county_address_counts`` keeps a running count of addresses per
-  county in checkpointed state.
-
-The two stateful jobs write every micro-batch's changed keys to a
-``batch=N`` folder, replaced whole when a batch is retried, and readers
-take the newest value per key across batches (merge on read).
+stream, records its progress in a checkpoint folder on shared storage, and
+can be stopped and restarted at any point without losing or repeating rows:
+
+* ``stream_deliveries`` loads the files that hold the declared columns into a
+  ``theme=/type=`` extract, sets the others aside whole and keeps account of
+  every file; ``stream_window_extract`` does so for the rows in a window.
+* ``stream_latest_places`` upserts rows by id, keeping the highest version.
+* ``stream_county_address_counts`` counts the addresses of each county.
+
+Every micro-batch writes its own ``batch=N`` folders, replaced whole when the
+batch is retried. Each batch is reduced before it is written, and readers put
+the batches together (merge on read), so no feature row stays in state.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapframes.operators import spatial
 from mapframes.operators.filters import check_window, filter_bbox
+from mapframes.plans.attribute_queries import latest_rows
+from mapframes.sinks.extract import ensure_folder
+
+#: Files that one micro-batch takes in.
+FILES_PER_BATCH = 64
+
+_FILE = "path string, modificationTime timestamp, length long, content binary"
+_ACCOUNT = "path string, rows long, missing array<string>, retyped array<string>"
 
 
 def _run(writer, available_now: bool = True):
@@ -36,81 +44,105 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def stream_window_extract(spark: SparkSession, input_dir: str, schema: T.StructType, window, output_dir: str,
-                          checkpoint_dir: str, available_now: bool = True):
-    """Append rows whose stored box meets ``window`` to a partitioned extract.
+def _misfit(declared: T.StructType, found: T.StructType) -> tuple[list, list]:
+    """Declared columns that a file lacks, and those it holds in another type; order and nullability do not matter."""
+    kinds = {f.name: f.dataType.simpleString() for f in found}
+    missing = sorted(f.name for f in declared if f.name not in kinds)
+    return missing, sorted(f.name for f in declared if kinds.get(f.name, f.dataType.simpleString()) != f.dataType.simpleString())
+
+
+def stream_deliveries(spark: SparkSession, input_dir: str, schema: T.StructType, output_dir: str, checkpoint_dir: str,
+                      window=None, available_now: bool = True):
+    """Load arriving Parquet files that have every column of ``schema`` in its type; set the others aside whole.
 
-    Files whose columns do not fit ``schema`` are not silently widened: the
-    declared schema is applied to every file. Read the extract with
-    ``spark.read.parquet(output_dir)``, which honours the sink's commit log.
+    A file set aside stays where it is and none of its rows is loaded.
+    ``read_deliveries`` returns the loaded rows and ``delivery_accounts`` what
+    became of the files. With ``window``, only rows whose stored box meets it
+    are kept. ``input_dir`` may hold one folder per supplier.
     """
-    window = check_window(window)
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(input_dir)
-    kept = filter_bbox(rows, window)
-    writer = (
-        kept.writeStream.format("parquet")
-        .partitionBy("theme", "type")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+    window = window and check_window(window)
+    out = output_dir.rstrip("/")
+    ensure_folder(spark, out)
+
+    def examine(path: str) -> tuple:
+        file = spark.read.parquet(path)
+        return (path, file.count(), *_misfit(schema, file.schema))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with ThreadPoolExecutor(8) as pool:
+            accounts = list(pool.map(examine, [r.path for r in batch.select("path").collect()]))
+        fitting = [path for path, _, missing, retyped in accounts if not missing and not retyped]
+        if fitting:
+            rows = spark.read.schema(schema).parquet(*fitting)
+            kept = filter_bbox(rows, window) if window else rows
+            kept.withColumn("batch", F.lit(batch_id)).write.partitionBy("theme", "type", "batch").option(
+                "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(out)
+        spark.createDataFrame(accounts, _ACCOUNT).write.mode("overwrite").parquet(f"{out}/_deliveries/batch={batch_id}")
+
+    # Only the paths are read from this source, never the contents.
+    files = spark.readStream.format("binaryFile").schema(_FILE).option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", FILES_PER_BATCH).load(input_dir).select("path")
+    return _run(files.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(load), available_now)
+
+
+def read_deliveries(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+    """The rows loaded so far, with the declared columns."""
+    return spark.read.schema(schema).parquet(output_dir).select(*schema.names)
+
+
+def delivery_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per supplier (the folder its files came in): rows loaded and set aside, and the columns at fault."""
+    files = spark.read.schema(_ACCOUNT).parquet(f"{output_dir.rstrip('/')}/_deliveries")
+    fits = (F.size("missing") == 0) & (F.size("retyped") == 0)
+    names = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
+    return files.groupBy(F.element_at(F.split("path", "/"), -2).alias("delivery")).agg(
+        F.sum(F.when(fits, F.col("rows")).otherwise(0)).alias("rows_loaded"),
+        F.sum(F.when(fits, 0).otherwise(F.col("rows"))).alias("rows_set_aside"), names("missing"), names("retyped"))
 
 
-def _batch_writer(output_dir: str):
-    def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
+def stream_window_extract(spark: SparkSession, input_dir: str, schema: T.StructType, window, output_dir: str,
+                          checkpoint_dir: str, available_now: bool = True):
+    """Append the arriving rows whose stored box meets ``window`` to an extract; see ``stream_deliveries``."""
+    return stream_deliveries(spark, input_dir, schema, output_dir, checkpoint_dir, check_window(window), available_now)
+
+
+def _stream_batches(spark: SparkSession, input_dir: str, schema: T.StructType, reduce, output_dir: str,
+                    checkpoint_dir: str, available_now: bool):
+    """Write ``reduce`` of each micro-batch to its own folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
 
-    return write
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(input_dir)
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write), available_now)
 
 
 def stream_latest_places(spark: SparkSession, input_dir: str, schema: T.StructType, output_dir: str,
                          checkpoint_dir: str, available_now: bool = True):
     """Upsert place rows by id, keeping the highest version, then the latest update time."""
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(input_dir)
-    cols = rows.columns
-    best = rows.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("version", "update_time")).alias("row")
-    )
-    flat = best.select(*[F.col("row")[c].alias(c) for c in cols])
-    writer = (
-        flat.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_batch_writer(output_dir))
-    )
-    return _run(writer, available_now)
+    return _stream_batches(spark, input_dir, schema, latest_rows, output_dir, checkpoint_dir, available_now)
 
 
 def read_latest_places(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current upserted table: per id, the newest row across written batches."""
-    from mapframes.plans.attribute_queries import latest_rows
-
-    written = spark.read.parquet(output_dir)
-    return latest_rows(written.drop("batch"))
+    return latest_rows(spark.read.parquet(output_dir).drop("batch"))
 
 
 def stream_county_address_counts(spark: SparkSession, input_dir: str, schema: T.StructType, counties: DataFrame,
                                  output_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Running address count per county as address files arrive.
+    """Count the addresses of each county as address files arrive.
 
-    Counties are read once as a table, checked for size and broadcast; each
-    address is assigned to the county it meets with the smallest id.
+    Each address is assigned to the county it meets with the smallest id. The
+    counties' size decides in each batch whether they are broadcast.
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(input_dir)
     mask = counties.select(F.col("id").alias("county_id"), "geometry")
-    assigned = spatial.assign_first(rows.select("geometry"), mask, "county_id", [], strategy="broadcast")
-    counts = assigned.where(F.col("county_id").isNotNull()).groupBy("county_id").agg(
-        F.count(F.lit(1)).alias("addresses")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_batch_writer(output_dir))
-    )
-    return _run(writer, available_now)
+
+    def count(batch: DataFrame) -> DataFrame:
+        assigned = spatial.assign_first(batch.select("geometry"), mask, "county_id", [])
+        return assigned.where("county_id is not null").groupBy("county_id").agg(F.count("*").alias("addresses"))
+
+    return _stream_batches(spark, input_dir, schema, count, output_dir, checkpoint_dir, available_now)
 
 
 def read_county_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current counts: counts only grow, so the newest is the largest per county."""
-    written = spark.read.parquet(output_dir)
-    return written.groupBy("county_id").agg(F.max("addresses").alias("addresses"))
+    """Current counts: the sum over all batches."""
+    return spark.read.parquet(output_dir).groupBy("county_id").agg(F.sum("addresses").alias("addresses"))

@@ -34,10 +34,26 @@ def test_window_extract_survives_restart(spark, small, scratch):
     jobs.stream_window_extract(spark, inbox, buildings.schema, CITY_WINDOW, out, ckpt)
     _arrive(files[2:], inbox)
     jobs.stream_window_extract(spark, inbox, buildings.schema, CITY_WINDOW, out, ckpt)
-    got = sorted(r.id for r in spark.read.parquet(out).collect())
+    got = sorted(r.id for r in jobs.read_deliveries(spark, out, buildings.schema).collect())
     assert got == sorted(r.id for r in filter_bbox(buildings, CITY_WINDOW).collect())
 
 
+def test_files_with_other_columns_are_set_aside(spark, small, scratch):
+    buildings = read_table(spark, small, "buildings").limit(40)
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    run = lambda: jobs.stream_deliveries(spark, inbox, buildings.schema, out, ckpt)
+    buildings.write.parquet(f"{inbox}/fitting")
+    run()
+    # Made up for the test: a supplier that drops one column and retypes another.
+    buildings.drop("bbox").withColumn("version", F.col("version").cast("string")).write.parquet(f"{inbox}/other")
+    buildings.limit(10).select(*reversed(buildings.columns)).write.mode("append").parquet(f"{inbox}/fitting")
+    run()
+    run()
+    accounts = {r.delivery: tuple(r)[1:] for r in jobs.delivery_accounts(spark, out).collect()}
+    assert accounts == {"fitting": (50, 0, [], []), "other": (0, 40, ["bbox"], ["version"])}
+    assert jobs.read_deliveries(spark, out, buildings.schema).count() == 50
+
+
 def test_latest_places_ignores_late_stale_rows(spark, small, scratch):
     places = read_table(spark, small, "places")
     files = _split(spark, places, scratch)
