@@ -303,7 +303,8 @@ def _level_expr(ext: Column, base: float) -> Column:
     return F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log2(ratio))).cast("int")
 
 
-def _cells_at(env: Column, level: Column, base: float) -> Column:
+def _cells_at(env: Column, level: Column, base: float, owner: str) -> Column:
+    """Cells of a level that an envelope covers, for pairs whose larger row is on the ``owner`` side."""
     size = F.lit(base) * F.pow(F.lit(2.0), level)
     x0 = F.floor(env.xmin / size)
     x1 = F.floor(env.xmax / size)
@@ -312,11 +313,18 @@ def _cells_at(env: Column, level: Column, base: float) -> Column:
     return F.flatten(
         F.transform(
             F.sequence(x0, x1),
-            lambda cx: F.transform(F.sequence(y0, y1), lambda cy: F.struct(level.alias("l"), cx.alias("x"), cy.alias("y"))),
+            lambda cx: F.transform(F.sequence(y0, y1), lambda cy: F.struct(
+                F.lit(owner).alias("o"), level.alias("l"), cx.alias("x"), cy.alias("y"))),
         )
     )
 
 
+def _with_level(df: DataFrame, env: Column, level: str, base: float) -> tuple:
+    """``df`` with the level at which each envelope covers few cells, and the levels that occur."""
+    df = df.withColumn(level, _level_expr(F.greatest(env.xmax - env.xmin, env.ymax - env.ymin), base))
+    return df, sorted(r[0] for r in df.select(level).distinct().collect())
+
+
 def _grid_base(stats: MaskStats) -> float:
     base = stats.typical_extent or 0.0
     if not base > 0:
@@ -325,26 +333,33 @@ def _grid_base(stats: MaskStats) -> float:
     return base
 
 
-def _grid_join(p: DataFrame, b: DataFrame, base: float, broadcast_build: bool) -> DataFrame:
+def _grid_join(p: DataFrame, b: DataFrame, base: float) -> DataFrame:
     """Equi-join on grid cells of two sides carrying envelopes ``__mfgrid_pe`` / ``__mfgrid_be``.
 
-    Keeps each pair of overlapping envelopes exactly once.
+    Two rows meet at the level of the larger one, where both cover few cells,
+    so neither a country among buildings nor a building among countries is
+    cut into many. Keeps each pair of overlapping envelopes exactly once.
     """
     be = F.col(_GP + "be")
     pe = F.col(_GP + "pe")
-    b = b.withColumn(_GP + "bl", _level_expr(F.greatest(be.xmax - be.xmin, be.ymax - be.ymin), base))
-    levels = sorted(r[0] for r in b.select(_GP + "bl").distinct().collect())
-    if not levels:
+    b, build_levels = _with_level(b, be, _GP + "bl", base)
+    p, probe_levels = _with_level(p, pe, _GP + "pl", base)
+    if not build_levels or not probe_levels:
         return p.join(b, F.lit(False))
-    b = b.withColumn(_GP + "bcell", F.explode(_cells_at(be, F.col(_GP + "bl"), base)))
-    p = p.withColumn(
-        _GP + "pcell",
-        F.explode(F.flatten(F.array(*[_cells_at(pe, F.lit(int(lv)), base) for lv in levels]))),
-    )
-    bside = F.broadcast(b) if broadcast_build else b
+    bl, pl = F.col(_GP + "bl"), F.col(_GP + "pl")
+
+    def cells(*parts) -> Column:
+        return F.explode(F.flatten(F.array_compact(F.array(*parts))))
+
+    b = b.withColumn(_GP + "bcell", cells(
+        _cells_at(be, bl, base, "build"),
+        *[F.when(bl < lv, _cells_at(be, F.lit(lv), base, "probe")) for lv in probe_levels if lv > build_levels[0]]))
+    p = p.withColumn(_GP + "pcell", cells(
+        F.when(pl > build_levels[0], _cells_at(pe, pl, base, "probe")),
+        *[F.when(pl <= lv, _cells_at(pe, F.lit(lv), base, "build")) for lv in build_levels]))
     pc = F.col(_GP + "pcell")
     bc = F.col(_GP + "bcell")
-    joined = p.join(bside, (pc["l"] == bc["l"]) & (pc["x"] == bc["x"]) & (pc["y"] == bc["y"]))
+    joined = p.join(b, (pc["o"] == bc["o"]) & (pc["l"] == bc["l"]) & (pc["x"] == bc["x"]) & (pc["y"] == bc["y"]))
     size = F.lit(base) * F.pow(F.lit(2.0), pc["l"])
     refx = F.greatest(pe.xmin, be.xmin)
     refy = F.greatest(pe.ymin, be.ymin)
@@ -359,8 +374,7 @@ def _drop_internal(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(_GP)])
 
 
-def grid_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str, stats: MaskStats,
-               broadcast_build: bool = False) -> DataFrame:
+def grid_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str, stats: MaskStats) -> DataFrame:
     """Every (probe row, build row) whose geometries meet, by grid partition join.
 
     Returns all columns of both sides; names must not collide.
@@ -370,19 +384,18 @@ def grid_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom:
         raise ValueError(f"both sides carry columns {sorted(clash)}; rename them first")
     b = build.withColumn(_GP + "be", udfs.envelope(build_geom)).where(F.col(_GP + "be.xmin").isNotNull())
     p = probe.withColumn(_GP + "pe", udfs.envelope(probe_geom)).where(F.col(_GP + "pe.xmin").isNotNull())
-    joined = _grid_join(p, b, _grid_base(stats), broadcast_build)
+    joined = _grid_join(p, b, _grid_base(stats))
     joined = joined.where(udfs.meets(F.col(probe_geom), F.col(build_geom)))
     return _drop_internal(joined)
 
 
-def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: Column,
-             broadcast_limit_rows: int = 1_000_000) -> DataFrame:
+def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: Column) -> DataFrame:
     """Pairs whose boxes overlap, edges included: a range join on two boxes.
 
     ``probe_box`` and ``build_box`` are struct columns ``xmin, xmax, ymin, ymax``
-    (null boxes never match). The build side is sized with one aggregate and
-    broadcast when it has at most ``broadcast_limit_rows`` rows; both sides go
-    through the grid equi-join, never a nested loop.
+    (null boxes never match). One aggregate over the build side
+    sets the grid; both sides go through the grid equi-join, never a nested
+    loop, and Spark broadcasts a side only if its measured size allows it.
     """
     clash = set(probe.columns) & set(build.columns)
     if clash:
@@ -410,7 +423,7 @@ def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: C
     stats = MaskStats(int(row["rows"]), 0, row["xmin"], row["xmax"], row["ymin"], row["ymax"], row["typical"])
     if stats.empty:
         return _drop_internal(p.join(b, F.lit(False)))
-    joined = _grid_join(p, b, _grid_base(stats), stats.rows <= broadcast_limit_rows)
+    joined = _grid_join(p, b, _grid_base(stats))
     return _drop_internal(joined)
 
 

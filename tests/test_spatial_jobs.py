@@ -126,6 +126,15 @@ def test_semi_anti_assign_on_odd_rows(spark, strategy):
     ]
 
 
+def test_country_against_buildings_by_grid(spark, small):
+    areas = read_table(spark, small, "division_areas").where("subtype in ('country', 'region', 'county')").select(
+        F.col("id").alias("aid"), F.col("geometry").alias("ag"))
+    buildings = read_table(spark, small, "buildings").select("id", "geometry")
+    for left, right, geoms in ((areas, buildings, ("ag", "geometry")), (buildings, areas, ("geometry", "ag"))):
+        grid, broadcast = (_multiset(spatial.spatial_join(left, right, *geoms, strategy=s), ["aid", "id"]) for s in ("grid", "broadcast"))
+        assert grid == broadcast and grid
+
+
 def test_left_join_keeps_unmatched_once(spark):
     probe, mask = _odd_tables(spark)
     left = spatial.spatial_join(mask, probe.select("id", F.col("geometry").alias("pg")), "geometry", "pg",

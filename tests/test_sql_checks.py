@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from mapframes.plans import addresses
 from mapframes.plans import attribute_queries as AQ
 
 TABLES = ["places", "buildings", "building_parts", "segments", "connectors", "addresses", "divisions",
@@ -26,6 +27,7 @@ CASES = [
     (AQ.extent_by_type, AQ.EXTENT_BY_TYPE_SQL),
     (AQ.places_by_source, AQ.PLACES_BY_SOURCE_SQL),
     (AQ.project_nested, AQ.PROJECT_NESTED_SQL),
+    (addresses.address_merge_groups, addresses.ADDRESS_MERGE_GROUPS_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mapframes.functions import geometry as G
 from mapframes.operators.changes import release_changes
 from mapframes.plans import spatial_queries as SQ
+from mapframes.plans.addresses import merge_groups
 from mapframes.plans import statistics as S
 from mapframes.sources.catalog import read_table
 
@@ -73,3 +74,10 @@ def test_overlapping_counties_match_jts(spark, sf):
     expected = {(a, b) for n, a in enumerate(ids) for b in ids[n + 1:]
                 if boxes[a].intersects(boxes[b]) and shapes[a].relate(shapes[b], "T********")}
     assert {(r.county_a, r.county_b) for r in SQ.county_overlap_check(spark, table_dir(sf)).collect()} == expected
+
+
+def test_addresses_differing_in_spelling_merge(spark):
+    rows = [("c", "XB", "XB 2041", "Caf\u00e9 Road", "1", None), ("b", "XB", "xb2041", "CAFE\u0301 ROAD", " 1", " "), ("b", "XB", "xb2041", "CAFE\u0301 ROAD", " 1", " "),
+            ("d", "XB", "XB2041", "Cafe Road", "1", None), ("a", "XB", None, "Caf\u00e9 Road", "1", None), ("e", "XB", None, "Caf\u00e9 Road", "1", None)]
+    table = spark.createDataFrame(rows, "id string, country string, postcode string, street string, number string, unit string")
+    assert sorted(tuple(r) for r in merge_groups(table).collect()) == [("a", "a", 1), ("b", "b", 2), ("c", "b", 2), ("d", "d", 1), ("e", "e", 1)]
