@@ -26,11 +26,10 @@ def parsed_sites(spark: SparkSession, tables: str):
     return ingest_wkt(sites.select(*SITE_COLUMNS, "wkt"), "wkt")
 
 
-def ingest_sites(spark: SparkSession, tables: str) -> DataFrame:
-    """Readable user sites as a geometry table, registered as ``user_sites_geo``."""
-    features, _ = parsed_sites(spark, tables)
-    features.createOrReplaceTempView("user_sites_geo")
-    return features
+def ingest_sites(spark: SparkSession, tables: str, name: str = "user_sites_geo", overwrite: bool = True) -> DataFrame:
+    """Readable user sites as a geometry table, registered under ``name``; a taken name needs ``overwrite``."""
+    sites = read_table(spark, tables, "user_sites").select(*SITE_COLUMNS, "wkt")
+    return ingest_wkt(sites, name=name, overwrite=overwrite)[0]
 
 
 def ingest_building_wkb(spark: SparkSession, tables: str) -> DataFrame:

@@ -94,6 +94,13 @@ def test_view_sees_later_files_and_table_does_not(spark, small, scratch):
         register_features(spark, query, "live_places", "temporary")
 
 
+def test_taken_name_is_refused_without_overwrite(spark, small):
+    sites = GQ.ingest_sites(spark, small, "ingested_sites")
+    assert spark.table("ingested_sites").count() == sites.count() > 0
+    with pytest.raises(ValueError):
+        GQ.ingest_sites(spark, small, "ingested_sites", overwrite=False)
+
+
 def test_registered_window_equals_filter(spark, small):
     assert _rows(AQ.register_places_window(spark, small)) == _rows(AQ.filter_bbox_places(spark, small))
 
