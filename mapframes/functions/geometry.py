@@ -233,11 +233,6 @@ def envelope(geom):
     return float(x.min()), float(x.max()), float(y.min()), float(y.max())
 
 
-def is_empty(geom) -> bool:
-    """True when a geometry has no coordinates, or only NaN ones."""
-    return envelope(geom) is None
-
-
 def kind_name(geom) -> str:
     return KIND_NAMES[geom[0]]
 

@@ -22,11 +22,6 @@ TEN_MILES_M = 16_093.4
 ONE_MILE_M = 1_609.34
 
 
-def with_area(df: DataFrame, geom_col: str = "geometry", name: str = "area_m2") -> DataFrame:
-    """Add the spherical area in square metres (null for null or unreadable WKB)."""
-    return df.withColumn(name, udfs.area_m2(geom_col))
-
-
 def extent_agg(df: DataFrame, geom_col: str = "geometry") -> DataFrame:
     """One row ``xmin, ymin, xmax, ymax``: envelope of every readable geometry.
 

@@ -404,11 +404,6 @@ def latest_rows(df: DataFrame, key: str = "id", version: str = "version", tiebre
     return best.select(*[F.col("__row")[c].alias(c) for c in cols])
 
 
-def latest_version_places(spark: SparkSession, tables: str) -> DataFrame:
-    """Places collapsed to one row per id, the latest version."""
-    return latest_rows(read_table(spark, tables, "places"))
-
-
 # ---------------------------------------------------------------- adopt / export
 
 

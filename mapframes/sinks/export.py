@@ -1,14 +1,12 @@
 """Deliver results with a labelled geometry column.
 
-A result leaves Spark either as Parquet written by the executors or as a
-stream pulled partition by partition; both keep geometry as WKB and carry the
-coordinate system in the column's metadata.
+A result leaves Spark as Parquet written by the executors, with geometry as
+WKB and the coordinate system in the column's metadata.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CRS_KEY = "crs"
 
@@ -37,16 +35,3 @@ def crs_of(df: DataFrame, geom_col: str = "geometry") -> str | None:
 def deliver_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the labelled result as Parquet from the executors."""
     df.write.mode(mode).parquet(path)
-
-
-def iterate_rows(df: DataFrame):
-    """Iterate the result one partition at a time.
-
-    Memory on the caller's side is bounded by one partition, not the result.
-    """
-    yield from df.toLocalIterator(prefetchPartitions=False)
-
-
-def with_crs_column(df: DataFrame, geom_col: str = "geometry") -> DataFrame:
-    """Add the geometry's coordinate-system label as a plain column."""
-    return df.withColumn(f"{geom_col}_crs", F.lit(crs_of(df, geom_col)))

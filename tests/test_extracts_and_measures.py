@@ -14,6 +14,7 @@ from mapframes.plans import attribute_queries as AQ
 from mapframes.plans import extract_jobs as XJ
 from mapframes.plans import geometry_queries as GQ
 from mapframes.plans import network_queries as NQ
+from mapframes.sinks.export import crs_of, deliver_parquet
 from mapframes.sinks.extract import check_write_options, write_extract
 from mapframes.sources.catalog import read_table, register_features
 from mapframes.sources.release import open_release, scan_theme, scan_type, theme_of
@@ -94,6 +95,12 @@ def test_view_sees_later_files_and_table_does_not(spark, small, scratch):
         register_features(spark, query, "live_places", "temporary")
 
 
+def test_coordinate_system_survives_delivery(spark, small, scratch):
+    path = os.path.join(scratch, "delivered")
+    deliver_parquet(GQ.export_places_geometry(spark, small), path)
+    assert crs_of(spark.read.parquet(path)) == "EPSG:4326"
+
+
 def test_taken_name_is_refused_without_overwrite(spark, small):
     sites = GQ.ingest_sites(spark, small, "ingested_sites")
     assert spark.table("ingested_sites").count() == sites.count() > 0
