@@ -150,6 +150,17 @@ def decode_wkb(data):
     return geom
 
 
+_PLAIN_POINT = np.dtype([("head", "S5"), ("x", "<f8"), ("y", "<f8")])
+
+
+def plain_points(values: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which values are little-endian WKB points, and their x and y, all read at once; empty points are left out."""
+    rows = np.array([i for i, v in enumerate(values) if v is not None and len(v) == 21 and v[:5] == b"\x01\x01\x00\x00\x00"], dtype=np.int64)
+    points = np.frombuffer(b"".join([values[i] for i in rows]), dtype=_PLAIN_POINT)
+    full = ~(np.isnan(points["x"]) | np.isnan(points["y"]))
+    return rows[full], points["x"][full], points["y"][full]
+
+
 def try_decode_wkb(data):
     """Decode WKB, returning ``None`` for null or unreadable input."""
     if data is None:

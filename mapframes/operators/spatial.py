@@ -9,14 +9,14 @@ Two physical strategies give identical results:
   probe side is never shuffled, so hot spots in the probe data cost
   nothing extra.
 * **Grid partition join** (partition-based spatial merge join, Patel and
-  DeWitt 1996). Both sides are exploded to the grid cells their envelopes
-  cover and equi-joined on the cell, so Spark shuffles (or broadcasts) by
-  cell and AQE can split skewed cells. Build rows pick a grid level from
-  their own size, so one huge shape does not explode into millions of
-  cells; probe rows emit their cells at every level in use. A candidate
-  pair is kept only in the cell holding the lower-left corner of the two
-  envelopes' overlap (Dittrich and Seeger 2000), so no pair is produced
-  twice and no de-duplicating shuffle is needed.
+  DeWitt 1996). Every shape is sent to the grid cells that its envelope
+  covers, once per cell and not once per pair, and the shapes of a cell are
+  compared there. A row picks a grid level from its own size, so one huge
+  shape does not explode into millions of cells. Cells that hold much are
+  split into blocks of bounded size. A pair is kept only in the cell holding
+  the lower-left corner of the two envelopes' overlap (Dittrich and Seeger
+  2000). What comes out are pairs of 16-byte keys that stand for the
+  geometries; rows are joined to them by key.
 
 The exact test is the planar intersects of ``mapframes.functions.predicates``.
 """
@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,8 @@ STRATEGY_CONF = "mapframes.spatial.strategy"
 
 # Cells per axis a build row may cover at its own grid level.
 _CELLS_PER_AXIS = 4
+# One task of the grid join compares about so many bytes of either side at a time.
+BLOCK_BYTES = 16 * 1024 * 1024
 
 _PFX = "__mf_"
 _GP = "__mfgrid_"
@@ -53,7 +56,7 @@ _GP = "__mfgrid_"
 @dataclass(frozen=True)
 class MaskStats:
     rows: int
-    geometry_bytes: int
+    total_bytes: int
     xmin: float | None
     xmax: float | None
     ymin: float | None
@@ -89,14 +92,18 @@ def resolve_table(spark, table) -> DataFrame:
     raise TypeError(f"expected a DataFrame or a table name, got {type(table).__name__}")
 
 
-def mask_stats(mask: DataFrame, geom_col: str = "geometry") -> MaskStats:
+def mask_stats(mask: DataFrame, geom_col: str = "geometry", carried=()) -> MaskStats:
     """One aggregate over the mask: rows, bytes, envelope and typical size.
 
-    The envelope comes from the WKB itself, never from a stored box.
+    The envelope comes from the WKB itself, never from a stored box. The bytes
+    are those of the geometry and of the ``carried`` columns written as JSON.
     """
     env = udfs.envelope(geom_col)
+    size = F.octet_length(geom_col)
+    if carried:
+        size = size + F.octet_length(F.to_json(F.struct(*carried)))
     row = (
-        mask.select(env.alias("e"), F.octet_length(geom_col).alias("n"))
+        mask.select(env.alias("e"), size.alias("n"))
         .where(F.col("e.xmin").isNotNull())
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -113,7 +120,7 @@ def mask_stats(mask: DataFrame, geom_col: str = "geometry") -> MaskStats:
     )
     return MaskStats(
         rows=int(row["rows"]),
-        geometry_bytes=int(row["bytes"]),
+        total_bytes=int(row["bytes"]),
         xmin=row["xmin"],
         xmax=row["xmax"],
         ymin=row["ymin"],
@@ -133,7 +140,7 @@ def choose_strategy(spark, stats: MaskStats, strategy: str | None = None) -> str
         raise ValueError(f"unknown spatial strategy '{strategy}'")
     if strategy != "auto":
         return strategy
-    return "broadcast" if stats.geometry_bytes + 64 * stats.rows <= _broadcast_limit(spark) else "grid"
+    return "broadcast" if stats.total_bytes + 64 * stats.rows <= _broadcast_limit(spark) else "grid"
 
 
 # ---------------------------------------------------------------- mask index
@@ -199,57 +206,49 @@ class MaskIndex:
                 found.update(self.grid.get((cx, cy), ()))
         return sorted(found)
 
-    def matches(self, geoms: pd.Series) -> list:
-        """For each probe WKB, the sorted indices of mask rows it meets."""
-        n = len(geoms)
-        hits: list = [[] for _ in range(n)]
-        pt_rows, pxs, pys = [], [], []
+    def matches(self, geoms, first: bool = False) -> list:
+        """For each probe WKB, the sorted indices of mask rows it meets; with ``first``, one of them is enough."""
+        geoms = list(geoms)
+        hits: list = [[] for _ in geoms]
+        rows, px, py = G.plain_points(geoms)
+        plain = set(rows.tolist())
         for i, data in enumerate(geoms):
-            if data is None:
+            if data is None or i in plain:
                 continue
             geom = G.try_decode_wkb(data)
-            if geom is None:
-                continue
-            if geom[0] == G.POINT:
-                if geom[1] is not None and not np.isnan(geom[1]).any():
-                    pt_rows.append(i)
-                    pxs.append(geom[1][0])
-                    pys.append(geom[1][1])
-                continue
-            shape = P.Shape(geom)
-            if shape.empty:
+            shape = P.Shape(geom) if geom is not None else None
+            if shape is None or shape.empty:
                 continue
             for k in self._candidates_for_env(shape.env):
                 if P._env_overlap(shape.env, self.envs[k]) and P.shapes_meet(shape, self.shapes[k]):
                     hits[i].append(k)
-        if pt_rows:
-            rows = np.asarray(pt_rows)
-            px = np.asarray(pxs)
-            py = np.asarray(pys)
-            cx = np.floor(px / self.cell).astype(np.int64)
-            cy = np.floor(py / self.cell).astype(np.int64)
-            buckets: dict = {}
-            for j, key in enumerate(zip(cx.tolist(), cy.tolist())):
-                buckets.setdefault(key, []).append(j)
-            per_item: dict = {}
-            for key, js in buckets.items():
-                for k in self.grid.get(key, ()):
-                    per_item.setdefault(k, []).extend(js)
-            for k in self.big:
-                per_item.setdefault(k, []).extend(range(len(rows)))
-            for k in sorted(per_item):
-                js = np.asarray(per_item[k])
-                e = self.envs[k]
-                js = js[(px[js] >= e[0]) & (px[js] <= e[1]) & (py[js] >= e[2]) & (py[js] <= e[3])]
-                if len(js) == 0:
-                    continue
-                met = P.points_meet(px[js], py[js], self.shapes[k])
-                for j in js[met]:
-                    hits[rows[j]].append(k)
-            for j in range(len(rows)):
-                hits[rows[j]].sort()
+                    if first:
+                        break
+        if len(rows):
+            self._match_points(rows, px, py, hits, first)
         return hits
 
+    def _match_points(self, rows: np.ndarray, px: np.ndarray, py: np.ndarray, hits: list, first: bool) -> None:
+        """Test all points of a batch that lie near a mask row together."""
+        cx, cy = np.floor(px / self.cell), np.floor(py / self.cell)
+        order = np.lexsort((cy, cx))
+        changes = np.flatnonzero((np.diff(cx[order]) != 0) | (np.diff(cy[order]) != 0)) + 1
+        near: dict = {k: [np.arange(len(rows))] for k in self.big}
+        for js in np.split(order, changes):
+            for k in self.grid.get((int(cx[js[0]]), int(cy[js[0]])), ()):
+                near.setdefault(k, []).append(js)
+        done = np.zeros(len(rows), dtype=bool)
+        for k in sorted(near):
+            js = np.concatenate(near[k])
+            e = self.envs[k]
+            js = js[(px[js] >= e[0]) & (px[js] <= e[1]) & (py[js] >= e[2]) & (py[js] <= e[3]) & ~done[js]]
+            if len(js) == 0:
+                continue
+            js = js[P.points_meet(px[js], py[js], self.shapes[k])]
+            done[js] = first
+            for row in rows[js].tolist():
+                hits[row].append(k)
+
 
 _INDEXES: dict = {}
 
@@ -282,7 +281,7 @@ def _collect_mask(spark, mask: DataFrame, geom_col: str, payload: list):
 def _match_count_column(bc, geom: Column) -> Column:
     @F.pandas_udf(T.BooleanType())
     def any_hit(g: pd.Series) -> pd.Series:
-        return pd.Series([len(h) > 0 for h in _index_for(bc).matches(g)], dtype=bool)
+        return pd.Series([len(h) > 0 for h in _index_for(bc).matches(g, first=True)], dtype=bool)
 
     return any_hit(geom)
 
@@ -333,60 +332,109 @@ def _grid_base(stats: MaskStats) -> float:
     return base
 
 
-def _grid_join(p: DataFrame, b: DataFrame, base: float) -> DataFrame:
-    """Equi-join on grid cells of two sides carrying envelopes ``__mfgrid_pe`` / ``__mfgrid_be``.
+def _with_cells(p: DataFrame, b: DataFrame, base: float) -> tuple[DataFrame, DataFrame]:
+    """Both sides with one row per grid cell, ``__mfgrid_cell``, from envelopes ``__mfgrid_pe`` / ``__mfgrid_be``.
 
     Two rows meet at the level of the larger one, where both cover few cells,
     so neither a country among buildings nor a building among countries is
-    cut into many. Keeps each pair of overlapping envelopes exactly once.
+    cut into many.
     """
     be = F.col(_GP + "be")
     pe = F.col(_GP + "pe")
     b, build_levels = _with_level(b, be, _GP + "bl", base)
     p, probe_levels = _with_level(p, pe, _GP + "pl", base)
     if not build_levels or not probe_levels:
-        return p.join(b, F.lit(False))
+        nowhere = F.lit(None).cast("struct<o:string,l:int,x:bigint,y:bigint>")
+        return p.withColumn(_GP + "cell", nowhere), b.withColumn(_GP + "cell", nowhere)
     bl, pl = F.col(_GP + "bl"), F.col(_GP + "pl")
 
     def cells(*parts) -> Column:
         return F.explode(F.flatten(F.array_compact(F.array(*parts))))
 
-    b = b.withColumn(_GP + "bcell", cells(
+    b = b.withColumn(_GP + "cell", cells(
         _cells_at(be, bl, base, "build"),
         *[F.when(bl < lv, _cells_at(be, F.lit(lv), base, "probe")) for lv in probe_levels if lv > build_levels[0]]))
-    p = p.withColumn(_GP + "pcell", cells(
+    p = p.withColumn(_GP + "cell", cells(
         F.when(pl > build_levels[0], _cells_at(pe, pl, base, "probe")),
         *[F.when(pl <= lv, _cells_at(pe, F.lit(lv), base, "build")) for lv in build_levels]))
-    pc = F.col(_GP + "pcell")
-    bc = F.col(_GP + "bcell")
-    joined = p.join(b, (pc["o"] == bc["o"]) & (pc["l"] == bc["l"]) & (pc["x"] == bc["x"]) & (pc["y"] == bc["y"]))
-    size = F.lit(base) * F.pow(F.lit(2.0), pc["l"])
-    refx = F.greatest(pe.xmin, be.xmin)
-    refy = F.greatest(pe.ymin, be.ymin)
-    return joined.where(
-        (pe.xmin <= be.xmax) & (be.xmin <= pe.xmax) & (pe.ymin <= be.ymax) & (be.ymin <= pe.ymax)
-        & (F.floor(refx / size) == pc["x"])
-        & (F.floor(refy / size) == pc["y"])
-    )
+    return p, b
 
 
 def _drop_internal(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(_GP)])
 
 
-def grid_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str, stats: MaskStats) -> DataFrame:
-    """Every (probe row, build row) whose geometries meet, by grid partition join.
+def shape_key(geom) -> Column:
+    """16 bytes that stand for a geometry's WKB in joins; null for null."""
+    return F.unhex(F.md5(F.col(geom) if isinstance(geom, str) else geom))
+
 
-    Returns all columns of both sides; names must not collide.
+def _comparer(base: float):
+    """Compare the shapes of some cells: keys ``a``, ``b`` of those that meet."""
+    corner = [_GP + "xmin", _GP + "ymin"]
+
+    def by_cell(side: pa.Table) -> dict:
+        cells: dict = {}
+        for i, cell in enumerate(side.column(_GP + "cell").to_pylist()):
+            cells.setdefault((cell["o"], cell["l"], cell["x"], cell["y"]), []).append(i)
+        return cells
+
+    def compare(probe: pa.Table, build: pa.Table) -> pa.Table:
+        found: set = set()
+        there = by_cell(build)
+        columns = [(t.column("key").to_pylist(), t.column("shape").to_pylist(),
+                    np.stack([t.column(c).to_numpy() for c in corner], axis=1)) for t in (probe, build)]
+        (probe_keys, probe_shapes, probe_corners), (build_keys, build_shapes, build_corners) = columns
+        for cell, rows in by_cell(probe).items():
+            if cell not in there:
+                continue
+            others, size = there[cell], base * 2.0 ** cell[1]
+            for i, hits in zip(rows, MaskIndex([build_shapes[k] for k in others]).matches([probe_shapes[i] for i in rows])):
+                for k in (others[h] for h in hits):
+                    x, y = np.floor(np.maximum(probe_corners[i], build_corners[k]) / size)
+                    if (x, y) == cell[2:]:
+                        found.add((probe_keys[i], build_keys[k]))
+        return pa.table({name: pa.array([pair[n] for pair in found], pa.binary()) for n, name in enumerate("ab")})
+
+    return compare
+
+
+def shape_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str, stats: MaskStats) -> DataFrame:
+    """Keys ``a``, ``b`` of every two geometries of the two sides that meet, each pair once.
+
+    ``shape_key`` gives a row's key; rows with the same geometry share it. The
+    result is a written table.
     """
-    clash = set(probe.columns) & set(build.columns)
-    if clash:
-        raise ValueError(f"both sides carry columns {sorted(clash)}; rename them first")
-    b = build.withColumn(_GP + "be", udfs.envelope(build_geom)).where(F.col(_GP + "be.xmin").isNotNull())
-    p = probe.withColumn(_GP + "pe", udfs.envelope(probe_geom)).where(F.col(_GP + "pe.xmin").isNotNull())
-    joined = _grid_join(p, b, _grid_base(stats))
-    joined = joined.where(udfs.meets(F.col(probe_geom), F.col(build_geom)))
-    return _drop_internal(joined)
+    from mapframes.sinks.extract import materialize
+
+    base = _grid_base(stats)
+
+    def shapes(df: DataFrame, geom: str, env: str) -> DataFrame:
+        rows = df.select(shape_key(geom).alias("key"), F.col(geom).alias("shape"), udfs.envelope(geom).alias(env))
+        return materialize(rows.where(F.col(env)["xmin"].isNotNull()).withColumns({
+            "row": F.monotonically_increasing_id(), "size": F.octet_length("shape") + 64}), "shapes")
+
+    p, b = _with_cells(shapes(probe, probe_geom, _GP + "pe"), shapes(build, build_geom, _GP + "be"), base)
+    cell = _GP + "cell"
+    held = [side.groupBy(cell).agg(F.sum("size").alias(name)) for side, name in ((p, "probe"), (b, "build"))]
+    shared = materialize(held[0].join(held[1], cell), "cells")
+    tasks = 1 + (shared.agg(F.sum(F.col("probe") + F.col("build"))).first()[0] or 0) // BLOCK_BYTES
+    blocks = lambda c: F.ceil(F.col(c) / BLOCK_BYTES).cast("long")
+    number = F.xxhash64(cell)
+    shared = shared.select(cell, blocks("probe").alias("rows"), blocks("build").alias("columns"))
+    # Small cells share a task; one that holds much has tasks of its own, a block of either side in each.
+    task = F.when(F.col("rows") * F.col("columns") > 1, number).otherwise(F.pmod(number, F.lit(tasks)))
+    dealt = lambda n: F.pmod(F.xxhash64("row"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    def side(df: DataFrame, env: str, i: Column, j: Column) -> DataFrame:
+        return df.join(shared, cell).select(
+            "key", "shape", cell, F.col(env)["xmin"].alias(_GP + "xmin"), F.col(env)["ymin"].alias(_GP + "ymin"),
+            task.alias("task"), i.alias("i"), j.alias("j")).groupBy("task", "i", "j")
+
+    met = side(p, _GP + "pe", dealt("rows"), every("columns")).cogroup(
+        side(b, _GP + "be", every("rows"), dealt("columns"))).applyInArrow(_comparer(base), "a binary, b binary")
+    return materialize(met.distinct(), "pairs")
 
 
 def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: Column) -> DataFrame:
@@ -423,8 +471,15 @@ def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: C
     stats = MaskStats(int(row["rows"]), 0, row["xmin"], row["xmax"], row["ymin"], row["ymax"], row["typical"])
     if stats.empty:
         return _drop_internal(p.join(b, F.lit(False)))
-    joined = _grid_join(p, b, _grid_base(stats))
-    return _drop_internal(joined)
+    base = _grid_base(stats)
+    p, b = _with_cells(p, b, base)
+    b = b.withColumnRenamed(_GP + "cell", _GP + "bcell")
+    pe, cell = F.col(_GP + "pe"), F.col(_GP + "cell")
+    size = F.lit(base) * F.pow(F.lit(2.0), cell["l"])
+    return _drop_internal(p.join(b, cell == F.col(_GP + "bcell")).where(
+        (pe.xmin <= be.xmax) & (be.xmin <= pe.xmax) & (pe.ymin <= be.ymax) & (be.ymin <= pe.ymax)
+        & (F.floor(F.greatest(pe.xmin, be.xmin) / size) == cell["x"])
+        & (F.floor(F.greatest(pe.ymin, be.ymin) / size) == cell["y"])))
 
 
 # ---------------------------------------------------------------- operators
@@ -458,10 +513,8 @@ def spatial_semi_join(df: DataFrame, mask, geom_col: str = "geometry", mask_geom
     if choose_strategy(spark, stats, strategy) == "broadcast":
         bc, _ = _collect_mask(spark, mask, mask_geom, [])
         return base.where(_match_count_column(bc, F.col(geom_col)))
-    probe = base.select(F.col(geom_col).alias(_PFX + "g"))
-    m = mask.select(F.col(mask_geom).alias(_PFX + "m"))
-    matched = grid_pairs(probe, m, _PFX + "g", _PFX + "m", stats).select(_PFX + "g").distinct()
-    return base.join(matched, base[geom_col] == matched[_PFX + "g"], "left_semi")
+    matched = shape_pairs(base, mask, geom_col, mask_geom, stats).select("a").distinct()
+    return base.join(matched, shape_key(base[geom_col]) == matched["a"], "left_semi")
 
 
 def spatial_anti_join(df: DataFrame, mask, geom_col: str = "geometry", mask_geom: str = "geometry",
@@ -476,10 +529,8 @@ def spatial_anti_join(df: DataFrame, mask, geom_col: str = "geometry", mask_geom
     if choose_strategy(spark, stats, strategy) == "broadcast":
         bc, _ = _collect_mask(spark, mask, mask_geom, [])
         return df.where(~_match_count_column(bc, F.col(geom_col)))
-    probe = df.select(F.col(geom_col).alias(_PFX + "g")).where(F.col(_PFX + "g").isNotNull())
-    m = mask.select(F.col(mask_geom).alias(_PFX + "m"))
-    matched = grid_pairs(probe, m, _PFX + "g", _PFX + "m", stats).select(_PFX + "g").distinct()
-    return df.join(matched, df[geom_col] == matched[_PFX + "g"], "left_anti")
+    matched = shape_pairs(df, mask, geom_col, mask_geom, stats).select("a").distinct()
+    return df.join(matched, shape_key(df[geom_col]) == matched["a"], "left_anti")
 
 
 def spatial_join(left: DataFrame, right: DataFrame, left_geom: str = "geometry", right_geom: str = "geometry",
@@ -501,51 +552,62 @@ def spatial_join(left: DataFrame, right: DataFrame, left_geom: str = "geometry",
     require_geometry(left, left_geom, "left table")
     require_geometry(right, right_geom, "right table")
     spark = left.sparkSession
-    if build == "right":
-        probe, probe_geom, bld, bld_geom = left, left_geom, right, right_geom
-    else:
-        probe, probe_geom, bld, bld_geom = right, right_geom, left, left_geom
-    stats = mask_stats(bld, bld_geom)
+    mask, mask_geom = (right, right_geom) if build == "right" else (left, left_geom)
+    stats = mask_stats(mask, mask_geom, [c for c in mask.columns if c != mask_geom])
+    columns = [*left.columns, *right.columns]
     if stats.empty:
-        pairs = left.join(right, F.lit(False))
-    elif choose_strategy(spark, stats, strategy) == "broadcast":
-        pairs = _indexed_pairs(probe, bld, probe_geom, bld_geom)
+        return left.join(right, F.lit(False), how).select(*columns)
+    if choose_strategy(spark, stats, strategy) == "broadcast":
+        joined = _indexed_join(left, right, left_geom, right_geom, how, build)
     else:
-        pairs = grid_pairs(probe, bld, probe_geom, bld_geom, stats)
-    pairs = pairs.select(*left.columns, *right.columns)
-    if how == "inner":
-        return pairs
-    matched = pairs.select(F.col(left_geom).alias(_PFX + "g")).distinct()
-    unmatched = left.join(matched, left[left_geom] == matched[_PFX + "g"], "left_anti")
-    for field in right.schema.fields:
-        unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return pairs.unionByName(unmatched)
+        pairs = shape_pairs(left, right, left_geom, right_geom, stats) if build == "right" else shape_pairs(
+            right, left, right_geom, left_geom, stats).toDF("b", "a")
+        pairs = pairs.select(F.col("a").alias(_PFX + "a"), F.col("b").alias(_PFX + "b"))
+        keyed = left.withColumn(_PFX + "k", shape_key(left_geom))
+        joined = keyed.join(pairs, F.col(_PFX + "k") == F.col(_PFX + "a")).join(
+            right, shape_key(right[right_geom]) == F.col(_PFX + "b"))
+        if how == "left":
+            joined = _with_unmatched(joined, keyed, pairs.select(F.col(_PFX + "a").alias(_PFX + "k")), columns)
+    return joined.select(*columns)
 
 
-def _indexed_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str) -> DataFrame:
-    """Pairs by broadcast mask, decoding each probe geometry once.
+def _with_unmatched(joined: DataFrame, keyed: DataFrame, matched: DataFrame, columns: list) -> DataFrame:
+    """Add the left rows whose key ``__mf_k`` isn't among the matched ones, with nulls on the right."""
+    alone = keyed.join(matched.distinct(), _PFX + "k", "left_anti")
+    return joined.select(*columns).unionByName(alone.drop(_PFX + "k"), allowMissingColumns=True)
 
-    The (size-checked) build side is written once to the checkpoint folder
+
+def _indexed_join(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str, how: str, build: str) -> DataFrame:
+    """Join by broadcast mask, decoding each geometry of the other side once.
+
+    The (size-checked) ``build`` side is written once to the checkpoint folder
     with a row key, so its keys are fixed; its geometries go to executors
-    keyed the same way. Each probe row gets the keys of the build rows it
-    meets from one Arrow-batched pass, and the build attributes are joined
-    back by key through a broadcast hash join. The probe side is never
+    keyed the same way. Each row of the other side gets the keys of the rows
+    it meets from one Arrow-batched pass, and their attributes are joined
+    back by key through a broadcast hash join. The other side is never
     shuffled.
     """
     from mapframes.sinks.extract import materialize
 
-    spark = probe.sparkSession
-    keyed = materialize(build.withColumn(_PFX + "k", F.monotonically_increasing_id()), "mask")
-    rows = keyed.select(_PFX + "k", F.col(build_geom).alias("g")).where(udfs.readable("g")).collect()
+    probe, probe_geom, mask, mask_geom = (
+        (left, left_geom, right, right_geom) if build == "right" else (right, right_geom, left, left_geom))
+    keyed = materialize(mask.withColumn(_PFX + "k", F.monotonically_increasing_id()), "mask")
+    rows = keyed.select(_PFX + "k", F.col(mask_geom).alias("g")).where(udfs.readable("g")).collect()
     keys = np.asarray([r[0] for r in rows], dtype=np.int64)
-    mask = (uuid.uuid4().hex, spark.sparkContext.broadcast([bytes(r[1]) for r in rows]))
+    shipped = (uuid.uuid4().hex, left.sparkSession.sparkContext.broadcast([bytes(r[1]) for r in rows]))
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def hit_keys(g: pd.Series) -> pd.Series:
-        return pd.Series([keys[np.asarray(h, dtype=np.int64)] for h in _index_for(mask).matches(g)], dtype=object)
+        return pd.Series([keys[np.asarray(h, dtype=np.int64)] for h in _index_for(shipped).matches(g)], dtype=object)
 
+    if how == "left" and build == "right":
+        hits = probe.withColumn(_PFX + "k", F.explode_outer(hit_keys(F.col(probe_geom))))
+        return hits.join(F.broadcast(keyed), _PFX + "k", "left")
     hits = probe.withColumn(_PFX + "k", F.explode(hit_keys(F.col(probe_geom))))
-    return hits.join(F.broadcast(keyed), _PFX + "k").drop(_PFX + "k")
+    if how == "inner":
+        return hits.join(F.broadcast(keyed), _PFX + "k")
+    hits = materialize(hits, "hits")
+    return _with_unmatched(hits.join(F.broadcast(keyed), _PFX + "k"), keyed, hits.select(_PFX + "k"), [*left.columns, *right.columns])
 
 
 def assign_first(df: DataFrame, mask: DataFrame, key_col: str, carry: list, geom_col: str = "geometry",
@@ -559,7 +621,7 @@ def assign_first(df: DataFrame, mask: DataFrame, key_col: str, carry: list, geom
     spark = df.sparkSession
     require_geometry(mask, mask_geom)
     cols = [key_col] + [c for c in carry if c != key_col]
-    stats = mask_stats(mask, mask_geom)
+    stats = mask_stats(mask, mask_geom, cols)
     out_names = [prefix + c for c in cols]
     if stats.empty:
         out = df
@@ -576,9 +638,8 @@ def assign_first(df: DataFrame, mask: DataFrame, key_col: str, carry: list, geom
         first = F.try_element_at(_match_list_column(bc, F.col(geom_col)), F.lit(1))
         hit = df.withColumn(_PFX + "k", first)
         return hit.join(F.broadcast(attrs), _PFX + "k", "left").drop(_PFX + "k")
-    probe = df.select(F.col(geom_col).alias(_PFX + "g")).where(F.col(_PFX + "g").isNotNull())
-    m = mask.select(F.col(mask_geom).alias(_PFX + "m"), *[F.col(c).alias(n) for c, n in zip(cols, out_names)])
-    pairs = grid_pairs(probe, m, _PFX + "g", _PFX + "m", stats)
-    best = pairs.groupBy(_PFX + "g").agg(F.min(F.struct(*out_names)).alias(_PFX + "best"))
-    best = best.select(_PFX + "g", *[F.col(_PFX + "best")[n].alias(n) for n in out_names])
-    return df.join(best, df[geom_col] == best[_PFX + "g"], "left").drop(_PFX + "g")
+    named = mask.select(shape_key(mask_geom).alias("b"), *[F.col(c).alias(n) for c, n in zip(cols, out_names)])
+    best = shape_pairs(df, mask, geom_col, mask_geom, stats).join(named, "b").groupBy("a").agg(
+        F.min(F.struct(*out_names)).alias("best"))
+    best = best.select(F.col("a").alias(_PFX + "a"), *[F.col("best")[n].alias(n) for n in out_names])
+    return df.join(best, shape_key(df[geom_col]) == best[_PFX + "a"], "left").drop(_PFX + "a")

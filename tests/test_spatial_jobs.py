@@ -182,3 +182,15 @@ def test_grid_join_has_no_cartesian_product(spark, small):
     df = SQ.places_in_counties(spark, small, strategy="grid")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_full_cells_are_split_into_blocks(spark, monkeypatch):
+    # Many equal points and equal squares, made up for the test, fill one cell far beyond a block.
+    monkeypatch.setattr(spatial, "BLOCK_BYTES", 500)
+    point = G.encode_wkb(G.parse_wkt("POINT(0.5 0.5)")[1])
+    away = G.encode_wkb(G.parse_wkt("POINT(7 7)")[1])
+    left = spark.createDataFrame([(i, away if i % 10 == 0 else point) for i in range(60)], "id int, pg binary")
+    squares = [(i, G.encode_wkb(G.parse_wkt(f"POLYGON((0 0, {1 + i % 3} 0, 1 1, 0 1, 0 0))")[1])) for i in range(20)]
+    right = spark.createDataFrame(squares, "sid int, sg binary")
+    pairs = _multiset(spatial.spatial_join(left, right, "pg", "sg", how="left", strategy="grid").fillna(-1, ["sid"]), ["id", "sid"])
+    assert pairs == sorted((i, s) for i in range(60) for s in ([-1] if i % 10 == 0 else range(20)))
