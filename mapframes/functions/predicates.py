@@ -235,31 +235,33 @@ def points_meet(px, py, shape: Shape) -> np.ndarray:
 # ---------------------------------------------------------------- segments
 
 
+def _starting_within(low, first, last):
+    """Pairs (range, value) of values that lie in ranges from ``first`` to before ``last`` of the sorted order of ``low``."""
+    order = np.argsort(low, kind="stable")
+    sizes = last - first
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[owner]
+    return owner, order[at]
+
+
 def _segment_pairs(s1, s2):
-    """Index pairs (i, j) of segments whose boxes overlap, chunked."""
+    """Index pairs (i, j) of segments whose boxes overlap.
+
+    Sorted by their left ends, only segments that overlap in x are compared.
+    """
     if len(s1) == 0 or len(s2) == 0:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    a_xmin = np.minimum(s1[:, 0], s1[:, 2])
-    a_xmax = np.maximum(s1[:, 0], s1[:, 2])
-    a_ymin = np.minimum(s1[:, 1], s1[:, 3])
-    a_ymax = np.maximum(s1[:, 1], s1[:, 3])
-    b_xmin = np.minimum(s2[:, 0], s2[:, 2])
-    b_xmax = np.maximum(s2[:, 0], s2[:, 2])
-    b_ymin = np.minimum(s2[:, 1], s2[:, 3])
-    b_ymax = np.maximum(s2[:, 1], s2[:, 3])
-    out_i, out_j = [], []
-    step = max(1, _CHUNK // len(s2))
-    for s in range(0, len(s1), step):
-        m = (
-            (a_xmin[s:s + step, None] <= b_xmax[None, :])
-            & (b_xmin[None, :] <= a_xmax[s:s + step, None])
-            & (a_ymin[s:s + step, None] <= b_ymax[None, :])
-            & (b_ymin[None, :] <= a_ymax[s:s + step, None])
-        )
-        i, j = np.nonzero(m)
-        out_i.append(i + s)
-        out_j.append(j)
-    return np.concatenate(out_i), np.concatenate(out_j)
+    a_xmin, a_xmax = np.minimum(s1[:, 0], s1[:, 2]), np.maximum(s1[:, 0], s1[:, 2])
+    a_ymin, a_ymax = np.minimum(s1[:, 1], s1[:, 3]), np.maximum(s1[:, 1], s1[:, 3])
+    b_xmin, b_xmax = np.minimum(s2[:, 0], s2[:, 2]), np.maximum(s2[:, 0], s2[:, 2])
+    b_ymin, b_ymax = np.minimum(s2[:, 1], s2[:, 3]), np.maximum(s2[:, 1], s2[:, 3])
+    a_sorted, b_sorted = np.sort(a_xmin), np.sort(b_xmin)
+    # Either the second segment begins within the first, or the first within the second.
+    i1, j1 = _starting_within(b_xmin, np.searchsorted(b_sorted, a_xmin), np.searchsorted(b_sorted, a_xmax, side="right"))
+    j2, i2 = _starting_within(a_xmin, np.searchsorted(a_sorted, b_xmin, side="right"), np.searchsorted(a_sorted, b_xmax, side="right"))
+    i, j = np.concatenate([i1, i2]), np.concatenate([j1, j2])
+    near = (a_ymin[i] <= b_ymax[j]) & (b_ymin[j] <= a_ymax[i])
+    return i[near], j[near]
 
 
 def _within_box(ax, ay, bx, by, cx, cy):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,6 +105,13 @@ def catchment_bbox(df: DataFrame, metres: float, geom_col: str = "geometry", kee
     return env.select(*keep, x0.alias("xmin"), y0.alias("ymin"), x1.alias("xmax"), y1.alias("ymax"))
 
 
+def great_circle_m(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Distance in metres on the sphere between two positions in degrees."""
+    half = (F.pow(F.sin(F.radians(y2 - y1) / 2), F.lit(2))
+            + F.cos(F.radians(y1)) * F.cos(F.radians(y2)) * F.pow(F.sin(F.radians(x2 - x1) / 2), F.lit(2)))
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
 def envelope_of(df: DataFrame, geom_col: str = "geometry"):
     """Envelope ``(xmin, ymin, xmax, ymax)`` of a table's geometries, or ``None``.
 
@@ -166,26 +173,33 @@ def union_agg(df: DataFrame, keys, geom_col: str = "geometry") -> DataFrame:
 # ---------------------------------------------------------------- medians
 
 
+def _coarse(value: Column) -> Column:
+    """The value rounded to nine binary digits, which keeps the order of values."""
+    large = value.cast("double") * float(2**44 + 1)
+    return F.nanvl(large - (large - value), value.cast("double"))
+
+
 def lower_median_by(df: DataFrame, keys, value: str) -> DataFrame:
     """Per group: count, the smallest value v with at least half of values <= v, and max.
 
-    Exact, without holding a group's values in one task: values are first
-    counted per distinct (group, value), which partial aggregation shrinks,
-    and the cumulative count runs over those distinct values only.
+    Exact, without holding a group's values in one task: rows are first
+    counted per distinct value, then per range of values, and only the range
+    in which the median falls is ranked. Null values are left out.
     """
-    from pyspark.sql import Window
-
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = Window.partitionBy(*keys)
-    cum = counts.select(
-        *keys,
-        value,
-        F.sum("__n").over(w).alias("__cum"),
-        F.sum("__n").over(totals).alias("__total"),
-    )
-    return cum.groupBy(*keys).agg(
-        F.first("__total").alias("count"),
-        F.min(F.when(F.col("__cum") * 2 >= F.col("__total"), F.col(value))).alias("median"),
-        F.max(value).alias("max"),
-    )
+    from mapframes.sinks.extract import materialize
+
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("__n")), "counts")
+    counts = counts.withColumn("__range", _coarse(F.col(value)))
+    group = Window.partitionBy(*keys)
+    ranges = counts.groupBy(*keys, "__range").agg(F.sum("__n").alias("__n"), F.max(value).alias("__max")).select(
+        *keys, "__range", "__n", F.sum("__n").over(group.orderBy("__range")).alias("__upto"),
+        F.sum("__n").over(group).alias("count"), F.max("__max").over(group).alias("max"))
+    half = F.col("count") / 2
+    middle = ranges.where((F.col("__upto") >= half) & (F.col("__upto") - F.col("__n") < half)).select(
+        *[F.col(k).alias(f"__{k}") for k in keys], F.col("__range").alias("__middle"), (F.col("__upto") - F.col("__n")).alias("__before"), "count", "max")
+    same = F.col("__range") == F.col("__middle")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    ranked = counts.join(middle, same).withColumn("__upto", F.col("__before") + F.sum("__n").over(group.orderBy(value)))
+    return ranked.where(F.col("__upto") >= half).groupBy(*keys, "count", "max").agg(F.min(value).alias("median")).select(
+        *keys, "count", "median", "max")
