@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mapframes.functions import udfs
+from mapframes.operators.nearest import nearest_places
+from mapframes.plans.geometry_queries import parsed_sites
 from mapframes.sinks.extract import materialize
 from mapframes.sources.catalog import read_table
 
@@ -45,6 +48,15 @@ def address_merge_groups(spark: SparkSession, tables: str) -> DataFrame:
     return merge_groups(read_table(spark, tables, "addresses"))
 
 
+def site_reverse_geocode(spark: SparkSession, tables: str) -> DataFrame:
+    """The address nearest to the middle of each readable user site, and its distance."""
+    sites, _ = parsed_sites(spark, tables)
+    middles = sites.select("site_id", ((F.col("bbox.xmin") + F.col("bbox.xmax")) / 2).alias("x"), ((F.col("bbox.ymin") + F.col("bbox.ymax")) / 2).alias("y"))
+    addresses = read_table(spark, tables, "addresses").select(
+        F.col("id").alias("address_id"), "number", "street", "postcode", udfs.point_xy("geometry").alias("p"))
+    return nearest_places(middles, addresses.select("address_id", "number", "street", "postcode", "p.x", "p.y"), "site_id")
+
+
 ADDRESS_MERGE_GROUPS_SQL = r"""
 WITH texts AS (
     UNPIVOT (SELECT DISTINCT id, country, postcode, street, number, unit FROM addresses)

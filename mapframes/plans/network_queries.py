@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from mapframes.functions import udfs
+from mapframes.operators.nearest import nearest_places
+from mapframes.operators.ways import BLOCK_NODES, shortest_ways
 from mapframes.sources.catalog import read_table
 
 
@@ -159,3 +162,31 @@ def road_network_components(spark: SparkSession, tables: str) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("connector_id"), F.col("label").alias("component_id"), "component_size"
     )
+
+
+def road_links(segments: DataFrame, connectors: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``metres`` for successive connectors of every road.
+
+    Entries that name no connector or have no place along the road are skipped;
+    the road's length counts by the difference of the places.
+    """
+    roads = segments.where((F.col("subtype") == "road") & udfs.readable("geometry")).select(
+        "id", "connectors", udfs.length_m("geometry").alias("length"))
+    stops = roads.select("id", "length", F.explode("connectors").alias("c")).select("id", "length", "c.connector_id", "c.at").where("at is not null")
+    stops = stops.join(connectors.select(F.col("id").alias("connector_id")).distinct(), "connector_id")
+    along = Window.partitionBy("id").orderBy("at", "connector_id")
+    return stops.select(
+        F.lag("connector_id").over(along).alias("a"), F.col("connector_id").alias("b"),
+        ((F.col("at") - F.lag("at").over(along)) * F.col("length")).alias("metres")).where("a is not null")
+
+
+def road_distance_to_hospital(spark: SparkSession, tables: str, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """For every connector, the metres by road to the nearest one at a hospital; null when none can be reached."""
+    connectors = read_table(spark, tables, "connectors").select("id", udfs.point_xy("geometry").alias("p")).select("id", "p.x", "p.y")
+    hospitals = read_table(spark, tables, "places").where("categories.primary = 'hospital'").select(
+        udfs.point_xy("geometry").alias("p")).select("p.x", "p.y").distinct()
+    joined = nearest_places(hospitals.withColumn("hospital", F.concat_ws(" ", "x", "y")), connectors, "hospital")
+    ways = shortest_ways(connectors.withColumnRenamed("id", "node"), road_links(read_table(spark, tables, "segments"), connectors),
+                         joined.select(F.col("id").alias("node")), block_nodes)
+    return connectors.select(F.col("id").alias("connector_id")).join(
+        ways, F.col("connector_id") == F.col("node"), "left").select("connector_id", F.col("metres").alias("distance_m"))

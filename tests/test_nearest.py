@@ -7,8 +7,12 @@ import random
 
 import pytest
 
+from mapframes.functions import geometry as G
 from mapframes.functions.geometry import EARTH_RADIUS_M
 from mapframes.operators.nearest import nearest_places
+from mapframes.plans.addresses import site_reverse_geocode
+from mapframes.plans.network_queries import road_distance_to_hospital
+from mapframes.sources.catalog import read_table
 
 
 def metres(a, b):
@@ -34,3 +38,51 @@ def test_nearest_places_match_brute_force(spark):
         distance, name = min((metres(site[1:], p[1:]), p[0]) for p in usable)
         expected[site[0]] = (name, pytest.approx(distance, abs=1e-3))
     assert got == expected
+
+
+def _point(wkb):
+    geom = G.try_decode_wkb(wkb)
+    return None if geom is None or geom[0] != G.POINT or geom[1] is None else tuple(geom[1].tolist())
+
+
+def test_addresses_of_sites(spark, small):
+    addresses = [(_point(r.geometry), r.id) for r in read_table(spark, small, "addresses").select("id", "geometry").collect()]
+    addresses = [(p, i) for p, i in addresses if p]
+    sites = {}
+    for r in read_table(spark, small, "user_sites").collect():
+        try:
+            srid, geom = G.parse_wkt(r.wkt or "")
+        except (G.GeometryError, ValueError):
+            continue
+        if srid in (None, 4326) and (e := G.envelope(geom)):
+            sites[r.site_id] = ((e[0] + e[1]) / 2, (e[2] + e[3]) / 2)
+    got = {r.site_id: (r.address_id, r.distance_m) for r in site_reverse_geocode(spark, small).collect()}
+    assert got.keys() == sites.keys() and got
+    for site_id, at in sites.items():
+        distance, name = min((metres(at, p), i) for p, i in addresses)
+        assert got[site_id] == (name, pytest.approx(distance, abs=1e-3))
+
+
+@pytest.mark.parametrize("block_nodes", [60, 100_000])
+def test_road_distances_match_relaxation(spark, small, block_nodes):
+    places = {r.id: _point(r.geometry) for r in read_table(spark, small, "connectors").collect()}
+    best = dict.fromkeys(places, math.inf)
+    for r in read_table(spark, small, "places").where("categories.primary = 'hospital'").collect():
+        if at := _point(r.geometry):
+            best[min((metres(at, p), i) for i, p in places.items() if p)[1]] = 0.0
+    links = []
+    for r in read_table(spark, small, "segments").where("subtype = 'road'").collect():
+        geom = G.try_decode_wkb(r.geometry)
+        if geom is not None:
+            length = sum(metres(a, b) for a, b in zip(geom[1], geom[1][1:]))
+            stops = sorted((c.at, c.connector_id) for c in r.connectors if c.connector_id in best and c.at is not None)
+            links += [(a, b, (t - s) * length) for (s, a), (t, b) in zip(stops, stops[1:])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b, step in links + [(b, a, step) for a, b, step in links]:
+            if best[a] + step < best[b] - 1e-9:
+                best[b], changed = best[a] + step, True
+    got = {r.connector_id: r.distance_m for r in road_distance_to_hospital(spark, small, block_nodes).collect()}
+    assert got == {i: None if m == math.inf else pytest.approx(m, abs=1e-3) for i, m in best.items()}
+    assert any(m not in (0.0, math.inf) for m in best.values())
