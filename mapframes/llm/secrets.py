@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapframes.llm.spans import count_kind, find_spans, join_spans, none, redact, spans_text
+from mapframes.llm.spans import count_kind, find_spans, join_spans, none, redact, spans_text, with_text
 from mapframes.sinks.extract import materialize
 
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -118,8 +118,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """All documents, with ``mark`` in place of every secret."""
-    found = find_secrets(documents)
-    return found.withColumn("text", redact(F.col("text"), F.col("secrets"), mark)).select(*documents.columns)
+    found = find_secrets(documents.select("text", F.struct("*").alias("document")))
+    return with_text(found, documents.columns, redact(F.col("text"), F.col("secrets"), mark))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:long,kind:int,end:long,hit:string>>"
@@ -61,3 +61,8 @@ def redact(text: Column, spans: Column, mark: str) -> Column:
 
 def join_spans(parts: list[Column]) -> Column:
     return reduce(lambda a, b: F.concat(a, b), parts)
+
+
+def with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The ``columns`` of each row's ``document``, with another text."""
+    return rows.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in columns])
