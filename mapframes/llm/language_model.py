@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 import mapframes
 from mapframes.llm.words import mix, word_hashes
 
-ORDER = 2
+ORDER = 3
 PRIOR = 300.0
 BLOCK_BYTES = 10 << 20
 _END = mix(np.array([0xE0D], dtype=np.uint64))[0]

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from mapframes.llm.language_model import PRIOR, score_texts
+from mapframes.llm.language_model import PRIOR, score_documents, score_texts
 
 
 def _tokens(text):
@@ -57,3 +57,11 @@ def test_no_training_rows_and_empty_table(spark):
     row = score_texts(table).first()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0.0) and row.score < 0
     assert score_texts(table.limit(0)).count() == 0
+
+
+def test_documents_are_scored_with_two_earlier_words(spark, scratch):
+    # All word pairs are as common in either text; only the word before the pair tells what follows.
+    rows = [(i, ("a m x", "b m y")[i % 2]) for i in range(4000)] + [(5000, "a m x"), (5001, "a m y")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.score for r in score_documents(spark, scratch).where("doc_id >= 5000").collect()}
+    assert got[5000] > got[5001] + 0.3
