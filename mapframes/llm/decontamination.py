@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,26 @@ import mapframes
 from mapframes.llm.words import mix, slices, word_hashes
 
 EDITS = 0.2
-FEWEST_WORDS = 5
+#: Ordinary text contains items that have both fewer words and fewer characters than this.
+FEWEST_WORDS, FEWEST_CHARACTERS = 5, 16
+#: Characters of scripts without spaces, and their punctuation.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{3000}-\x{303F}\x{FF00}-\x{FFEF}])"
 BLOCK_BYTES = 16 << 20
 
 
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts and their number in each; a character of a script without spaces is a word."""
+    return word_hashes(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+
+
+def _telling(texts: pa.Array) -> np.ndarray:
+    """Which texts are long enough to search for; a character of a script without spaces counts as two."""
+    texts = pc.fill_null(texts, "")
+    spaced = pc.utf8_trim_whitespace(pc.replace_substring_regex(texts, r"\s+", " "))
+    size = pc.add(pc.utf8_length(spaced), pc.count_substring_regex(texts, _UNSPACED)).to_numpy(zero_copy_only=False)
+    return (word_hashes(texts)[1] >= FEWEST_WORDS) | (size >= FEWEST_CHARACTERS)
+
+
 def _runs(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """Hashes of all runs of 1, 2, ... words."""
     run = words
@@ -39,11 +56,12 @@ class PieceIndex:
     """The pieces of a block of items, sorted by hash for each piece length."""
 
     def __init__(self, items: list[tuple[int | None, str | None]]):
-        words, counts = word_hashes(pa.array([text for _, text in items], pa.large_string()))
+        texts = pa.array([text for _, text in items], pa.large_string())
+        words, counts = _words(texts)
         self.items, pieces, end = [], {}, 0
-        for (item_id, _), m in zip(items, counts.tolist()):
+        for (item_id, _), m, telling in zip(items, counts.tolist(), _telling(texts).tolist()):
             own, end = words[end : end + m], end + m
-            if m < FEWEST_WORDS:
+            if not telling:
                 continue
             edits = int(m * EDITS)
             cuts = [m * k // (edits + 1) for k in range(edits + 2)]
@@ -61,7 +79,7 @@ class PieceIndex:
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
         """Row, item, distance and last word of the best place of every item found in every text."""
-        words, counts = word_hashes(texts)
+        words, counts = _words(texts)
         ends = np.cumsum(counts)
         windows: dict[tuple[int, int], list[tuple[int, int]]] = {}
         for n, run in _runs(words, max(self.pieces, default=0)):
@@ -146,9 +164,11 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``edits`` (word edits of the
     closest passage) and ``last_word`` (its end, words from 0). Words are runs of
-    other than white space, A-Z as a-z. Items of fewer than ``FEWEST_WORDS``
-    words are not searched: ordinary text contains them. Null texts are empty;
-    repeated documents are reported each, repeated items once.
+    other than white space, A-Z as a-z, and single characters in scripts without
+    spaces. Items of fewer than ``FEWEST_WORDS`` words are searched if they have
+    ``FEWEST_CHARACTERS`` characters, those of scripts without spaces counting
+    twice; ordinary text contains shorter ones. Null texts are empty; repeated
+    documents are reported each, repeated items once.
     """
     mapframes.ship(documents.sparkSession)
     rows, found = documents.select(F.col("doc_id").cast("long"), "text"), None

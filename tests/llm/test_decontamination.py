@@ -42,3 +42,13 @@ def test_finds_what_plain_edit_distance_finds(spark):
     assert {r.doc_id for r in kept.collect()} == {d for d, _ in documents} - {e[0] for e in expected}
     assert drop_contaminated(table, benchmark.limit(0)).count() == len(documents)
     assert find_items(table.limit(0), benchmark).count() == 0
+
+
+def test_finds_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "法国的首都是哪一座城市？"), (3, "ประเทศไทยมีกี่จังหวัด"), (4, "of the"), (5, "中国")]
+    documents = [(1, "Quiz: who wrote  Hamlet? Nobody of the class knew."), (2, "问题：法国的首都是哪座城市？答案是巴黎。"), (3, "ถามว่าประเทศไทยมีกี่จังหวัดครับ"),
+                 (4, "中国的首都是北京。"), (5, "Who read Hamlet?")]
+    table = spark.createDataFrame(documents, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in find_items(table, benchmark).collect()} == {(1, 1, 0), (2, 2, 1), (3, 3, 0)}
+    assert {r.doc_id for r in drop_contaminated(table, benchmark).collect()} == {4, 5}
