@@ -48,8 +48,11 @@ class PrefixForest:
     def _hash(self, vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
         return np.packbits((vectors - self.centre) @ planes > 0, axis=1).view(">u8").ravel().astype(np.uint64)
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query, the vectors that share the longest prefixes offering ``wanted`` in all trees together."""
+    def candidates(self, queries: np.ndarray, wanted: int, least: int) -> list[np.ndarray]:
+        """For each query, the vectors that share the longest prefixes offering ``wanted`` in all trees together.
+
+        Where these are fewer than ``least`` different ones, the prefixes are shortened further, down to the whole block.
+        """
         queries = np.column_stack([queries, np.zeros(len(queries))])
         own = [self._hash(queries, planes) for planes in self.planes]
         low = np.zeros((len(own), len(queries)), dtype=np.int64)
@@ -63,7 +66,12 @@ class PrefixForest:
             if not open_.any():
                 break
             low[:, open_], high[:, open_] = a[:, open_], b[:, open_]
-        return [np.unique(np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, k], high[:, k])])) for k in range(len(queries))]
+        found = [np.unique(np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, k], high[:, k])])) for k in range(len(queries))]
+        few = [k for k, near in enumerate(found) if len(near) < min(least, len(self.order[0]))]
+        if few:
+            for k, near in zip(few, self.candidates(queries[few, :-1], 2 * wanted, least)):
+                found[k] = near
+        return found
 
 
 def _searcher(k: int, offered: float):
@@ -73,7 +81,7 @@ def _searcher(k: int, offered: float):
             ids, points = vectors.column("vec_id").to_numpy(), _matrix(vectors.column("vector"))
             sought = _matrix(queries.column("vector"))
             forest = PrefixForest(points)
-            for query_id, query, near in zip(queries.column("vec_id").to_numpy(), sought, forest.candidates(sought, int(max(offered * len(ids), 2 * k)))):
+            for query_id, query, near in zip(queries.column("vec_id").to_numpy(), sought, forest.candidates(sought, int(max(offered * len(ids), 2 * k)), k + 1)):
                 near = near[ids[near] != query_id]
                 scores = (points[near] * query).sum(axis=1)
                 best = np.lexsort((ids[near], -scores))[:k]

@@ -31,3 +31,11 @@ def test_odd_vectors_and_ties(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = nearest_neighbours(table, F.col("vec_id").isin(0, 21, 27), k=4, block_rows=3).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 20, 5.0), (0, 2, 1, 1.0), (0, 3, 2, 1.0), (0, 4, 3, 1.0)]
+
+
+def test_small_tables_give_all_neighbours(spark):
+    points = np.random.default_rng(4).normal(size=(25, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.lit(True), k=20).groupBy("query_id").count().collect()
+    assert len(got) == 25 and {r["count"] for r in got} == {20}
