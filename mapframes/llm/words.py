@@ -28,14 +28,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_codes() -> np.ndarray:
+def _byte_codes(fold_case: bool) -> np.ndarray:
     codes = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-    codes[65:91] = codes[97:123]
+    if fold_case:
+        codes[65:91] = codes[97:123]
     codes[_SPACES] = 0
     return codes
 
 
-_CODES = _byte_codes()
+_CODES = {fold_case: _byte_codes(fold_case) for fold_case in (True, False)}
 _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
 
 
@@ -75,10 +76,11 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 WITHOUT_SIGNS = np.array([b if chr(b).isalnum() or b >= 128 else 32 for b in range(256)], dtype=np.uint8)
 
 
-def word_hashes(texts: pa.Array, spelling: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, spelling: np.ndarray | None = None, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word of all texts in order, and the number of words of each text.
 
-    ``spelling`` gives the byte to read for each of the 256 bytes.
+    ``spelling`` gives the byte to read for each of the 256 bytes. Without
+    ``fold_case``, A-Z differ from a-z.
     """
     data, offsets = text_bytes(texts)
     if spelling is not None:
@@ -92,7 +94,7 @@ def word_hashes(texts: pa.Array, spelling: np.ndarray | None = None) -> tuple[np
         end = starts[hi] if hi < len(starts) else len(data)
         at = starts[lo:hi] - begin
         up, down = _power_tables(int(end - begin))
-        out[lo:hi] = np.add.reduceat(_CODES[data[begin:end]] * up, at) * down[at]
+        out[lo:hi] = np.add.reduceat(_CODES[fold_case][data[begin:end]] * up, at) * down[at]
         lo = hi
     return mix(out), counts
 
