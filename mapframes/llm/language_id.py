@@ -128,7 +128,8 @@ def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, Con
     mapframes.ship(documents.sparkSession)
     rows = documents.where("text != '' and lang is not null").select("doc_id", "text", "lang")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), "rows") < sample_rows)
+    # One row per language, of which the driver also keeps a tree.
+    sample = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), "rows") < sample_rows)
     counts = sample.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow().sort_by("gram")
     langs = table.column("lang")
