@@ -153,6 +153,10 @@ def decode_wkb(data):
 _PLAIN_POINT = np.dtype([("head", "S5"), ("x", "<f8"), ("y", "<f8")])
 
 
+#: Where the coordinates begin after the header of a little-endian point, line, or polygon of one ring.
+_COORDINATES = {b"\x01\x01\x00\x00\x00": 5, b"\x01\x02\x00\x00\x00": 9, b"\x01\x03\x00\x00\x00": 13}
+
+
 def plain_points(values: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which values are little-endian WKB points, and their x and y, all read at once; empty points are left out."""
     rows = np.array([i for i, v in enumerate(values) if v is not None and len(v) == 21 and v[:5] == b"\x01\x01\x00\x00\x00"], dtype=np.int64)
@@ -161,6 +165,37 @@ def plain_points(values: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows[full], points["x"][full], points["y"][full]
 
 
+def envelopes(values: list) -> np.ndarray:
+    """``xmin, xmax, ymin, ymax`` of many WKB geometries, NaN where null, empty or unreadable.
+
+    Little-endian points, lines and polygons of one ring are read all at once.
+    """
+    out = np.full((len(values), 4), np.nan)
+    rows, parts, others = [], [], []
+    for i, data in enumerate(values):
+        if data is None:
+            continue
+        start = _COORDINATES.get(bytes(data[:5]))
+        if start == 13 and data[5:9] != b"\x01\x00\x00\x00":
+            start = None
+        if start and len(data) > start and len(data) - start == 16 * (1 if start == 5 else int.from_bytes(data[start - 4 : start], "little")):
+            rows.append(i)
+            parts.append(data[start:])
+        else:
+            others.append(i)
+    if rows:
+        x, y = np.frombuffer(b"".join(parts), dtype="<f8").reshape(-1, 2).T
+        ends = np.cumsum([len(p) // 16 for p in parts])
+        starts = np.append(0, ends[:-1])
+        out[rows] = np.column_stack([f.reduceat(v, starts) for v in (x, y) for f in (np.minimum, np.maximum)])
+        others += [i for i, broken in zip(rows, np.isnan(out[rows]).any(axis=1)) if broken]
+    for i in others:
+        geom = try_decode_wkb(values[i])
+        env = envelope(geom) if geom is not None else None
+        out[i] = (np.nan,) * 4 if env is None else env
+    return out
+
+
 def try_decode_wkb(data):
     """Decode WKB, returning ``None`` for null or unreadable input."""
     if data is None:

@@ -61,13 +61,15 @@ class Shape:
     ``points``: isolated points (k, 2); ``segments``: every line and ring
     edge as (m, 4) rows ``x1 y1 x2 y2``; ``polygons``: one edge array per
     polygon, all its rings together; ``probes``: one vertex per line or
-    polygon component, used to detect containment without crossings.
+    polygon component, used to detect containment without crossings;
+    ``lines``: the segments that are no ring edges. ``covers`` and ``whole``
+    tell pieces of a shape apart (see ``cover``).
     """
 
-    __slots__ = ("points", "segments", "polygons", "polygon_env", "probes", "env", "vertices")
+    __slots__ = ("points", "segments", "polygons", "polygon_env", "probes", "env", "vertices", "lines", "covers", "whole", "walls")
 
     def __init__(self, geom):
-        pts, segs, polys, probes, verts = [], [], [], [], []
+        pts, segs, polys, probes, verts, lines = [], [], [], [], [], []
 
         def ring_edges(xy):
             if len(xy) == 0:
@@ -86,7 +88,7 @@ class Shape:
                 if len(xy) == 1:
                     pts.append(xy)
                 elif len(xy) > 1:
-                    segs.append(np.hstack([xy[:-1], xy[1:]]))
+                    lines.append(np.hstack([xy[:-1], xy[1:]]))
                     probes.append(xy[:1])
                     verts.append(xy)
             elif kind == G.POLYGON:
@@ -105,7 +107,9 @@ class Shape:
 
         walk(geom)
         self.points = np.concatenate(pts, axis=0) if pts else np.empty((0, 2))
-        self.segments = np.concatenate(segs, axis=0) if segs else np.empty((0, 4))
+        self.lines = np.concatenate(lines, axis=0) if lines else np.empty((0, 4))
+        self.segments = np.concatenate([self.lines, *segs], axis=0)
+        self.covers, self.whole = False, True
         self.polygons = polys
         self.polygon_env = [
             (
@@ -244,10 +248,10 @@ def _starting_within(low, first, last):
     return owner, order[at]
 
 
-def _segment_pairs(s1, s2):
-    """Index pairs (i, j) of segments whose boxes overlap.
+def overlapping_boxes(s1, s2):
+    """Index pairs (i, j) of segments, or boxes given by two opposite corners, whose boxes overlap.
 
-    Sorted by their left ends, only segments that overlap in x are compared.
+    Sorted by their left ends, only those that overlap in x are compared.
     """
     if len(s1) == 0 or len(s2) == 0:
         return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
@@ -299,7 +303,7 @@ def segment_relations(s1, s2, i, j):
 
 
 def segments_meet(s1, s2) -> bool:
-    i, j = _segment_pairs(s1, s2)
+    i, j = overlapping_boxes(s1, s2)
     if len(i) == 0:
         return False
     meets, _, _ = segment_relations(s1, s2, i, j)
@@ -387,7 +391,7 @@ def _enters(edges: np.ndarray, touching: np.ndarray, other: np.ndarray) -> bool:
     do not cross properly here, so all touching points are vertices of either
     polygon, and the edge is wholly inside or outside between two of them.
     """
-    i, j = _segment_pairs(edges, np.hstack([other[:, :2], other[:, :2]]))
+    i, j = overlapping_boxes(edges, np.hstack([other[:, :2], other[:, :2]]))
     on = orient(*edges[i].T, *other[j, :2].T) == 0
     points: dict = {}
     for edge, vertex in zip(i[on].tolist(), other[j[on], :2].tolist()):
@@ -404,7 +408,7 @@ def polygons_overlap(ea: np.ndarray, eb: np.ndarray) -> bool:
     """Whether two polygons, given by their edges, share interior area."""
     if len(ea) == 0 or len(eb) == 0:
         return False
-    i, j = _segment_pairs(ea, eb)
+    i, j = overlapping_boxes(ea, eb)
     if len(i) == 0:
         return bool(_strictly_inside(ea[:1, 0], ea[:1, 1], eb).any() or _strictly_inside(eb[:1, 0], eb[:1, 1], ea).any())
     _, proper, collinear = segment_relations(ea, eb, i, j)
@@ -448,7 +452,7 @@ def _dedup_ring(xy: np.ndarray) -> np.ndarray:
 def _ring_self_intersects(xy: np.ndarray) -> bool:
     edges = np.hstack([xy[:-1], xy[1:]])
     n = len(edges)
-    i, j = _segment_pairs(edges, edges)
+    i, j = overlapping_boxes(edges, edges)
     sel = i < j
     i, j = i[sel], j[sel]
     adjacent = (j == i + 1) | ((i == 0) & (j == n - 1))
@@ -484,7 +488,7 @@ def _polygon_reason(rings) -> str | None:
     edge_sets = [np.hstack([r[:-1], r[1:]]) for r in clean]
     for a in range(len(clean)):
         for b in range(a + 1, len(clean)):
-            i, j = _segment_pairs(edge_sets[a], edge_sets[b])
+            i, j = overlapping_boxes(edge_sets[a], edge_sets[b])
             if len(i):
                 _, proper, collinear = segment_relations(edge_sets[a], edge_sets[b], i, j)
                 if proper.any() or _collinear_overlap_length(edge_sets[a], edge_sets[b], i, j, collinear).any():
@@ -531,7 +535,7 @@ def validity_reason(geom) -> str | None:
                 if sa.empty or sb.empty or not _env_overlap(sa.env, sb.env):
                     continue
                 ea, eb = sa.polygons[0], sb.polygons[0]
-                i, j = _segment_pairs(ea, eb)
+                i, j = overlapping_boxes(ea, eb)
                 if len(i):
                     _, _, collinear = segment_relations(ea, eb, i, j)
                     if _collinear_overlap_length(ea, eb, i, j, collinear).any():

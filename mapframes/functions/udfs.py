@@ -66,19 +66,9 @@ def shape_of(data):
 
 @F.pandas_udf(ENVELOPE_TYPE)
 def _envelope_udf(geoms: pd.Series) -> pd.DataFrame:
-    n = len(geoms)
-    out = np.full((n, 4), np.nan)
-    valid = np.zeros(n, dtype=bool)
-    for i, data in enumerate(geoms):
-        geom = G.try_decode_wkb(data)
-        if geom is None:
-            continue
-        env = G.envelope(geom)
-        if env is not None:
-            out[i] = env
-            valid[i] = True
+    out = G.envelopes(list(geoms))
     frame = pd.DataFrame(out, columns=["xmin", "xmax", "ymin", "ymax"])
-    return frame.where(pd.DataFrame({c: valid for c in frame.columns}), None)
+    return frame.where(frame.notna(), None)
 
 
 _envelope_udf = _once(_envelope_udf)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from decimal import ROUND_HALF_EVEN, Decimal
 
+import numpy as np
 import pandas as pd
 
 from pyspark.sql import Column, DataFrame
@@ -133,7 +134,8 @@ def filter_geometry(df: DataFrame, geoms, geom_col: str = "geometry", bbox_col:
         return df.where(F.lit(False))
     window = (min(e[0] for e in envs), min(e[2] for e in envs), max(e[1] for e in envs), max(e[3] for e in envs))
     wkbs = sorted({G.encode_wkb(g) for g in decoded})
-    from mapframes.operators.spatial import MaskIndex, spatial_semi_join
+    from mapframes.functions.cover import CoverIndex
+    from mapframes.operators.spatial import spatial_semi_join
 
     if sum(len(w) for w in wkbs) > LITERAL_BYTES:
         mask = df.sparkSession.createDataFrame([(w,) for w in wkbs], "geometry binary")
@@ -145,8 +147,10 @@ def filter_geometry(df: DataFrame, geoms, geom_col: str = "geometry", bbox_col:
     def meets_any(g: pd.Series) -> pd.Series:
         index = holder.get("index")
         if index is None:
-            index = holder["index"] = MaskIndex(wkbs)
-        return pd.Series([len(h) > 0 for h in index.matches(g)], dtype=bool)
+            index = holder["index"] = CoverIndex(wkbs)
+        hit = np.zeros(len(g), dtype=bool)
+        hit[index.pairs(list(g))[0]] = True
+        return pd.Series(hit)
 
     base = filter_bbox(df, window, bbox_col, geom_col)
     return base.where(meets_any(F.col(geom_col)))

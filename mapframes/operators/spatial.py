@@ -4,21 +4,21 @@ Two physical strategies give identical results:
 
 * **Broadcast mask.** When the mask side's geometry bytes are under a
   checked limit, its rows are shipped once to every executor and indexed
-  there in a uniform grid. Each probe row is tested against the few mask
-  rows whose envelope cell it falls in, inside an Arrow-batched UDF. The
-  probe side is never shuffled, so hot spots in the probe data cost
-  nothing extra.
+  there by the cells that they cover. Probe rows in a cell that a polygon
+  covers whole match without any geometry test, and most others are decided
+  by their envelope and the edges in their cell. The probe side is never
+  shuffled, so hot spots in the probe data cost nothing extra.
 * **Grid partition join** (partition-based spatial merge join, Patel and
-  DeWitt 1996). Every shape is sent to the grid cells that its envelope
-  covers, once per cell and not once per pair, and the shapes of a cell are
-  compared there. A row picks a grid level from its own size, so one huge
-  shape does not explode into millions of cells. Cells that hold much are
-  split into blocks of bounded size. A pair is kept only in the cell holding
-  the lower-left corner of the two envelopes' overlap (Dittrich and Seeger
-  2000). What comes out are pairs of 16-byte keys that stand for the
-  geometries; rows are joined to them by key.
-
-The exact test is the planar intersects of ``mapframes.functions.predicates``.
+  DeWitt 1996). Every shape is cut into the grid cells that it touches, and
+  the pieces of a cell are compared there: an edge goes to the cells that it
+  runs through, not the whole shape to each of them. A row picks a grid level
+  from its own size, so one huge shape does not explode into millions of
+  cells. Cells that hold much are split into blocks of bounded size. What
+  comes out are pairs of 16-byte keys that stand for the geometries; rows are
+  joined to them by key.
+
+The exact test is the planar intersects of ``mapframes.functions.predicates``,
+on pieces as ``mapframes.functions.cover`` makes them.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapframes.functions import geometry as G
-from mapframes.functions import predicates as P
 from mapframes.functions import udfs
+from mapframes.functions.cover import Batch, CoverIndex, cut, groups, meeting_pairs, pack, read_shape
 
 # Mask geometry bytes up to this size are broadcast; larger masks use the
 # grid partition join. Override with the session setting below.
@@ -44,8 +44,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_CONF = "mapframes.spatial.broadcastBytes"
 STRATEGY_CONF = "mapframes.spatial.strategy"
 
-# Cells per axis a build row may cover at its own grid level.
-_CELLS_PER_AXIS = 4
+# Cells per axis that a row may cover at its own grid level.
+_CELLS_PER_AXIS = 8
 # One task of the grid join compares about so many bytes of either side at a time.
 BLOCK_BYTES = 16 * 1024 * 1024
 
@@ -56,7 +56,6 @@ _GP = "__mfgrid_"
 @dataclass(frozen=True)
 class MaskStats:
     rows: int
-    total_bytes: int
     xmin: float | None
     xmax: float | None
     ymin: float | None
@@ -92,22 +91,16 @@ def resolve_table(spark, table) -> DataFrame:
     raise TypeError(f"expected a DataFrame or a table name, got {type(table).__name__}")
 
 
-def mask_stats(mask: DataFrame, geom_col: str = "geometry", carried=()) -> MaskStats:
-    """One aggregate over the mask: rows, bytes, envelope and typical size.
+def mask_stats(mask: DataFrame, geom_col: str = "geometry") -> MaskStats:
+    """One aggregate over the mask: rows, envelope and typical size.
 
-    The envelope comes from the WKB itself, never from a stored box. The bytes
-    are those of the geometry and of the ``carried`` columns written as JSON.
+    The envelope comes from the WKB itself, never from a stored box.
     """
-    env = udfs.envelope(geom_col)
-    size = F.octet_length(geom_col)
-    if carried:
-        size = size + F.octet_length(F.to_json(F.struct(*carried)))
     row = (
-        mask.select(env.alias("e"), size.alias("n"))
+        mask.select(udfs.envelope(geom_col).alias("e"))
         .where(F.col("e.xmin").isNotNull())
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("bytes"),
             F.min("e.xmin").alias("xmin"),
             F.max("e.xmax").alias("xmax"),
             F.min("e.ymin").alias("ymin"),
@@ -120,7 +113,6 @@ def mask_stats(mask: DataFrame, geom_col: str = "geometry", carried=()) -> MaskS
     )
     return MaskStats(
         rows=int(row["rows"]),
-        total_bytes=int(row["bytes"]),
         xmin=row["xmin"],
         xmax=row["xmax"],
         ymin=row["ymin"],
@@ -133,163 +125,66 @@ def _broadcast_limit(spark) -> int:
     return int(spark.conf.get(BROADCAST_CONF, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def choose_strategy(spark, stats: MaskStats, strategy: str | None = None) -> str:
-    """'broadcast' when the mask's checked size is under the limit, else 'grid'."""
+def choose_strategy(mask: DataFrame, geom_col: str, carried=(), strategy: str | None = None) -> str:
+    """'broadcast' when the mask's measured size is under the limit, else 'grid'.
+
+    The size is that of the geometry and of the ``carried`` columns written as JSON.
+    """
+    spark = mask.sparkSession
     strategy = strategy or spark.conf.get(STRATEGY_CONF, "auto")
     if strategy not in ("auto", "broadcast", "grid"):
         raise ValueError(f"unknown spatial strategy '{strategy}'")
     if strategy != "auto":
         return strategy
-    return "broadcast" if stats.total_bytes + 64 * stats.rows <= _broadcast_limit(spark) else "grid"
+    size = F.octet_length(geom_col) + 64
+    if carried:
+        size = size + F.octet_length(F.to_json(F.struct(*carried)))
+    return "broadcast" if (mask.agg(F.sum(size)).first()[0] or 0) <= _broadcast_limit(spark) else "grid"
 
 
 # ---------------------------------------------------------------- mask index
 
 
-class MaskIndex:
-    """Mask geometries decoded once per executor, in a uniform grid by envelope."""
-
-    def __init__(self, wkbs):
-        self.shapes = []
-        envs = []
-        for data in wkbs:
-            geom = G.try_decode_wkb(data)
-            shape = P.Shape(geom) if geom is not None else None
-            if shape is None or shape.empty:
-                self.shapes.append(None)
-                envs.append((np.nan, np.nan, np.nan, np.nan))
-            else:
-                self.shapes.append(shape)
-                envs.append(shape.env)
-        self.envs = np.asarray(envs, dtype=np.float64).reshape(-1, 4)
-        ok = ~np.isnan(self.envs[:, 0])
-        ext = np.maximum(self.envs[ok, 1] - self.envs[ok, 0], self.envs[ok, 3] - self.envs[ok, 2])
-        if ok.any():
-            typical = float(np.median(ext))
-            span = max(
-                float(self.envs[ok, 1].max() - self.envs[ok, 0].min()),
-                float(self.envs[ok, 3].max() - self.envs[ok, 2].min()),
-            )
-            fallback = span / max(1.0, math.sqrt(ok.sum())) if span > 0 else 1.0
-            self.cell = typical if typical > 0 else fallback
-            if self.cell <= 0:
-                self.cell = 1.0
-        else:
-            self.cell = 1.0
-        self.grid: dict = {}
-        self.big: list = []
-        for k in np.flatnonzero(ok):
-            x0, x1, y0, y1 = self._cells(self.envs[k])
-            if (x1 - x0 + 1) * (y1 - y0 + 1) > 64:
-                self.big.append(k)
-                continue
-            for cx in range(x0, x1 + 1):
-                for cy in range(y0, y1 + 1):
-                    self.grid.setdefault((cx, cy), []).append(k)
-
-    def _cells(self, env):
-        c = self.cell
-        return (
-            int(math.floor(env[0] / c)),
-            int(math.floor(env[1] / c)),
-            int(math.floor(env[2] / c)),
-            int(math.floor(env[3] / c)),
-        )
-
-    def _candidates_for_env(self, env):
-        x0, x1, y0, y1 = self._cells(env)
-        found = set(self.big)
-        if (x1 - x0 + 1) * (y1 - y0 + 1) > 4 * len(self.shapes) + 16:
-            return list(range(len(self.shapes)))
-        for cx in range(x0, x1 + 1):
-            for cy in range(y0, y1 + 1):
-                found.update(self.grid.get((cx, cy), ()))
-        return sorted(found)
-
-    def matches(self, geoms, first: bool = False) -> list:
-        """For each probe WKB, the sorted indices of mask rows it meets; with ``first``, one of them is enough."""
-        geoms = list(geoms)
-        hits: list = [[] for _ in geoms]
-        rows, px, py = G.plain_points(geoms)
-        plain = set(rows.tolist())
-        for i, data in enumerate(geoms):
-            if data is None or i in plain:
-                continue
-            geom = G.try_decode_wkb(data)
-            shape = P.Shape(geom) if geom is not None else None
-            if shape is None or shape.empty:
-                continue
-            for k in self._candidates_for_env(shape.env):
-                if P._env_overlap(shape.env, self.envs[k]) and P.shapes_meet(shape, self.shapes[k]):
-                    hits[i].append(k)
-                    if first:
-                        break
-        if len(rows):
-            self._match_points(rows, px, py, hits, first)
-        return hits
-
-    def _match_points(self, rows: np.ndarray, px: np.ndarray, py: np.ndarray, hits: list, first: bool) -> None:
-        """Test all points of a batch that lie near a mask row together."""
-        cx, cy = np.floor(px / self.cell), np.floor(py / self.cell)
-        order = np.lexsort((cy, cx))
-        changes = np.flatnonzero((np.diff(cx[order]) != 0) | (np.diff(cy[order]) != 0)) + 1
-        near: dict = {k: [np.arange(len(rows))] for k in self.big}
-        for js in np.split(order, changes):
-            for k in self.grid.get((int(cx[js[0]]), int(cy[js[0]])), ()):
-                near.setdefault(k, []).append(js)
-        done = np.zeros(len(rows), dtype=bool)
-        for k in sorted(near):
-            js = np.concatenate(near[k])
-            e = self.envs[k]
-            js = js[(px[js] >= e[0]) & (px[js] <= e[1]) & (py[js] >= e[2]) & (py[js] <= e[3]) & ~done[js]]
-            if len(js) == 0:
-                continue
-            js = js[P.points_meet(px[js], py[js], self.shapes[k])]
-            done[js] = first
-            for row in rows[js].tolist():
-                hits[row].append(k)
-
-
 _INDEXES: dict = {}
 
 
-def _index_for(mask) -> MaskIndex:
+def _index_for(mask) -> CoverIndex:
     token, bc = mask
     idx = _INDEXES.get(token)
     if idx is None:
         _INDEXES.clear()
-        idx = MaskIndex(bc.value)
+        idx = CoverIndex(bc.value)
         _INDEXES[token] = idx
     return idx
 
 
-def _collect_mask(spark, mask: DataFrame, geom_col: str, payload: list):
-    """Mask rows with readable geometry, ordered, to ship to executors.
+def _ship(spark, wkbs: list):
+    """Send mask geometries to the executors, under a name by which they keep their index."""
+    return uuid.uuid4().hex, spark.sparkContext.broadcast(wkbs)
 
-    Only called after ``mask_stats`` proved the mask small.
-    """
-    rows = (
-        mask.select(F.col(geom_col).alias("g"), *[F.col(c) for c in payload])
-        .where(udfs.readable("g"))
-        .orderBy(*[F.col(c).asc_nulls_last() for c in payload], F.col("g"))
-        .collect()
-    )
-    wkbs = [bytes(r["g"]) for r in rows]
-    return (uuid.uuid4().hex, spark.sparkContext.broadcast(wkbs)), rows
+
+def _collect_mask(mask: DataFrame, geom_col: str) -> list:
+    """The mask's geometries that have an extent. Only called once the mask is known to be small."""
+    wkbs = [bytes(r[0]) for r in mask.select(geom_col).where(F.col(geom_col).isNotNull()).collect()]
+    return [wkb for wkb, env in zip(wkbs, G.envelopes(wkbs)) if not np.isnan(env[0])]
 
 
-def _match_count_column(bc, geom: Column) -> Column:
+def _meets_any(mask, geom: Column) -> Column:
     @F.pandas_udf(T.BooleanType())
     def any_hit(g: pd.Series) -> pd.Series:
-        return pd.Series([len(h) > 0 for h in _index_for(bc).matches(g, first=True)], dtype=bool)
+        hit = np.zeros(len(g), dtype=bool)
+        hit[_index_for(mask).pairs(list(g))[0]] = True
+        return pd.Series(hit)
 
     return any_hit(geom)
 
 
-def _match_list_column(bc, geom: Column) -> Column:
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _met_numbers(mask, geom: Column, numbers: np.ndarray) -> Column:
+    """For each geometry, the ``numbers`` of the mask rows that it meets, in the mask's order."""
+    @F.pandas_udf(T.ArrayType(T.LongType()))
     def hit_list(g: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(h, dtype=np.int32) for h in _index_for(bc).matches(g)], dtype=object)
+        rows, found = _index_for(mask).pairs(list(g))
+        return pd.Series(np.split(numbers[found], np.searchsorted(rows, np.arange(1, len(g)))), dtype=object)
 
     return hit_list(geom)
 
@@ -329,7 +224,8 @@ def _grid_base(stats: MaskStats) -> float:
     if not base > 0:
         span = max((stats.xmax or 0) - (stats.xmin or 0), (stats.ymax or 0) - (stats.ymin or 0))
         base = span / max(1.0, math.sqrt(max(stats.rows, 1))) if span > 0 else 1.0
-    return base
+    # Cells a power of two wide have borders without rounding.
+    return 2.0 ** max(-20, round(math.log2(base)))
 
 
 def _with_cells(p: DataFrame, b: DataFrame, base: float) -> tuple[DataFrame, DataFrame]:
@@ -369,34 +265,55 @@ def shape_key(geom) -> Column:
     return F.unhex(F.md5(F.col(geom) if isinstance(geom, str) else geom))
 
 
-def _comparer(base: float):
-    """Compare the shapes of some cells: keys ``a``, ``b`` of those that meet."""
-    corner = [_GP + "xmin", _GP + "ymin"]
-
-    def by_cell(side: pa.Table) -> dict:
-        cells: dict = {}
-        for i, cell in enumerate(side.column(_GP + "cell").to_pylist()):
-            cells.setdefault((cell["o"], cell["l"], cell["x"], cell["y"]), []).append(i)
-        return cells
-
-    def compare(probe: pa.Table, build: pa.Table) -> pa.Table:
-        found: set = set()
-        there = by_cell(build)
-        columns = [(t.column("key").to_pylist(), t.column("shape").to_pylist(),
-                    np.stack([t.column(c).to_numpy() for c in corner], axis=1)) for t in (probe, build)]
-        (probe_keys, probe_shapes, probe_corners), (build_keys, build_shapes, build_corners) = columns
-        for cell, rows in by_cell(probe).items():
-            if cell not in there:
-                continue
-            others, size = there[cell], base * 2.0 ** cell[1]
-            for i, hits in zip(rows, MaskIndex([build_shapes[k] for k in others]).matches([probe_shapes[i] for i in rows])):
-                for k in (others[h] for h in hits):
-                    x, y = np.floor(np.maximum(probe_corners[i], build_corners[k]) / size)
-                    if (x, y) == cell[2:]:
-                        found.add((probe_keys[i], build_keys[k]))
-        return pa.table({name: pa.array([pair[n] for pair in found], pa.binary()) for n, name in enumerate("ab")})
-
-    return compare
+_PIECES = "key binary, shape binary, grid int, x long, y long, size long, row long"
+
+
+def _cutter(base: float):
+    """Cut rows ``key, shape, env, grids`` into the cells of each of their grids.
+
+    A grid's number is twice its level, and one more where the larger rows are on the build side.
+    """
+    def run(batches):
+        for batch in batches:
+            keys, shapes = batch.column("key").to_pylist(), batch.column("shape").to_pylist()
+            env = np.column_stack([batch.column("env").field(k).to_numpy() for k in range(4)])
+            grids = batch.column("grids")
+            row, grid = np.repeat(np.arange(len(keys)), grids.value_lengths().to_numpy()), grids.flatten().to_numpy()
+            cells = np.floor(env[row] / (base * 2.0 ** (grid // 2))[:, None]).astype(np.int64)
+            single = (cells[:, 0] == cells[:, 1]) & (cells[:, 2] == cells[:, 3])
+            out = [(keys[r], shapes[r], g, x, y) for r, g, (x, _, y, _) in zip(row[single].tolist(), grid[single].tolist(), cells[single].tolist())]
+            held = 0
+            for r, g in zip(row[~single].tolist(), grid[~single].tolist()):
+                for (x, y), piece in cut(read_shape(shapes[r]), base * 2.0 ** (g // 2)).items():
+                    out.append((keys[r], pack(piece), g, x, y))
+                    held += len(out[-1][1])
+                if held > BLOCK_BYTES:
+                    yield _pieces(out)
+                    out, held = [], 0
+            yield _pieces(out)
+
+    return run
+
+
+def _pieces(rows: list) -> pa.RecordBatch:
+    keys, shapes, grid, x, y = zip(*rows) if rows else [()] * 5
+    pick = np.random.default_rng(len(rows)).integers(0, 1 << 62, len(rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys, pa.binary()), pa.array(shapes, pa.binary()), pa.array(grid, pa.int32()), pa.array(x, pa.int64()), pa.array(y, pa.int64()),
+         pa.array([len(s) + 64 for s in shapes], pa.int64()), pa.array(pick)], names=["key", "shape", "grid", "x", "y", "size", "row"])
+
+
+def _compare(probe: pa.Table, build: pa.Table) -> pa.Table:
+    """Keys ``a``, ``b`` of the pieces that meet, cell by cell."""
+    found: set = set()
+    cells = [{cell: at for cell, at in groups(*[side.column(c).to_numpy() for c in ("grid", "x", "y")])} for side in (probe, build)]
+    columns = [(side.column("key").to_pylist(), side.column("shape").to_pylist()) for side in (probe, build)]
+    (probe_keys, probe_shapes), (build_keys, build_shapes) = columns
+    for cell in cells[0].keys() & cells[1].keys():
+        rows, others = cells[0][cell].tolist(), cells[1][cell].tolist()
+        pairs = meeting_pairs(Batch([probe_shapes[i] for i in rows]), [read_shape(build_shapes[k]) for k in others])
+        found.update((probe_keys[rows[i]], build_keys[others[k]]) for i, k in zip(*(p.tolist() for p in pairs)))
+    return pa.table({name: pa.array([pair[n] for pair in found], pa.binary()) for n, name in enumerate("ab")})
 
 
 def shape_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom: str, stats: MaskStats) -> DataFrame:
@@ -409,31 +326,33 @@ def shape_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom:
 
     base = _grid_base(stats)
 
-    def shapes(df: DataFrame, geom: str, env: str) -> DataFrame:
-        rows = df.select(shape_key(geom).alias("key"), F.col(geom).alias("shape"), udfs.envelope(geom).alias(env))
-        return materialize(rows.where(F.col(env)["xmin"].isNotNull()).withColumns({
-            "row": F.monotonically_increasing_id(), "size": F.octet_length("shape") + 64}), "shapes")
-
-    p, b = _with_cells(shapes(probe, probe_geom, _GP + "pe"), shapes(build, build_geom, _GP + "be"), base)
-    cell = _GP + "cell"
-    held = [side.groupBy(cell).agg(F.sum("size").alias(name)) for side, name in ((p, "probe"), (b, "build"))]
+    def shapes(df: DataFrame, geom: str) -> tuple:
+        rows = df.select(shape_key(geom).alias("key"), F.col(geom).alias("shape"), udfs.envelope(geom).alias("env"))
+        return _with_level(rows.where("env.xmin is not null"), F.col("env"), "level", base)
+
+    (p, probe_levels), (b, build_levels) = shapes(probe, probe_geom), shapes(build, build_geom)
+    level, first = F.col("level"), min(build_levels, default=0)
+    # Two rows meet on the grid of the larger one, where both cover few cells.
+    grids = lambda *parts: F.array_compact(F.array(*parts)).alias("grids")
+    p = p.select("key", "shape", "env", grids(F.when(level > first, 2 * level), *[F.when(level <= lv, F.lit(2 * lv + 1)) for lv in build_levels]))
+    b = b.select("key", "shape", "env", grids(2 * level + 1, *[F.when(level < lv, F.lit(2 * lv)) for lv in probe_levels if lv > first]))
+    p, b = (materialize(side.mapInArrow(_cutter(base), _PIECES), "pieces") for side in (p, b))
+    cell = ["grid", "x", "y"]
+    held = [side.groupBy(*cell).agg(F.sum("size").alias(name)) for side, name in ((p, "probe"), (b, "build"))]
     shared = materialize(held[0].join(held[1], cell), "cells")
     tasks = 1 + (shared.agg(F.sum(F.col("probe") + F.col("build"))).first()[0] or 0) // BLOCK_BYTES
     blocks = lambda c: F.ceil(F.col(c) / BLOCK_BYTES).cast("long")
-    number = F.xxhash64(cell)
-    shared = shared.select(cell, blocks("probe").alias("rows"), blocks("build").alias("columns"))
+    number = F.xxhash64(*cell)
+    shared = shared.select(*cell, blocks("probe").alias("rows"), blocks("build").alias("columns"))
     # Small cells share a task; one that holds much has tasks of its own, a block of either side in each.
     task = F.when(F.col("rows") * F.col("columns") > 1, number).otherwise(F.pmod(number, F.lit(tasks)))
-    dealt = lambda n: F.pmod(F.xxhash64("row"), F.col(n))
+    dealt = lambda n: F.pmod(F.col("row"), F.col(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
-    def side(df: DataFrame, env: str, i: Column, j: Column) -> DataFrame:
-        return df.join(shared, cell).select(
-            "key", "shape", cell, F.col(env)["xmin"].alias(_GP + "xmin"), F.col(env)["ymin"].alias(_GP + "ymin"),
-            task.alias("task"), i.alias("i"), j.alias("j")).groupBy("task", "i", "j")
+    def side(df: DataFrame, i: Column, j: Column) -> DataFrame:
+        return df.join(shared, cell).select("key", "shape", *cell, task.alias("task"), i.alias("i"), j.alias("j")).groupBy("task", "i", "j")
 
-    met = side(p, _GP + "pe", dealt("rows"), every("columns")).cogroup(
-        side(b, _GP + "be", every("rows"), dealt("columns"))).applyInArrow(_comparer(base), "a binary, b binary")
+    met = side(p, dealt("rows"), every("columns")).cogroup(side(b, every("rows"), dealt("columns"))).applyInArrow(_compare, "a binary, b binary")
     return materialize(met.distinct(), "pairs")
 
 
@@ -468,7 +387,7 @@ def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: C
         F.min(be.ymin).alias("ymin"), F.max(be.ymax).alias("ymax"),
         F.percentile_approx(F.greatest(be.xmax - be.xmin, be.ymax - be.ymin), 0.5).alias("typical"),
     ).first()
-    stats = MaskStats(int(row["rows"]), 0, row["xmin"], row["xmax"], row["ymin"], row["ymax"], row["typical"])
+    stats = MaskStats(int(row["rows"]), row["xmin"], row["xmax"], row["ymin"], row["ymax"], row["typical"])
     if stats.empty:
         return _drop_internal(p.join(b, F.lit(False)))
     base = _grid_base(stats)
@@ -485,12 +404,12 @@ def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: C
 # ---------------------------------------------------------------- operators
 
 
-def _prefilter(df: DataFrame, stats: MaskStats, bbox_col: str | None):
+def _prefilter(df: DataFrame, window: tuple, bbox_col: str | None):
     if bbox_col is None:
         return df
     from mapframes.operators.filters import bbox_condition
 
-    return df.where(bbox_condition(df, stats.window, bbox_col))
+    return df.where(bbox_condition(df, tuple(map(float, window)), bbox_col))
 
 
 def spatial_semi_join(df: DataFrame, mask, geom_col: str = "geometry", mask_geom: str = "geometry",
@@ -506,13 +425,17 @@ def spatial_semi_join(df: DataFrame, mask, geom_col: str = "geometry", mask_geom
     mask = resolve_table(spark, mask)
     require_geometry(mask, mask_geom)
     require_geometry(df, geom_col, "table")
+    if choose_strategy(mask, mask_geom, strategy=strategy) == "broadcast":
+        wkbs = _collect_mask(mask, mask_geom)
+        if not wkbs:
+            return df.where(F.lit(False))
+        xmin, xmax, ymin, ymax = G.envelopes(wkbs).T
+        base = _prefilter(df, (xmin.min(), ymin.min(), xmax.max(), ymax.max()), bbox_col)
+        return base.where(_meets_any(_ship(spark, wkbs), F.col(geom_col)))
     stats = mask_stats(mask, mask_geom)
     if stats.empty:
         return df.where(F.lit(False))
-    base = _prefilter(df, stats, bbox_col)
-    if choose_strategy(spark, stats, strategy) == "broadcast":
-        bc, _ = _collect_mask(spark, mask, mask_geom, [])
-        return base.where(_match_count_column(bc, F.col(geom_col)))
+    base = _prefilter(df, stats.window, bbox_col)
     matched = shape_pairs(base, mask, geom_col, mask_geom, stats).select("a").distinct()
     return base.join(matched, shape_key(base[geom_col]) == matched["a"], "left_semi")
 
@@ -523,12 +446,11 @@ def spatial_anti_join(df: DataFrame, mask, geom_col: str = "geometry", mask_geom
     spark = df.sparkSession
     mask = resolve_table(spark, mask)
     require_geometry(mask, mask_geom)
+    if choose_strategy(mask, mask_geom, strategy=strategy) == "broadcast":
+        return df.where(~_meets_any(_ship(spark, _collect_mask(mask, mask_geom)), F.col(geom_col)))
     stats = mask_stats(mask, mask_geom)
     if stats.empty:
         return df
-    if choose_strategy(spark, stats, strategy) == "broadcast":
-        bc, _ = _collect_mask(spark, mask, mask_geom, [])
-        return df.where(~_match_count_column(bc, F.col(geom_col)))
     matched = shape_pairs(df, mask, geom_col, mask_geom, stats).select("a").distinct()
     return df.join(matched, shape_key(df[geom_col]) == matched["a"], "left_anti")
 
@@ -551,15 +473,14 @@ def spatial_join(left: DataFrame, right: DataFrame, left_geom: str = "geometry",
         raise ValueError(f"both sides carry columns {sorted(clash)}; rename them first")
     require_geometry(left, left_geom, "left table")
     require_geometry(right, right_geom, "right table")
-    spark = left.sparkSession
     mask, mask_geom = (right, right_geom) if build == "right" else (left, left_geom)
-    stats = mask_stats(mask, mask_geom, [c for c in mask.columns if c != mask_geom])
     columns = [*left.columns, *right.columns]
-    if stats.empty:
-        return left.join(right, F.lit(False), how).select(*columns)
-    if choose_strategy(spark, stats, strategy) == "broadcast":
+    if choose_strategy(mask, mask_geom, [c for c in mask.columns if c != mask_geom], strategy) == "broadcast":
         joined = _indexed_join(left, right, left_geom, right_geom, how, build)
     else:
+        stats = mask_stats(mask, mask_geom)
+        if stats.empty:
+            return left.join(right, F.lit(False), how).select(*columns)
         pairs = shape_pairs(left, right, left_geom, right_geom, stats) if build == "right" else shape_pairs(
             right, left, right_geom, left_geom, stats).toDF("b", "a")
         pairs = pairs.select(F.col("a").alias(_PFX + "a"), F.col("b").alias(_PFX + "b"))
@@ -592,14 +513,10 @@ def _indexed_join(left: DataFrame, right: DataFrame, left_geom: str, right_geom:
     probe, probe_geom, mask, mask_geom = (
         (left, left_geom, right, right_geom) if build == "right" else (right, right_geom, left, left_geom))
     keyed = materialize(mask.withColumn(_PFX + "k", F.monotonically_increasing_id()), "mask")
-    rows = keyed.select(_PFX + "k", F.col(mask_geom).alias("g")).where(udfs.readable("g")).collect()
+    rows = keyed.select(_PFX + "k", F.col(mask_geom).alias("g")).where("g is not null").collect()
     keys = np.asarray([r[0] for r in rows], dtype=np.int64)
-    shipped = (uuid.uuid4().hex, left.sparkSession.sparkContext.broadcast([bytes(r[1]) for r in rows]))
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def hit_keys(g: pd.Series) -> pd.Series:
-        return pd.Series([keys[np.asarray(h, dtype=np.int64)] for h in _index_for(shipped).matches(g)], dtype=object)
-
+    shipped = _ship(left.sparkSession, [bytes(r[1]) for r in rows])
+    hit_keys = lambda geom: _met_numbers(shipped, geom, keys)
     if how == "left" and build == "right":
         hits = probe.withColumn(_PFX + "k", F.explode_outer(hit_keys(F.col(probe_geom))))
         return hits.join(F.broadcast(keyed), _PFX + "k", "left")
@@ -621,23 +538,20 @@ def assign_first(df: DataFrame, mask: DataFrame, key_col: str, carry: list, geom
     spark = df.sparkSession
     require_geometry(mask, mask_geom)
     cols = [key_col] + [c for c in carry if c != key_col]
-    stats = mask_stats(mask, mask_geom, cols)
     out_names = [prefix + c for c in cols]
-    if stats.empty:
-        out = df
-        for c, name in zip(cols, out_names):
-            out = out.withColumn(name, F.lit(None).cast(mask.schema[c].dataType))
-        return out
-    if choose_strategy(spark, stats, strategy) == "broadcast":
-        bc, rows = _collect_mask(spark, mask, mask_geom, cols)
+    if choose_strategy(mask, mask_geom, cols, strategy) == "broadcast":
+        rows = mask.select(F.col(mask_geom).alias("g"), *cols).where("g is not null").orderBy(*[F.col(c).asc_nulls_last() for c in cols], "g").collect()
         attrs = spark.createDataFrame(
             [tuple(r[c] for c in cols) + (i,) for i, r in enumerate(rows)],
             T.StructType([T.StructField(n, mask.schema[c].dataType) for c, n in zip(cols, out_names)]
-                         + [T.StructField(_PFX + "k", T.IntegerType())]),
+                         + [T.StructField(_PFX + "k", T.LongType())]),
         )
-        first = F.try_element_at(_match_list_column(bc, F.col(geom_col)), F.lit(1))
-        hit = df.withColumn(_PFX + "k", first)
+        met = _met_numbers(_ship(spark, [bytes(r["g"]) for r in rows]), F.col(geom_col), np.arange(len(rows)))
+        hit = df.withColumn(_PFX + "k", F.try_element_at(met, F.lit(1)))
         return hit.join(F.broadcast(attrs), _PFX + "k", "left").drop(_PFX + "k")
+    stats = mask_stats(mask, mask_geom)
+    if stats.empty:
+        return df.withColumns({name: F.lit(None).cast(mask.schema[c].dataType) for c, name in zip(cols, out_names)})
     named = mask.select(shape_key(mask_geom).alias("b"), *[F.col(c).alias(n) for c, n in zip(cols, out_names)])
     best = shape_pairs(df, mask, geom_col, mask_geom, stats).join(named, "b").groupBy("a").agg(
         F.min(F.struct(*out_names)).alias("best"))
