@@ -126,48 +126,59 @@ def envelope_of(df: DataFrame, geom_col: str = "geometry"):
 # ---------------------------------------------------------------- union
 
 
-@F.pandas_udf(T.BinaryType())
-def _pack_udf(lists: pd.Series) -> pd.Series:
-    out = []
-    for members in lists:
-        geoms = []
-        if members is not None:
-            for data in members:
-                g = G.try_decode_wkb(data)
-                if g is not None:
-                    geoms.append(g)
-        if not geoms:
-            out.append(None)
-            continue
-        polys = []
-        polygonal = True
-        for g in geoms:
-            if g[0] == G.POLYGON:
-                polys.append(g)
-            elif g[0] == G.MULTIPOLYGON:
-                polys.extend(g[1])
-            else:
-                polygonal = False
-        packed = (G.MULTIPOLYGON, polys) if polygonal else (G.COLLECTION, geoms)
-        out.append(G.encode_wkb(packed))
-    return pd.Series(out, dtype=object)
-
-
-def union_agg(df: DataFrame, keys, geom_col: str = "geometry") -> DataFrame:
+_PARTS = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("polygons", T.LongType()), ("polygon_parts", T.BinaryType()), ("others", T.LongType()), ("other_parts", T.BinaryType()))])
+
+
+@F.pandas_udf(_PARTS)
+def _parts_udf(geoms: pd.Series) -> pd.DataFrame:
+    """Each geometry as little-endian WKB of its polygons, or of itself if it has other kinds, with their numbers."""
+    rows = []
+    for data in geoms:
+        geom = G.try_decode_wkb(data)
+        polygons = G.polygons_of(geom) if geom is not None else []
+        if geom is None:
+            rows.append((None,) * 4)
+        elif geom[0] in (G.POLYGON, G.MULTIPOLYGON):
+            rows.append((len(polygons), b"".join(G.encode_wkb((G.POLYGON, p)) for p in polygons), 0, b""))
+        else:
+            rows.append((0, b"", 1, G.encode_wkb(geom)))
+    return pd.DataFrame(rows, columns=["polygons", "polygon_parts", "others", "other_parts"])
+
+
+# Spark would otherwise pack a geometry once for every field that is read.
+_parts_udf = _parts_udf.asNondeterministic()
+
+
+def _header(kind: int, members: Column) -> Column:
+    """The first nine bytes of a little-endian WKB collection."""
+    count = [F.shiftright(members, 8 * n).bitwiseAND(255) for n in range(4)]
+    return F.unhex(F.format_string(f"01{kind:02x}000000%02x%02x%02x%02x", *count))
+
+
+def union_agg(df: DataFrame, keys, geom_col: str = "geometry", parts: int = 32) -> DataFrame:
     """Per group, one geometry covering exactly the points of its members.
 
     Members are packed into a MultiPolygon (or a GeometryCollection when not
     all polygonal); shared borders are not dissolved, so the result is a
     correct mask but its area counts overlaps twice. ``members`` counts the
     readable member geometries; a group with none gets null geometry.
+
+    Members are merged in two steps: first in up to ``parts`` parts of a group,
+    then the parts. Packed geometries merge by joining their bytes, in the JVM.
     """
-    readable = udfs.readable(geom_col)
-    staged = df.select(*keys, F.col(geom_col).alias("__g"), readable.alias("__ok"))
-    grouped = staged.groupBy(*keys).agg(
-        F.sum(F.col("__ok").cast("long")).alias("members"),
-        F.sort_array(F.collect_list(F.when(F.col("__ok"), F.col("__g")))).alias("__parts"),
-    )
-    return grouped.select(*keys, "members", _pack_udf("__parts").alias("geometry"))
+    p = F.col("__p")
+    staged = df.select(*keys, F.pmod(F.xxhash64(geom_col), F.lit(parts)).alias("__part"), _parts_udf(geom_col).alias("__p"))
+    merged = lambda c, order: F.coalesce(F.expr(f"listagg({c}) WITHIN GROUP (ORDER BY {order})"), F.lit(b""))
+    partial = staged.groupBy(*keys, "__part").agg(
+        F.count(p["polygons"]).alias("__members"), F.sum(p["polygons"]).alias("__polygons"), F.sum(p["others"]).alias("__others"),
+        merged("__p.polygon_parts", "__p.polygon_parts").alias("__pp"), merged("__p.other_parts", "__p.other_parts").alias("__op"))
+    whole = partial.groupBy(*keys).agg(
+        F.sum("__members").alias("members"), F.coalesce(F.sum("__polygons"), F.lit(0)).alias("__polygons"), F.coalesce(F.sum("__others"), F.lit(0)).alias("__others"),
+        merged("__pp", "__part").alias("__pp"), merged("__op", "__part").alias("__op"))
+    polygonal = F.concat(_header(G.MULTIPOLYGON, F.col("__polygons")), "__pp")
+    mixed = F.concat(_header(G.COLLECTION, F.col("__polygons") + F.col("__others")), "__pp", "__op")
+    return whole.select(*keys, "members", F.when(F.col("members") > 0, F.when(F.col("__others") == 0, polygonal).otherwise(mixed)).alias("geometry"))
 
 
 # ---------------------------------------------------------------- medians

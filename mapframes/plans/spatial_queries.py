@@ -22,6 +22,7 @@ from mapframes.operators.measures import (
     envelope_of,
     lower_median_by,
 )
+from mapframes.operators.overlaps import overlap_areas
 from mapframes.plans.geometry_queries import parsed_sites
 from mapframes.sources.catalog import read_table
 
@@ -282,6 +283,12 @@ def county_overlap_check(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.where(udfs.interiors_overlap("ga", "gb")).select("county_a", "county_b", "region_a", "region_b")
 
 
+def county_overlap_area(spark: SparkSession, tables: str, least_m2: float = 1.0) -> DataFrame:
+    """Square metres that each two land counties share, from 1 m2: less is only rounding along their border."""
+    areas = overlap_areas(counties(spark, tables).select(F.col("id").alias("county"), "geometry"), "county")
+    return areas.where(F.col("overlap_m2") >= least_m2)
+
+
 def orphan_building_parts(spark: SparkSession, tables: str) -> DataFrame:
     """Building parts whose building is missing or whose shape misses the building."""
     parts = read_table(spark, tables, "building_parts").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from mapframes.sinks.extract import check_write_options, write_extract
 from mapframes.sources.catalog import read_table, register_features
 from mapframes.sources.release import open_release, scan_theme, scan_type, theme_of
 from mapframes.functions import geometry as G
+from mapframes.functions import predicates as P
 
 
 def _rows(df):
@@ -177,6 +179,23 @@ def test_union_keeps_envelope(spark, small):
                        min(m[2] for m in members), max(m[3] for m in members))
 
 
+def test_union_covers_what_its_members_cover(spark):
+    shapes = {"a": ["POLYGON((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 3 1, 3 3, 1 3, 1 1))", "MULTIPOLYGON(((4 0, 6 0, 6 2, 4 0)), ((9 9, 8 9, 8 8, 9 9)))", "POLYGON((0 0, 1 0, 1 1, 0 0))"],
+              "b": ["LINESTRING(0 0, 5 5)", "POLYGON((0 0, 1 0, 1 1, 0 0))", "POINT(3 4)"], None: ["POLYGON EMPTY"], "none": []}
+    rows = [(k, bytearray(G.encode_wkb(G.parse_wkt(t)[1]))) for k, texts in shapes.items() for t in texts]
+    table = spark.createDataFrame(rows + [("a", None), ("none", None), ("none", bytearray(b"\x01"))], "k string, geometry binary")
+    for parts in (1, 2, 32):
+        got = {r.k: r for r in union_agg(table, ["k"], parts=parts).collect()}
+        assert {k: r.members for k, r in got.items()} == {"a": 3, "b": 3, None: 1, "none": 0} and got["none"].geometry is None
+        assert G.decode_wkb(got["a"].geometry)[0] == G.MULTIPOLYGON and len(G.decode_wkb(got["a"].geometry)[1]) == 4
+        assert G.decode_wkb(got["b"].geometry)[0] == G.COLLECTION
+        pick = np.random.default_rng(0)
+        points = np.round(pick.uniform(-1, 10, (400, 2)) * 2) / 2
+        for k in ("a", "b"):
+            members = [P.points_meet(*points.T, P.Shape(G.parse_wkt(t)[1])) for t in shapes[k]]
+            assert (P.points_meet(*points.T, P.Shape(G.decode_wkb(got[k].geometry))) == np.any(members, axis=0)).all()
+
+
 def test_reconciliation_and_quarantine(spark, small):
     rec = {r.type: r for r in XJ.extract_reconciliation(spark, small).collect()}
     for r in rec.values():
