@@ -10,9 +10,15 @@ written back to the right partition.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapframes.sources.alignment import same_shape, union_aligned
+
 # Feature type -> theme of the release's registry.
 TYPE_THEMES = {
     "address": "addresses",
@@ -85,14 +91,65 @@ def read_tag(df: DataFrame) -> tuple:
     return theme, type_
 
 
+def _type_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The ``type=`` folders of a theme."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(f.getPath().toString() for f in found if f.isDirectory() and f.getPath().getName().startswith("type="))
+
+
+def _types_conflict(error: Exception) -> bool:
+    """Whether Spark gave up because files hold different types in one column."""
+    return "CANNOT_MERGE_SCHEMAS" in str(error)
+
+
+def _mergeable(read, files: list[str]) -> list[tuple[DataFrame, list[str]]]:
+    """The files in groups whose schemas Spark can merge, each with its scan.
+
+    Where types conflict, the files are halved and tried again. Files written
+    together lie next to each other, so few attempts are needed.
+    """
+    try:
+        return [(read(files), files)]
+    except (PySparkException, Py4JJavaError) as e:
+        if len(files) == 1 or not _types_conflict(e):
+            raise
+    half = len(files) // 2
+    return _mergeable(read, files[:half]) + _mergeable(read, files[half:])
+
+
+def _scan_by_name(read, folder: str) -> list[DataFrame]:
+    """Scans that cover a folder, one for every set of files whose columns agree in type."""
+    try:
+        return [read([folder])]
+    except (PySparkException, Py4JJavaError) as e:
+        if not _types_conflict(e):
+            raise
+    files = sorted(map(unquote, read([folder], merge=False).inputFiles()))
+    groups: list = []
+    for table, some in _mergeable(read, files):
+        types = {f.name: f.dataType for f in table.schema}
+        for known, held in groups:
+            if all(same_shape(known.get(name, kind), kind) for name, kind in types.items()):
+                known.update(types)
+                held.extend(some)
+                break
+        else:
+            groups.append((types, list(some)))
+    return [read(held) for _, held in groups]
+
+
 def open_release(spark: SparkSession, root: str, type_: str | None, theme: str | None = None,
-                 union_by_name: bool | None = None, filename: bool = False,
+                 union_by_name: bool = False, filename: bool = False,
                  hive_partitioning: bool = True, options: dict | None = None) -> DataFrame:
     """Lazily open one feature type, or every type of a theme (``type_='*'``).
 
-    * ``union_by_name``: align files whose column sets differ by name and fill
-      gaps with null. Off by default for one type and on for a whole theme,
-      where types differ in schema.
+    * A type's columns come from one of its files, so that opening it reads one
+      footer. The types of a theme are aligned by name, with null for what a
+      type lacks.
+    * ``union_by_name``: read the columns of every file, for types whose files
+      differ: gaps are filled with null and numbers widened, so that int and
+      bigint files open as bigint. Types that have nothing in common are an error.
     * ``filename``: add each row's source file path as ``filename``.
     * ``hive_partitioning``: when off, the ``theme`` and ``type`` columns are
       not added from the path.
@@ -103,20 +160,20 @@ def open_release(spark: SparkSession, root: str, type_: str | None, theme: str |
 
     mapframes.ship(spark)
     root = root.rstrip("/")
-    path = f"{root}/theme={theme}" if type_ == "*" else f"{root}/theme={theme}/type={type_}"
-    if union_by_name is None:
-        union_by_name = type_ == "*"
-    reader = spark.read.options(**(options or {}))
-    if union_by_name:
-        reader = reader.option("mergeSchema", "true")
-    if hive_partitioning:
-        reader = reader.option("basePath", root)
-    df = reader.parquet(path)
-    if not hive_partitioning:
-        df = df.drop(*[c for c in ("theme", "type") if c in df.columns])
-    if filename:
-        df = df.withColumn("filename", F.col("_metadata.file_path"))
-    return tag(df, theme, type_)
+    path = f"{root}/theme={theme}"
+    folders = _type_folders(spark, path) if type_ == "*" else [f"{path}/type={type_}"]
+
+    def read(paths: list[str], merge: bool = union_by_name) -> DataFrame:
+        reader = spark.read.options(**(options or {})).option("mergeSchema", str(merge).lower())
+        if hive_partitioning:
+            reader = reader.option("basePath", root)
+        df = reader.parquet(*paths)
+        if not hive_partitioning:
+            df = df.drop(*[c for c in ("theme", "type") if c in df.columns])
+        return df.withColumn("filename", F.col("_metadata.file_path")) if filename else df
+
+    tables = [t for folder in folders or [path] for t in (_scan_by_name(read, folder) if union_by_name else [read([folder])])]
+    return tag(tables[0] if len(tables) == 1 else union_aligned(tables), theme, type_)
 
 
 def scan_type(spark: SparkSession, root: str, type_: str, theme: str | None = None, **kwargs) -> DataFrame:
