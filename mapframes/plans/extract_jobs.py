@@ -22,6 +22,7 @@ from mapframes.plans.geometry_queries import split_quarantine
 from mapframes.sinks.extract import (
     _hadoop_fs,
     folder_is_empty,
+    in_curve_order,
     new_scratch_folder,
     snapshot,
     write_extract,
@@ -180,7 +181,8 @@ def theme_window_extract(spark: SparkSession, tables: str, theme: str, window, o
 
     Arguments are checked before any data is read. Files are written to a
     staging folder beside the target and moved into place only when the
-    whole write succeeded, so a failure leaves no partial folder.
+    whole write succeeded, so a failure leaves no partial folder. Rows that are
+    close on the ground lie close together, for later box filters.
     """
     window = check_window(window)
     if not theme:
@@ -196,7 +198,7 @@ def theme_window_extract(spark: SparkSession, tables: str, theme: str, window, o
     try:
         for t in parts:
             kept = filter_bbox(t.where(F.col("theme") == theme), window)
-            write_partitions(kept, staging, overwrite=True)
+            write_partitions(in_curve_order(kept), staging, overwrite=True)
         _, target_path = _hadoop_fs(spark, output_dir)
         if fs.exists(target_path):
             for status in fs.listStatus(staging_path):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapframes.sources.release import read_tag
@@ -89,8 +89,33 @@ def restore_partition_columns(df: DataFrame, theme: str | None = None, type_: st
     return df
 
 
+def _spread_bits(number: Column) -> Column:
+    """The 16 lowest bits of a number, with a zero after each."""
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        number = number.bitwiseOR(F.shiftleft(number, shift)).bitwiseAND(F.lit(mask).cast("long"))
+    return number
+
+
+def curve_position(bbox_col: str = "bbox") -> Column:
+    """Where a box's middle lies along a Z-order curve over the earth, null without a box.
+
+    Places close on the curve are close on the ground. A step is about 600 m at most.
+    """
+    box = F.col(bbox_col)
+    place = lambda low, high, span: F.floor(((low + high) / 2 / span + 0.5) * 65536)
+    cell = lambda *box: F.when(place(*box) < 0, 0).when(place(*box) > 65535, 65535).otherwise(place(*box)).cast("long")
+    x, y = cell(box["xmin"], box["xmax"], 360.0), cell(box["ymin"], box["ymax"], 180.0)
+    return _spread_bits(x).bitwiseOR(F.shiftleft(_spread_bits(y), 1))
+
+
+def in_curve_order(df: DataFrame, bbox_col: str = "bbox") -> DataFrame:
+    """The rows dealt to partitions by ranges of the curve, and sorted along it in each."""
+    keys = [F.col(c) for c in ("theme", "type") if c in df.columns]
+    return df.repartitionByRange(*keys, curve_position(bbox_col)).sortWithinPartitions(*keys, curve_position(bbox_col))
+
+
 def write_extract(df: DataFrame, output_dir: str, overwrite: bool = False, options: dict | None = None,
-                  theme: str | None = None, type_: str | None = None) -> DataFrame:
+                  theme: str | None = None, type_: str | None = None, curve_order: bool = False) -> DataFrame:
     """Write ``df`` partitioned by theme and type, then return a lazy scan of the copy.
 
     * The folder is created when missing. A non-empty folder is refused
@@ -101,8 +126,13 @@ def write_extract(df: DataFrame, output_dir: str, overwrite: bool = False, optio
       ``overwrite`` the old rows of that partition go, and a file without rows
       keeps the columns.
     * The scan holds the partitions just written, not their neighbours.
+    * With ``curve_order``, rows that are close on the ground are written close
+      together, at the price of one shuffle: a box filter on the copy then skips
+      most of its row groups. It needs a stored ``bbox``.
     """
     df = restore_partition_columns(df, theme, type_)
+    if curve_order:
+        df = in_curve_order(df)
     written = write_partitions(df, output_dir, overwrite, options)
     reader = df.sparkSession.read.schema(df.schema).option("basePath", output_dir)
     return reader.parquet(*written).select(*[F.col(f"`{c}`") for c in df.columns])
