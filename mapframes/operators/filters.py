@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from decimal import ROUND_HALF_EVEN, Decimal
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -91,16 +92,17 @@ def envelope_condition(env: Column, window) -> Column:
 def filter_bbox(df: DataFrame, window, bbox_col: str = "bbox", geom_col: str = "geometry") -> DataFrame:
     """Rows whose stored box overlaps the window; no exact test, no clipping.
 
-    A null box fails. When the table has no box column, each row's envelope
+    Several windows may be given as a list; a row then has to overlap one of
+    them. A null box fails. When the table has no box column, each row's envelope
     is derived from its WKB instead, and null or unreadable geometry fails.
     """
-    window = check_window(window)
+    windows = [check_window(w) for w in (window if isinstance(window, list) else [window])]
     if bbox_col in df.columns:
-        return df.where(bbox_condition(df, window, bbox_col))
+        return df.where(reduce(Column.__or__, [bbox_condition(df, w, bbox_col) for w in windows]))
     if geom_col not in df.columns:
         raise ValueError(f"table has neither '{bbox_col}' nor '{geom_col}'")
     env = udfs.envelope(geom_col)
-    return df.where(F.coalesce(envelope_condition(env, window), F.lit(False)))
+    return df.where(F.coalesce(reduce(Column.__or__, [envelope_condition(env, w) for w in windows]), F.lit(False)))
 
 
 def literal_geometries(geoms) -> list:

@@ -78,23 +78,33 @@ def catchment_columns(xmin: Column, ymin: Column, xmax: Column, ymax: Column, me
     )
 
 
-def catchment_box(window, metres: float) -> tuple:
-    """The catchment of a fixed box, computed on the driver from four numbers."""
+def catchment_windows(window, metres: float) -> list[tuple]:
+    """Windows for ``filter_bbox`` that hold every point within ``metres`` of a fixed box.
+
+    There are two where this crosses the antimeridian, one on either side of it.
+    """
     xmin, ymin, xmax, ymax = window
     a = metres / EARTH_RADIUS_M
     dlat = math.degrees(a)
     y0 = max(ymin - dlat, -90.0)
     y1 = min(ymax + dlat, 90.0)
-    p = math.radians(max(abs(y0), abs(y1)))
-    cosp = math.cos(p)
+    cosp = math.cos(math.radians(max(abs(y0), abs(y1))))
     ratio = math.sin(a) / cosp if cosp > 0 else float("inf")
-    if ratio > 1.0:
-        return (-180.0, y0, 180.0, y1)
-    dlon = math.degrees(math.asin(ratio))
+    dlon = math.degrees(math.asin(ratio)) if ratio <= 1.0 else 180.0
     x0, x1 = xmin - dlon, xmax + dlon
-    if x0 < -180.0 or x1 > 180.0:
-        return (-180.0, y0, 180.0, y1)
-    return (x0, y0, x1, y1)
+    if x1 - x0 >= 360.0:
+        return [(-180.0, y0, 180.0, y1)]
+    if x0 < -180.0:
+        return [(-180.0, y0, x1, y1), (x0 + 360.0, y0, 180.0, y1)]
+    if x1 > 180.0:
+        return [(x0, y0, 180.0, y1), (-180.0, y0, x1 - 360.0, y1)]
+    return [(x0, y0, x1, y1)]
+
+
+def catchment_box(window, metres: float) -> tuple:
+    """The catchment of a fixed box as one box, which spans all longitudes if it crosses the antimeridian."""
+    windows = catchment_windows(window, metres)
+    return windows[0] if len(windows) == 1 else (-180.0, windows[0][1], 180.0, windows[0][3])
 
 
 def catchment_bbox(df: DataFrame, metres: float, geom_col: str = "geometry", keep=("id",)) -> DataFrame:

@@ -17,8 +17,8 @@ from mapframes.operators.filters import filter_bbox, filter_geometry, search_nam
 from mapframes.operators.measures import (
     ONE_MILE_M,
     TEN_MILES_M,
-    catchment_box,
     catchment_columns,
+    catchment_windows,
     envelope_of,
     lower_median_by,
 )
@@ -327,8 +327,7 @@ def airports_in_catchment(spark: SparkSession, tables: str, region: str = "XB-02
         return places.where(F.lit(False)).select(
             "id", F.col("names.primary").alias("primary_name"), "confidence", "geometry"
         )
-    box = catchment_box(env, metres)
-    kept = filter_bbox(places, box).where(F.col("categories.primary") == "airport")
+    kept = filter_bbox(places, catchment_windows(env, metres)).where(F.col("categories.primary") == "airport")
     if name is not None:
         kept = kept.where(F.col("names.primary") == name)
     return kept.select("id", F.col("names.primary").alias("primary_name"), "confidence", "geometry")
@@ -355,6 +354,5 @@ def rail_lines_between_landmarks(spark: SparkSession, tables: str, region: str =
     env = envelope_of(landmarks)
     if env is None:
         return segments.where(F.lit(False)).select(*cols)
-    box = catchment_box(env, ONE_MILE_M)
-    rail = filter_bbox(segments, box).where(F.col("subtype") == "rail")
+    rail = filter_bbox(segments, catchment_windows(env, ONE_MILE_M)).where(F.col("subtype") == "rail")
     return search_names(rail, ["Metro", "Blue"]).select(*cols)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mapframes.operators.filters import check_window, filter_bbox
-from mapframes.operators.measures import catchment_box, lower_median_by, union_agg
+from mapframes.operators.measures import catchment_box, catchment_windows, great_circle_m, lower_median_by, union_agg
 from mapframes.plans import attribute_queries as AQ
 from mapframes.plans import extract_jobs as XJ
 from mapframes.plans import geometry_queries as GQ
@@ -160,6 +160,21 @@ def test_catchment_contains_buffer_points():
     assert catchment_box((0, 89.99, 1, 89.99), 16_093.4)[0] == -180.0
 
 
+@pytest.mark.parametrize("place, metres", [((179.95, 60.0), 20_000), ((-179.9, -10.0), 50_000), ((10.0, 50.0), 16_093.4), ((0.0, 89.9), 50_000)])
+def test_catchment_across_the_antimeridian(spark, place, metres):
+    """Windows hold every place within reach, and the scan gets them as filters."""
+    windows = catchment_windows((*place, *place), metres)
+    pick = np.random.default_rng(1)
+    near = np.column_stack([place[0] + pick.normal(scale=1.5, size=2000), place[1] + pick.normal(scale=0.5, size=2000).clip(-9, 90 - place[1])])
+    near[:, 0] = (near[:, 0] + 180) % 360 - 180
+    table = spark.createDataFrame([(x, y, (x, x, y, y)) for x, y in near.tolist()], "x double, y double, bbox struct<xmin:double,xmax:double,ymin:double,ymax:double>")
+    reached = great_circle_m(F.lit(place[0]), F.lit(place[1]), F.col("x"), F.col("y")) <= metres
+    kept = filter_bbox(table, windows)
+    assert kept.where(reached).count() == table.where(reached).count() > 0
+    assert len(windows) == 1 + (abs(place[0]) > 179)
+    assert len(windows) == 1 or kept.count() < table.count() / 2
+
+
 def test_lower_median_matches_sorting(spark):
     values = [1.0, 2.0, 2.0, 3.5, 9.0, 9.0, 10.0, 2.5]
     df = spark.createDataFrame([("k", v) for v in values] + [("j", 4.0)], "k string, v double")
