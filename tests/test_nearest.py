@@ -6,9 +6,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from mapframes.functions import geometry as G
 from mapframes.functions.geometry import EARTH_RADIUS_M
+from mapframes.operators import nearest
 from mapframes.operators.nearest import nearest_places
 from mapframes.plans.addresses import site_reverse_geocode
 from mapframes.plans.network_queries import road_distance_to_hospital
@@ -40,6 +42,24 @@ def test_nearest_places_match_brute_force(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("far", [0.0005, 3.0])
+def test_sites_beside_a_crowd_meet_few_places(spark, monkeypatch, far):
+    """Sites just across a cell border from 20,000 places, or far from them, go through the cells step by step."""
+    pick = random.Random(8)
+    places = [(i, -32 + pick.random() * 0.05, 32 + pick.random() * 0.05) for i in range(20_000)]
+    sites = [(i, -32 - far - pick.random() * 0.001, 32 - far + pick.random() * 0.05) for i in range(50)]
+    written = []
+    kept = nearest.materialize
+    monkeypatch.setattr(nearest, "materialize", lambda df, label: written.append((label, kept(df, label))) or written[-1][1])
+    got = {r.site_id: r.distance_m for r in nearest_places(
+        spark.createDataFrame(sites, "site_id long, x double, y double"), spark.createDataFrame(places, "id long, x double, y double"), "site_id").collect()}
+    assert got == {s[0]: pytest.approx(min(metres(s[1:], p[1:]) for p in places), abs=1e-3) for s in sites}
+    cells = dict(written)["cells"]
+    met = sum(df.where("not crowded").join(cells, ["level", "cx", "cy"]).agg(F.coalesce(F.sum("places"), F.lit(0))).first()[0]
+              for label, df in written if label == "near")
+    assert met <= 50 * nearest.MOST_PLACES
+
+
 def _point(wkb):
     geom = G.try_decode_wkb(wkb)
     return None if geom is None or geom[0] != G.POINT or geom[1] is None else tuple(geom[1].tolist())
