@@ -21,6 +21,10 @@ from mapframes.operators.ways import BLOCK_NODES, shortest_ways
 from mapframes.sources.catalog import read_table
 
 
+#: Edges whose components one task finds at a time, in some hundred MB.
+LOCAL_EDGES = 1_000_000
+
+
 def _cut(df: DataFrame) -> DataFrame:
     from mapframes.sinks.extract import materialize
 
@@ -114,37 +118,34 @@ def _local_roots(batches):
     yield pd.DataFrame({"node": names, "root": names[roots]})
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """Smallest node id of each node's component.
 
-    Each round runs union-find inside every partition of the edge list (an
-    Arrow-batched task per partition), labels each node with the smallest
-    root it received, and keeps only the edges that join roots from
-    different partitions. The edge list shrinks quickly, so few rounds are
-    needed; the per-round label maps are then composed with joins. Every
-    round's output is written to the shared checkpoint folder.
+    In each round every node joins whichever of itself and its neighbours comes
+    first in a random order that is new each time (Boegeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). What is joined stays connected, and a
+    fixed share of the nodes goes on average, in long chains too, so the rounds grow with
+    the logarithm of the edges. Once at most ``local_edges`` are left, one task
+    finds their components. Every round's output is written to the shared checkpoint folder.
     """
-    current = edges.select(F.col("a"), F.col("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    current = _cut(current)
-    maps = []
-    while current.limit(1).count() > 0:
-        roots = current.mapInPandas(_local_roots, "node string, root string")
-        roots = _cut(roots)
-        label = roots.groupBy("node").agg(F.min("root").alias("label"))
-        label = _cut(label)
-        maps.append(label)
-        linked = roots.join(label, "node").where(F.col("root") != F.col("label"))
-        current = _cut(linked.select(F.col("root").alias("a"), F.col("label").alias("b")).distinct())
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for m in maps:
-        step = m.select(F.col("node").alias("mnode"), F.col("label").alias("mlabel"))
-        labels = labels.join(step, F.col("label") == F.col("mnode"), "left").select(
-            "node", F.coalesce(F.col("mlabel"), F.col("label")).alias("label")
-        )
-        labels = _cut(labels)
-    return labels
+    def tidy(pairs: DataFrame) -> DataFrame:
+        return _cut(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    current = tidy(edges.select("a", "b"))
+    joined = []
+    while current.count() > local_edges:
+        place = lambda c: F.struct(F.xxhash64(c, F.lit(len(joined))), F.col(c).alias("node"))
+        both = current.unionAll(current.select("b", "a"))
+        joined.append(_cut(both.groupBy("a").agg(F.min(place("b")).alias("first")).select(
+            F.col("a").alias("node"), F.least(place("a"), F.col("first"))["node"].alias("root"))))
+        ends = [joined[-1].toDF(c, f"{c}_root") for c in ("a", "b")]
+        current = tidy(current.join(ends[0], "a").join(ends[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    roots = _cut(current.repartition(1).mapInPandas(_local_roots, "node string, root string"))
+    for step in reversed(joined):
+        later = roots.toDF("root", "last")
+        roots = _cut(step.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root")))
+    labels = _cut(nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+    return labels.join(labels.groupBy("root").agg(F.min("node").alias("label")), "root").select("node", "label")
 
 
 def road_network_components(spark: SparkSession, tables: str) -> DataFrame:

@@ -283,3 +283,18 @@ def test_division_ancestry_matches_walking_parents(spark, small):
             cur, depth = p, depth + 1
     got = {r.id: (r.root_id, r.depth) for r in NQ.division_ancestry(spark, small).collect()}
     assert got == expected
+
+
+def test_long_chains_need_few_rounds(spark, monkeypatch):
+    """A chain of 10,000 links over 64 partitions, beside a star and a ring."""
+    pick = np.random.default_rng(2)
+    names = [f"{v:05}" for v in pick.permutation(12_000)]
+    chain, star, ring = names[:10_001], names[10_001:11_000], names[11_000:11_900]
+    edges = [*zip(chain, chain[1:]), *((star[0], s) for s in star[1:]), *zip(ring, ring[1:] + ring[:1]), (names[-1], names[-1])]
+    table = spark.createDataFrame([edges[i] for i in pick.permutation(len(edges))], "a string, b string").repartition(64)
+    rounds = []
+    kept = NQ._cut
+    monkeypatch.setattr(NQ, "_cut", lambda df: rounds.append(df.columns) or kept(df))
+    got = {r.node: r.label for r in NQ.connected_components(spark.createDataFrame([(n,) for n in names], "node string"), table, local_edges=50).collect()}
+    assert got == {n: min(group) for group in (chain, star, ring, *([n] for n in names[11_900:])) for n in group}
+    assert rounds.count(["a", "b"]) <= 20
