@@ -11,8 +11,9 @@ word has the share of training words seen once.
 The model can be as large as the corpus, so no task holds all of it. Documents
 are dealt into blocks of bounded size. Each block sends its distinct n-grams,
 sorted and packed by ranges of their hashes, to the task that counts a range
-over all blocks, and gets back the counts in the same order. It then holds the
-part of the automaton that its own texts can reach.
+over all blocks, and gets back the counts in the same order. From these it builds
+the states and arcs that its own texts can reach. Then all texts move through the
+automaton together, a word at each step.
 """
 
 from __future__ import annotations
@@ -28,14 +29,49 @@ from mapframes.llm.words import mix, word_hashes
 ORDER = 3
 PRIOR = 300.0
 BLOCK_BYTES = 10 << 20
+#: Texts are cut into stretches of so many words that move through the automaton side by side.
+STRETCH = 512
 _END = mix(np.array([0xE0D], dtype=np.uint64))[0]
 _COUNTS = "block long, part long, keys binary, counts binary, tokens long, types long, once long"
 
 
+def _pack(keys: np.ndarray, width: int) -> bytes:
+    """Sorted numbers of some bits: the lower bytes as they are, and the rest as steps in a row of bits."""
+    spare = width - len(keys).bit_length() - 3
+    low = min(7, max(0, -(-spare // 8)))
+    steps = (keys >> np.uint64(8 * low)).astype(np.int64) + np.arange(len(keys))
+    row = np.zeros(int(steps[-1]) + 1, dtype=np.uint8)
+    row[steps] = 1
+    lower = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :low]
+    return bytes([low]) + lower.T.tobytes() + np.packbits(row).tobytes()
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    low = data[0]
+    keys = np.zeros((n, 8), dtype=np.uint8)
+    keys[:, :low] = np.frombuffer(data, np.uint8, n * low, 1).reshape(low, n).T
+    steps = np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8, -1, 1 + n * low))) - np.arange(n)
+    return keys.view("<u8").ravel() + (steps.astype(np.uint64) << np.uint64(8 * low))
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, after the number of these bytes."""
+    kind = np.min_scalar_type(int(counts.max()))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _widen(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=f"u{data[0]}", offset=1)
+
+
 class _Block:
-    """The n-grams of one block's texts; each text ends with an end token."""
+    """The n-grams of one block's texts; each text ends with an end token.
+
+    ``keys`` holds the ``width`` first bits of their hashes, ``index`` which key each n-gram has, and ``at`` where
+    it ends, for words first and then for longer ones.
+    """
 
-    def __init__(self, texts: pa.ChunkedArray, order: int):
+    def __init__(self, texts: pa.ChunkedArray, order: int, width: int):
         words, counts = word_hashes(pa.concat_arrays(texts.cast(pa.large_string()).chunks))
         ends = np.cumsum(counts)
         tokens = np.insert(words, ends, _END)
@@ -43,37 +79,117 @@ class _Block:
         self.starts = np.cumsum(self.lengths) - self.lengths
         place = np.arange(len(tokens)) - np.repeat(self.starts, self.lengths)
         # The lowest bit tells words from longer n-grams.
-        levels, self.at, run = [tokens | np.uint64(1)], [np.arange(len(tokens))], tokens
+        short = lambda hashes: hashes >> np.uint64(64 - width)
+        levels, self.at, run = [short(tokens) | np.uint64(1)], [np.arange(len(tokens))], tokens
         for n in range(1, order):
             run = mix(run[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[n:])
             at = np.flatnonzero(place >= n)
-            levels.append(run[at - n] & ~np.uint64(1))
+            levels.append(short(run[at - n]) & ~np.uint64(1))
             self.at.append(at)
         self.sizes = [len(x) for x in levels]
         self.keys, self.index = np.unique(np.concatenate(levels), return_inverse=True)
 
-    def parts(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    def parts(self, bits: int, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ranges of hashes that occur, and where each begins in ``keys``."""
-        part = self.keys >> np.uint64(64 - bits) if bits else np.zeros(len(self.keys), dtype=np.uint64)
-        return np.unique(part, return_index=True)
+        return np.unique(self.keys >> np.uint64(width - bits), return_index=True)
+
+
+class _Automaton:
+    """States and arcs that a block's texts can reach, from the counts of its n-grams.
+
+    A state is the key of a context seen in training, and the last one is the root.
+    """
+
+    def __init__(self, block: _Block, totals: np.ndarray, corpus: dict, prior: float):
+        root, levels = len(totals), np.split(block.index, np.cumsum(block.sizes)[:-1])
+        tokens = corpus["tokens"]
+        self.new_word = (corpus["once"] + 1) / (tokens + 2)
+        self.failure = np.full(root + 1, root)
+        self.miss = np.zeros(root + 1)
+        self.miss[:root] = np.log10(prior / (totals + prior))
+        chance, arcs = np.zeros(root), []
+        ending = np.full(block.sizes[0], root)
+        for n, (at, keys) in enumerate(zip(block.at, levels)):
+            # Each n-gram once, where it comes first, if training has it.
+            own, first = np.unique(keys, return_index=True)
+            seen = totals[own] > 0
+            own, first = own[seen], first[seen]
+            place = at[first]
+            if n == 0:
+                context = np.full(len(own), root)
+                chance[own] = (1 - self.new_word) * totals[own] / max(tokens, 1)
+            else:
+                context, shorter = ending[place - 1], ending[place]
+                chance[own] = (totals[own] + prior * chance[shorter]) / (totals[context] + prior)
+                self.failure[own] = shorter
+            # The longest n-grams lead to the state of their last words.
+            target = own if n < len(levels) - 1 or n == 0 else ending[place]
+            arcs.append((context * (root + 1) + levels[0][place], np.log10(chance[own]), target))
+            ending = np.full(block.sizes[0], root)
+            ending[at] = keys
+        keys, weight, target = (np.concatenate(c) for c in zip(*arcs))
+        by = np.argsort(keys)
+        self.arcs, self.weight, self.target, self.root = keys[by], weight[by], target[by], root
+        if len(levels) == 1:
+            self.target = np.full(len(by), root)
+
+    def follow(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next state of each text after its next word, and the log10 probability of that word."""
+        state, score = state.copy(), np.zeros(len(state))
+        waiting = np.arange(len(state))
+        while len(waiting):
+            sought = state[waiting] * (self.root + 1) + word[waiting]
+            arc = np.minimum(np.searchsorted(self.arcs, sought), max(0, len(self.arcs) - 1))
+            found = self.arcs[arc] == sought if len(self.arcs) else np.zeros(len(waiting), dtype=bool)
+            score[waiting[found]] += self.weight[arc[found]]
+            failed = waiting[~found]
+            at_root = state[failed] == self.root
+            state[waiting[found]] = self.target[arc[found]]
+            score[failed[at_root]] += np.log10(self.new_word)
+            waiting = failed[~at_root]
+            score[waiting] += self.miss[state[waiting]]
+            state[waiting] = self.failure[state[waiting]]
+        return state, score
+
+    def traverse(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+        """The log10 probability of every word, in one pass from left to right.
+
+        A state depends on the last ``order`` - 1 words only, so a stretch within a text begins that many words early.
+        """
+        pieces = -(-lengths // STRETCH)
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        place = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
+        early = np.minimum(place, order - 1)
+        begin, end = starts[text] + place - early, starts[text] + np.minimum(place + STRETCH, lengths[text])
+        by = np.argsort(begin - end, kind="stable")
+        begin, end, early = begin[by], end[by], early[by]
+        state, scores = np.full(len(begin), self.root), np.zeros(len(words))
+        for step in range(int((end - begin).max())):
+            # The longest stretches come first, so those that go on are at the front.
+            going = int(np.searchsorted(begin - end, -step))
+            at = begin[:going] + step
+            state[:going], score = self.follow(state[:going], words[at])
+            counted = step >= early[:going]
+            scores[at[counted]] = score[counted]
+        return scores
 
 
-def _counter(order: int, bits: int):
+def _counter(order: int, bits: int, width: int):
     def count(documents: pa.Table) -> pa.Table:
-        block = _Block(documents.column("text"), order)
+        block = _Block(documents.column("text"), order, width)
         training = ~np.array(documents.column("held_out").to_pylist(), dtype=bool)
         by_token = np.repeat(training, block.lengths)
         weights = np.concatenate([by_token[at] for at in block.at])
         counts = np.bincount(block.index, weights=weights, minlength=len(block.keys)).astype(np.uint32)
-        part, begin = block.parts(bits)
+        part, begin = block.parts(bits, width)
         end = [*begin[1:], len(block.keys)]
         number = documents.column("block")[0].as_py()
         n = len(part)
         nothing = pa.nulls(n, pa.int64())
+        packed = [_pack(block.keys[a:b] - (p << np.uint64(width - bits)), width - bits) for p, a, b in zip(part, begin, end)]
         return pa.table({
-            "block": pa.array([number] * n, pa.int64()), "part": pa.array(part.astype(np.int64)),
-            "keys": pa.array([block.keys[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
-            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
+            "block": pa.array([number] * n, pa.int64()), "part": pa.array(part.astype(np.int64)), "keys": pa.array(packed, pa.binary()),
+            "counts": pa.array([_narrow(counts[a:b]) for a, b in zip(begin, end)], pa.binary()),
             "tokens": nothing, "types": nothing, "once": nothing})
 
     return count
@@ -81,15 +197,14 @@ def _counter(order: int, bits: int):
 
 def _total(part: pa.Table) -> pa.Table:
     """Add up a range's counts over all blocks and answer each block in its own order."""
-    keys = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in part.column("keys")]
-    counts = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint32) for x in part.column("counts")])
-    found, index = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(index, weights=counts, minlength=len(found)).astype(np.uint64)
+    counts = [_widen(x.as_py()) for x in part.column("counts")]
+    ends = np.cumsum([len(c) for c in counts])
+    keys = np.concatenate([_unpack(x.as_py(), len(c)) for x, c in zip(part.column("keys"), counts)])
+    found, index = np.unique(keys, return_inverse=True)
+    totals = np.bincount(index, weights=np.concatenate(counts), minlength=len(found)).astype(np.uint64)
     words = totals[(found & np.uint64(1)) == 1]
-    narrow = np.min_scalar_type(int(totals.max()))
-    ends = np.cumsum([len(k) for k in keys])
-    answers = [x.astype(narrow).tobytes() for x in np.split(totals[index], ends[:-1])]
-    n = len(keys)
+    answers = [_narrow(x) for x in np.split(totals[index], ends[:-1])]
+    n = len(counts)
     number = part.column("part")[0].as_py()
     nothing = pa.nulls(n, pa.binary())
     # The first row also carries what the range adds to the totals of the corpus.
@@ -100,34 +215,24 @@ def _total(part: pa.Table) -> pa.Table:
         "once": first((words == 1).sum())})
 
 
-def _scorer(order: int, bits: int, prior: float):
+def _scorer(order: int, width: int, prior: float):
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(documents.column("text"), order)
-        part, begin = block.parts(bits)
-        sizes = dict(zip(part.tolist(), np.diff([*begin, len(block.keys)]).tolist()))
+        block = _Block(documents.column("text"), order, width)
         rows = sorted(zip(answers.column("part").to_pylist(), answers.column("counts").to_pylist()))
-        totals = np.concatenate([
-            np.frombuffer(data, dtype=f"u{len(data) // sizes[p]}").astype(np.float64) for p, data in rows])
-        by_level = np.split(totals[block.index], np.cumsum(block.sizes)[:-1])
-        tokens, types, once = (answers.column("corpus")[0].as_py()[k] for k in ("tokens", "types", "once"))
-
-        words = by_level[0]
-        new_word = (once + 1) / (tokens + 2)
-        chance = np.where(words > 0, (1 - new_word) * words / max(tokens, 1), new_word)
-        context = words
-        for at, counts in zip(block.at[1:], by_level[1:]):
-            seen = context[at - 1]
-            chance[at] = (counts + prior * chance[at]) / (seen + prior)
-            context = np.zeros(len(words))
-            context[at] = counts
+        totals = np.concatenate([_widen(data) for _, data in rows]).astype(np.float64)
+        corpus = answers.column("corpus")[0].as_py()
+        word = block.index[: block.sizes[0]]
+        automaton = _Automaton(block, totals, corpus, prior)
+        scores = automaton.traverse(word, block.starts, block.lengths, order)
+        words = totals[word]
         add = lambda x: np.add.reduceat(x, block.starts)
         return pa.table({
             "doc_id": documents.column("doc_id"), "held_out": documents.column("held_out"),
             "n_tokens": pa.array(block.lengths.astype(np.int64)),
             "n_known": pa.array(add((words > 0).astype(np.int64))),
-            "train_tokens": pa.array([tokens] * len(block.lengths), pa.int64()),
-            "base_score": pa.array(add(np.log10((words + 1) / (tokens + types + 1)))),
-            "score": pa.array(add(np.log10(chance)))})
+            "train_tokens": pa.array([corpus["tokens"]] * len(block.lengths), pa.int64()),
+            "base_score": pa.array(add(np.log10((words + 1) / (corpus["tokens"] + corpus["types"] + 1)))),
+            "score": pa.array(add(scores))})
 
     return score
 
@@ -147,16 +252,19 @@ def score_texts(documents: DataFrame, order: int = ORDER, prior: float = PRIOR,
     mapframes.ship(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    bits = (4 * blocks - 1).bit_length()
+    # A task that counts a range of hashes holds about as many n-grams as two blocks.
+    bits = (blocks // 2).bit_length()
+    # Of so many bits, one n-gram in a million or fewer shares its hash with another.
+    width = min(62, max(bits, int(size).bit_length() + 18))
     dealt = documents.select(
         F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
-    counted = dealt.groupBy("block").applyInArrow(_counter(order, bits), _COUNTS)
+    counted = dealt.groupBy("block").applyInArrow(_counter(order, bits, width), _COUNTS)
     totals = counted.groupBy("part").applyInArrow(_total, _COUNTS)
     corpus = totals.agg(F.struct(*[F.sum(c).alias(c) for c in ("tokens", "types", "once")]).alias("corpus"))
     answers = totals.select("block", "part", "counts").withColumn("corpus", corpus.scalar())
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _scorer(order, bits, prior),
+        _scorer(order, width, prior),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

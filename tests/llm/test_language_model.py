@@ -6,9 +6,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from mapframes.llm.language_model import PRIOR, score_documents, score_texts
+from mapframes.llm.language_model import PRIOR, _pack, _unpack, score_documents, score_texts
 
 
 def _tokens(text):
@@ -46,6 +47,8 @@ def test_scores(spark, order):
     words = ["the", "The", "É", "é", "of", *[f"x{i}" for i in range(40)]]
     rows = [(i, " ".join(rng.choices(words, k=rng.randint(1, 60))), i % 4 == 0) for i in range(60)]
     rows += [(100, None, False), (101, "", True), (102, "new words\x0bonly", None), (103, "y" * 3000, True)]
+    # Long enough to move through the automaton in several stretches.
+    rows += [(104 + held, " ".join(rng.choices(words, k=1300)), bool(held)) for held in range(2)]
     table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").selectExpr("*", "1 as block", "2 as part")
     got = {r.doc_id: tuple(r)[1:] for r in score_texts(table, order=order, block_bytes=2000).collect()}
     for i, want in _expected(rows, order).items():
@@ -65,3 +68,17 @@ def test_documents_are_scored_with_two_earlier_words(spark, scratch):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     got = {r.doc_id: r.score for r in score_documents(spark, scratch).where("doc_id >= 5000").collect()}
     assert got[5000] > got[5001] + 0.3
+
+
+def test_packed_hashes_come_back():
+    pick = np.random.default_rng(1)
+    for width in (1, 9, 30, 47, 62):
+        for n in (1, 2, 1000):
+            keys = np.unique(pick.integers(0, 1 << width, n, dtype=np.uint64))
+            assert (_unpack(_pack(keys, width), len(keys)) == keys).all()
+
+
+def test_repeated_rows_are_scored_each(spark):
+    table = spark.createDataFrame([(1, "a b a"), (1, "a b a"), (2, "b")], "doc_id long, text string").selectExpr("*", "false as held_out", "1 as score")
+    got = score_texts(table).orderBy("doc_id").collect()
+    assert got[0] == got[1] and [r.train_tokens for r in got] == [10] * 3
