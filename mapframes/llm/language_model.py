@@ -18,6 +18,8 @@ automaton together, a word at each step.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ from mapframes.llm.words import mix, word_hashes
 
 ORDER = 3
 PRIOR = 300.0
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 6 << 20
 #: Texts are cut into stretches of so many words that move through the automaton side by side.
 STRETCH = 512
 _END = mix(np.array([0xE0D], dtype=np.uint64))[0]
@@ -55,13 +57,18 @@ def _unpack(data: bytes, n: int) -> np.ndarray:
 
 
 def _narrow(counts: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the largest needs, after the number of these bytes."""
-    kind = np.min_scalar_type(int(counts.max()))
-    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+    """Counts compressed with a byte for each; the few that need more follow in full."""
+    large = counts[counts >= 255].astype("<u8")
+    return zlib.compress(np.minimum(counts, 255).astype(np.uint8).tobytes() + large.tobytes() + np.array([len(large)], "<u8").tobytes(), 1)
 
 
 def _widen(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=f"u{data[0]}", offset=1)
+    data = zlib.decompress(data)
+    large = int(np.frombuffer(data[-8:], "<u8")[0])
+    counts = np.frombuffer(data, np.uint8, len(data) - 8 * (large + 1)).astype(np.uint64 if large else np.uint8)
+    if large:
+        counts[counts == 255] = np.frombuffer(data, "<u8", large, len(counts))
+    return counts
 
 
 class _Block:
@@ -110,11 +117,11 @@ class _Automaton:
         chance, arcs = np.zeros(root), []
         ending = np.full(block.sizes[0], root)
         for n, (at, keys) in enumerate(zip(block.at, levels)):
-            # Each n-gram once, where it comes first, if training has it.
-            own, first = np.unique(keys, return_index=True)
-            seen = totals[own] > 0
-            own, first = own[seen], first[seen]
-            place = at[first]
+            # Each n-gram once, at any of its places, if training has it.
+            places = np.full(root, -1)
+            places[keys] = at
+            own = np.flatnonzero((places >= 0) & (totals > 0))
+            place = places[own]
             if n == 0:
                 context = np.full(len(own), root)
                 chance[own] = (1 - self.new_word) * totals[own] / max(tokens, 1)
@@ -124,23 +131,42 @@ class _Automaton:
                 self.failure[own] = shorter
             # The longest n-grams lead to the state of their last words.
             target = own if n < len(levels) - 1 or n == 0 else ending[place]
-            arcs.append((context * (root + 1) + levels[0][place], np.log10(chance[own]), target))
+            arcs.append((context, levels[0][place], np.log10(chance[own]), target))
             ending = np.full(block.sizes[0], root)
             ending[at] = keys
-        keys, weight, target = (np.concatenate(c) for c in zip(*arcs))
-        by = np.argsort(keys)
-        self.arcs, self.weight, self.target, self.root = keys[by], weight[by], target[by], root
+        context, word, weight, target = (np.concatenate(c) for c in zip(*arcs))
+        by = np.argsort(context * (root + 1) + word)
+        self.word, self.weight, self.target, self.root = word[by], weight[by], target[by], root
+        # Where each state's arcs begin; those of the root, which has the most, are also listed by word.
+        self.begin = np.append(0, np.cumsum(np.bincount(context, minlength=root + 1)))
+        self.from_root = np.full(root, -1)
+        self.from_root[self.word[self.begin[root] :]] = np.arange(self.begin[root], len(by))
         if len(levels) == 1:
             self.target = np.full(len(by), root)
 
+    def _arcs(self, state: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The arc of each state for a word, -1 without one."""
+        first, last = self.begin[state], self.begin[state + 1] - 1
+        at_root = np.flatnonzero(state == self.root)
+        first[at_root] = last[at_root] = self.from_root[word[at_root]]
+        wide = np.flatnonzero(first < last)
+        while len(wide):
+            middle = (first[wide] + last[wide]) // 2
+            after = self.word[middle] < word[wide]
+            first[wide[after]] = middle[after] + 1
+            last[wide[~after]] = middle[~after]
+            wide = wide[first[wide] < last[wide]]
+        found = (first == last) & (first >= 0)
+        found[found] = self.word[first[found]] == word[found]
+        return np.where(found, first, -1)
+
     def follow(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next state of each text after its next word, and the log10 probability of that word."""
         state, score = state.copy(), np.zeros(len(state))
         waiting = np.arange(len(state))
         while len(waiting):
-            sought = state[waiting] * (self.root + 1) + word[waiting]
-            arc = np.minimum(np.searchsorted(self.arcs, sought), max(0, len(self.arcs) - 1))
-            found = self.arcs[arc] == sought if len(self.arcs) else np.zeros(len(waiting), dtype=bool)
+            arc = self._arcs(state[waiting], word[waiting])
+            found = arc >= 0
             score[waiting[found]] += self.weight[arc[found]]
             failed = waiting[~found]
             at_root = state[failed] == self.root

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from mapframes.llm.language_model import PRIOR, _pack, _unpack, score_documents, score_texts
+from mapframes.llm.language_model import PRIOR, _narrow, _pack, _unpack, _widen, score_documents, score_texts
 
 
 def _tokens(text):
@@ -76,6 +76,8 @@ def test_packed_hashes_come_back():
         for n in (1, 2, 1000):
             keys = np.unique(pick.integers(0, 1 << width, n, dtype=np.uint64))
             assert (_unpack(_pack(keys, width), len(keys)) == keys).all()
+    for counts in ([0], [1, 254], [255, 3, 2**40, 0, 256]):
+        assert _widen(_narrow(np.array(counts, dtype=np.uint64))).tolist() == counts
 
 
 def test_repeated_rows_are_scored_each(spark):
