@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapframes.functions import udfs
+from mapframes.operators.measures import great_circle_m
 from mapframes.operators.nearest import nearest_places
 from mapframes.plans.geometry_queries import parsed_sites
 from mapframes.sinks.extract import materialize
@@ -57,6 +58,27 @@ def site_reverse_geocode(spark: SparkSession, tables: str) -> DataFrame:
     return nearest_places(middles, addresses.select("address_id", "number", "street", "postcode", "p.x", "p.y"), "site_id")
 
 
+def relocated_points(earlier: DataFrame, later: DataFrame, metres: float) -> DataFrame:
+    """Ids whose point lies more than ``metres`` apart in two releases: ``id``, ``moved_m`` and both positions.
+
+    Rows with the same id in one release are copies. Ids that one release lacks, or has no readable point for, are left out.
+    """
+    def places(release: DataFrame, prefix: str) -> DataFrame:
+        placed = release.select("id", udfs.point_xy("geometry").alias("p")).where("p.x is not null and p.y is not null")
+        # The smallest point, so that copies count once whatever their order.
+        return placed.groupBy("id").agg(F.min(F.struct("p.x", "p.y")).alias("p")).select(
+            "id", F.col("p.x").alias(f"{prefix}_lon"), F.col("p.y").alias(f"{prefix}_lat"))
+
+    both = places(earlier, "old").join(places(later, "new"), "id")
+    moved = great_circle_m(*(F.col(c) for c in ("old_lon", "old_lat", "new_lon", "new_lat")))
+    return both.select("id", moved.alias("moved_m"), "old_lon", "old_lat", "new_lon", "new_lat").where(F.col("moved_m") > metres)
+
+
+def address_relocation(spark: SparkSession, tables: str, metres: float = 50.0) -> DataFrame:
+    """Addresses that moved by more than 50 m from this release to the next, to review before an upgrade."""
+    return relocated_points(*(read_table(spark, tables, t) for t in ("addresses", "addresses_next")), metres).withColumnRenamed("id", "address_id")
+
+
 ADDRESS_MERGE_GROUPS_SQL = r"""
 WITH texts AS (
     UNPIVOT (SELECT DISTINCT id, country, postcode, street, number, unit FROM addresses)

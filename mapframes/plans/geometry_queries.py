@@ -15,6 +15,7 @@ from mapframes.functions import geometry as G
 from mapframes.functions import udfs
 from mapframes.operators.measures import TEN_MILES_M, catchment_bbox, extent_agg, union_agg
 from mapframes.sinks.export import export_geometry
+from mapframes.sinks.extract import materialize
 from mapframes.sources.catalog import ingest_wkb, ingest_wkt, read_table
 
 SITE_COLUMNS = ["site_id", "label", "radius_m", "owner", "created_at"]
@@ -27,9 +28,15 @@ def parsed_sites(spark: SparkSession, tables: str):
 
 
 def ingest_sites(spark: SparkSession, tables: str, name: str = "user_sites_geo", overwrite: bool = True) -> DataFrame:
-    """Readable user sites as a geometry table, registered under ``name``; a taken name needs ``overwrite``."""
+    """Readable user sites as a geometry table, registered under ``name``; a taken name needs ``overwrite``.
+
+    Rows that do not parse or carry another SRID are written apart with the
+    reason, and registered under the name with ``_rejected`` added.
+    """
     sites = read_table(spark, tables, "user_sites").select(*SITE_COLUMNS, "wkt")
-    return ingest_wkt(sites, name=name, overwrite=overwrite)[0]
+    readable, rejected = ingest_wkt(sites, name=name, overwrite=overwrite)
+    materialize(rejected, "rejected-sites").createOrReplaceTempView(f"{name}_rejected")
+    return readable
 
 
 def ingest_building_wkb(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,7 @@ from mapframes.operators.measures import (
     catchment_windows,
     envelope_of,
     lower_median_by,
+    union_agg,
 )
 from mapframes.operators.overlaps import overlap_areas
 from mapframes.plans.geometry_queries import parsed_sites
@@ -244,8 +245,8 @@ def building_footprint_by_locality(spark: SparkSession, tables: str, strategy: s
 
 
 def category_counts_by_region(spark: SparkSession, tables: str, strategy: str | None = None) -> DataFrame:
-    """Places per (region area, category); a border place counts in each region it meets."""
-    regions = _areas(spark, tables, "region").select("region", F.col("geometry").alias("region_geometry"))
+    """Places per (region, category); a border place counts in each region it meets, and once in a region of several areas."""
+    regions = union_agg(_areas(spark, tables, "region"), ["region"]).select("region", F.col("geometry").alias("region_geometry"))
     places = read_table(spark, tables, "places").select(
         F.col("categories.primary").alias("category"), F.col("geometry").alias("place_geometry")
     )

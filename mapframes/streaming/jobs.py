@@ -7,12 +7,12 @@ can be stopped and restarted at any point without losing or repeating rows:
 * ``stream_deliveries`` loads the files that hold the declared columns into a
   ``theme=/type=`` extract, sets the others aside whole and keeps account of
   every file; ``stream_window_extract`` does so for the rows in a window.
-* ``stream_latest_places`` upserts rows by id, keeping the highest version.
+* ``stream_latest_places`` upserts rows by id into a table of id buckets,
+  keeping the highest version.
 * ``stream_county_address_counts`` counts the addresses of each county.
 
 Every micro-batch writes its own ``batch=N`` folders, replaced whole when the
-batch is retried. Each batch is reduced before it is written, and readers put
-the batches together (merge on read), so no feature row stays in state.
+batch is retried, so no feature row stays in state.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from pyspark.sql import types as T
 from mapframes.operators import spatial
 from mapframes.operators.filters import check_window, filter_bbox
 from mapframes.plans.attribute_queries import latest_rows
-from mapframes.sinks.extract import ensure_folder
+from mapframes.sinks.extract import ensure_folder, folder_is_empty
 
 #: Files that one micro-batch takes in.
 FILES_PER_BATCH = 64
+#: Parts of an upserted table that are rewritten apart; fixed for the life of a table.
+ID_BUCKETS = 64
 
 _FILE = "path string, modificationTime timestamp, length long, content binary"
 _ACCOUNT = "path string, rows long, missing array<string>, retyped array<string>"
@@ -106,25 +108,57 @@ def stream_window_extract(spark: SparkSession, input_dir: str, schema: T.StructT
     return stream_deliveries(spark, input_dir, schema, output_dir, checkpoint_dir, check_window(window), available_now)
 
 
-def _stream_batches(spark: SparkSession, input_dir: str, schema: T.StructType, reduce, output_dir: str,
-                    checkpoint_dir: str, available_now: bool):
-    """Write ``reduce`` of each micro-batch to its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
-
+def _stream_batches(spark: SparkSession, input_dir: str, schema: T.StructType, write, checkpoint_dir: str, available_now: bool):
+    """Hand each micro-batch and its number to ``write``."""
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(input_dir)
     return _run(rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write), available_now)
 
 
+def _bucket_versions(spark: SparkSession, table_dir: str, before: int | None = None) -> dict:
+    """The batch that wrote each id bucket last, as of the last batch finished (before a given one)."""
+    if folder_is_empty(spark, f"{table_dir}/versions"):
+        return {}
+    versions = spark.read.schema("bucket int, written long, batch long").parquet(f"{table_dir}/versions")
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    last = versions.agg(F.max("batch")).first()[0]
+    return {r.bucket: r.written for r in versions.where(F.col("batch") == last).collect()} if last is not None else {}
+
+
+def _read_buckets(spark: SparkSession, table_dir: str, schema: T.StructType, versions: dict) -> DataFrame:
+    paths = [f"{table_dir}/rows/batch={batch}/bucket={bucket}" for bucket, batch in versions.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def stream_latest_places(spark: SparkSession, input_dir: str, schema: T.StructType, output_dir: str,
                          checkpoint_dir: str, available_now: bool = True):
-    """Upsert place rows by id, keeping the highest version, then the latest update time."""
-    return _stream_batches(spark, input_dir, schema, latest_rows, output_dir, checkpoint_dir, available_now)
+    """Upsert place rows by id, keeping the highest version, then the latest update time.
 
+    The table is dealt into buckets by id. A batch writes new versions of the
+    buckets that it touches, old rows and new ones merged, and then a small list
+    of which version of each bucket counts. Readers follow the newest list, so they
+    see a batch whole or not at all; a batch that failed starts again from the list before it.
+    """
+    out = output_dir.rstrip("/")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int")
+        batch = batch.persist()
+        versions = _bucket_versions(spark, out, batch_id)
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+        old = _read_buckets(spark, out, schema, {b: versions[b] for b in touched if b in versions})
+        latest_rows(old.unionByName(batch)).withColumn("bucket", bucket).write.partitionBy("bucket").mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+        versions.update(dict.fromkeys(touched, batch_id))
+        spark.createDataFrame(list(versions.items()), "bucket int, written long").coalesce(1).write.mode("overwrite").parquet(f"{out}/versions/batch={batch_id}")
+        batch.unpersist()
+
+    return _stream_batches(spark, input_dir, schema, upsert, checkpoint_dir, available_now)
 
-def read_latest_places(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current upserted table: per id, the newest row across written batches."""
-    return latest_rows(spark.read.parquet(output_dir).drop("batch"))
+
+def read_latest_places(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
+    """The upserted table: one row per id."""
+    out = output_dir.rstrip("/")
+    return _read_buckets(spark, out, schema, _bucket_versions(spark, out))
 
 
 def stream_county_address_counts(spark: SparkSession, input_dir: str, schema: T.StructType, counties: DataFrame,
@@ -136,11 +170,12 @@ def stream_county_address_counts(spark: SparkSession, input_dir: str, schema: T.
     """
     mask = counties.select(F.col("id").alias("county_id"), "geometry")
 
-    def count(batch: DataFrame) -> DataFrame:
+    def count(batch: DataFrame, batch_id: int) -> None:
         assigned = spatial.assign_first(batch.select("geometry"), mask, "county_id", [])
-        return assigned.where("county_id is not null").groupBy("county_id").agg(F.count("*").alias("addresses"))
+        counts = assigned.where("county_id is not null").groupBy("county_id").agg(F.count("*").alias("addresses"))
+        counts.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
 
-    return _stream_batches(spark, input_dir, schema, count, output_dir, checkpoint_dir, available_now)
+    return _stream_batches(spark, input_dir, schema, count, checkpoint_dir, available_now)
 
 
 def read_county_counts(spark: SparkSession, output_dir: str) -> DataFrame:

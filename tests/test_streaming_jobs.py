@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from mapframes.operators.filters import filter_bbox
@@ -62,7 +63,7 @@ def test_latest_places_ignores_late_stale_rows(spark, small, scratch):
     jobs.stream_latest_places(spark, inbox, places.schema, out, ckpt)
     _arrive(list(reversed(files))[2:], inbox)
     jobs.stream_latest_places(spark, inbox, places.schema, out, ckpt)
-    got = jobs.read_latest_places(spark, out)
+    got = jobs.read_latest_places(spark, out, places.schema)
     expected = latest_rows(places)
     key = ["id", "version", "update_time"]
     assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(
@@ -71,6 +72,27 @@ def test_latest_places_ignores_late_stale_rows(spark, small, scratch):
     assert got.count() == places.select("id").distinct().count()
 
 
+def test_a_failed_upsert_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    schema = "id string, version int, update_time timestamp"
+    rows = lambda *r: spark.createDataFrame([(i, v, None) for i, v in r], schema)
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    run = lambda: jobs.stream_latest_places(spark, inbox, rows().schema, out, ckpt)
+    table = lambda: sorted((r.id, r.version) for r in jobs.read_latest_places(spark, out, rows().schema).collect())
+    rows(("a", 1), ("b", 5), ("c", 1)).write.parquet(inbox)
+    run()
+    rows(("a", 2), ("b", 4), ("d", 1)).write.mode("append").parquet(inbox)
+    # Made to fail for this test once the rows are written, before they count.
+    kept = jobs._bucket_versions
+    monkeypatch.setattr(jobs, "_bucket_versions", lambda *a: {None: "no number", **kept(*a)})
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.undo()
+    assert table() == [("a", 1), ("b", 5), ("c", 1)]
+    run()
+    run()
+    assert table() == [("a", 2), ("b", 5), ("c", 1), ("d", 1)]
+
+
 def test_county_counts_match_batch_assignment(spark, small, scratch):
     from mapframes.plans.spatial_queries import address_county_assignment, counties
 
