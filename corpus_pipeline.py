@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapframes.llm import decontamination, mixing, near_duplicates, secrets, toxicity
-from mapframes.sinks.extract import materialize
+from mapframes.sinks.extract import temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table, each written as Parquet and read again by the next."""
+    """Apply all stages to the documents table, each written as Parquet and read again by the next.
+
+    Only the last stage's table is left.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last, finish) = STAGES
+    with temporary_tables(spark) as result:
+        for name, stage in earlier:
+            with temporary_tables(spark) as kept:
+                docs = kept(stage(spark, docs, sf_dir), name)
+        return result(finish(spark, docs, sf_dir), last)

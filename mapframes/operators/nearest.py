@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapframes.operators.measures import catchment_columns, great_circle_m
-from mapframes.sinks.extract import materialize
+from mapframes.sinks.extract import materialize, temporary_tables
 
 #: Sides of the grid cells, in degrees: from about 27 m to the whole earth.
 CELL_SIDES = [4.0**k for k in range(-6, 6)]
@@ -63,38 +63,39 @@ def nearest_places(sites: DataFrame, places: DataFrame, key: str) -> DataFrame:
     x, y, sx, sy = (F.col(c) for c in ("x", "y", "site_x", "site_y"))
     carried = [c for c in places.columns if c not in ("x", "y")]
     placed = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-    spots = materialize(places.where(placed).groupBy("x", "y").agg(F.min(F.struct(*carried)).alias("place")), "spots")
-    sites = materialize(sites.where(placed).select(F.col(key).alias("site"), x.alias("site_x"), y.alias("site_y")), "sites")
-    cells = materialize(spots.select("x", "y", _cells(x, y)).groupBy(*_CELL).agg(
-        F.count("*").alias("places"), F.min(F.struct("x", "y")).alias("known")), "cells")
-    to_known = great_circle_m(sx, sy, F.col("known.x"), F.col("known.y"))
-
-    shared = sites.select("*", _cells(sx, sy)).join(cells, list(_CELL)).groupBy("site", "site_x", "site_y").agg(F.min(to_known).alias("reach"))
-    # A little more than the distance, so that rounding leaves no place out.
-    x0, y0, x1, y1 = catchment_columns(sx, sy, sx, sy, F.col("reach") * (1 + 1e-9) + 0.01)
-    level = F.ceil(F.log2(F.greatest(x1 - x0, y1 - y0) / 4 / CELL_SIDES[0]) / 2)
-    around = shared.withColumn("level", F.greatest(F.lit(0), F.least(F.lit(len(CELL_SIDES) - 1), level)).cast("int"))
-    number = lambda v: F.floor((v + _HALF) / _side(F.col("level")))
-    around = around.withColumn("cx", F.explode(F.sequence(number(x0), number(x1)))).withColumn("cy", F.explode(F.sequence(number(y0), number(y1))))
-    near = around.join(cells, list(_CELL))
-
-    final = []
-    of_site = Window.partitionBy("site", "site_x", "site_y")
-    while True:
-        near = near.withColumn("reach", F.least("reach", F.min(to_known).over(of_site)))
-        near = near.where(_metres_to_cell(sx, sy) <= F.col("reach") * (1 + 1e-9) + 0.01)
-        crowded = (F.sum("places").over(of_site) > MOST_PLACES) & (F.col("level") > 0)
-        near = materialize(near.withColumn("crowded", crowded).select("site", "site_x", "site_y", "reach", *_CELL, "crowded"), "near")
-        final.append(near.where("not crowded"))
-        near = near.where("crowded")
-        if near.isEmpty():
-            break
-        inner = cells.select((F.col("level") + 1).alias("level"), F.floor(F.col("cx") / 4).alias("cx"), F.floor(F.col("cy") / 4).alias("cy"),
-                             F.struct(*_CELL).alias("inner"), "places", "known")
-        near = near.join(inner, list(_CELL)).select("site", "site_x", "site_y", "reach", "inner.*", "places", "known")
-
-    final = reduce(DataFrame.unionAll, final)
-    levels = sorted(r[0] for r in final.select("level").distinct().collect()) or [0]
-    met = final.join(spots.select("*", _cells(x, y, levels)), list(_CELL))
-    best = met.groupBy("site").agg(F.min(F.struct(great_circle_m(sx, sy, x, y).alias("distance_m"), "place")).alias("best"))
-    return best.select(F.col("site").alias(key), "best.place.*", "best.distance_m")
+    with temporary_tables(sites.sparkSession) as keep:
+        spots = materialize(places.where(placed).groupBy("x", "y").agg(F.min(F.struct(*carried)).alias("place")), "spots")
+        sites = materialize(sites.where(placed).select(F.col(key).alias("site"), x.alias("site_x"), y.alias("site_y")), "sites")
+        cells = materialize(spots.select("x", "y", _cells(x, y)).groupBy(*_CELL).agg(
+            F.count("*").alias("places"), F.min(F.struct("x", "y")).alias("known")), "cells")
+        to_known = great_circle_m(sx, sy, F.col("known.x"), F.col("known.y"))
+
+        shared = sites.select("*", _cells(sx, sy)).join(cells, list(_CELL)).groupBy("site", "site_x", "site_y").agg(F.min(to_known).alias("reach"))
+        # A little more than the distance, so that rounding leaves no place out.
+        x0, y0, x1, y1 = catchment_columns(sx, sy, sx, sy, F.col("reach") * (1 + 1e-9) + 0.01)
+        level = F.ceil(F.log2(F.greatest(x1 - x0, y1 - y0) / 4 / CELL_SIDES[0]) / 2)
+        around = shared.withColumn("level", F.greatest(F.lit(0), F.least(F.lit(len(CELL_SIDES) - 1), level)).cast("int"))
+        number = lambda v: F.floor((v + _HALF) / _side(F.col("level")))
+        around = around.withColumn("cx", F.explode(F.sequence(number(x0), number(x1)))).withColumn("cy", F.explode(F.sequence(number(y0), number(y1))))
+        near = around.join(cells, list(_CELL))
+
+        final = []
+        of_site = Window.partitionBy("site", "site_x", "site_y")
+        while True:
+            near = near.withColumn("reach", F.least("reach", F.min(to_known).over(of_site)))
+            near = near.where(_metres_to_cell(sx, sy) <= F.col("reach") * (1 + 1e-9) + 0.01)
+            crowded = (F.sum("places").over(of_site) > MOST_PLACES) & (F.col("level") > 0)
+            near = materialize(near.withColumn("crowded", crowded).select("site", "site_x", "site_y", "reach", *_CELL, "crowded"), "near")
+            final.append(near.where("not crowded"))
+            near = near.where("crowded")
+            if near.isEmpty():
+                break
+            inner = cells.select((F.col("level") + 1).alias("level"), F.floor(F.col("cx") / 4).alias("cx"), F.floor(F.col("cy") / 4).alias("cy"),
+                                 F.struct(*_CELL).alias("inner"), "places", "known")
+            near = near.join(inner, list(_CELL)).select("site", "site_x", "site_y", "reach", "inner.*", "places", "known")
+
+        final = reduce(DataFrame.unionAll, final)
+        levels = sorted(r[0] for r in final.select("level").distinct().collect()) or [0]
+        met = final.join(spots.select("*", _cells(x, y, levels)), list(_CELL))
+        best = met.groupBy("site").agg(F.min(F.struct(great_circle_m(sx, sy, x, y).alias("distance_m"), "place")).alias("best"))
+        return keep(best.select(F.col("site").alias(key), "best.place.*", "best.distance_m"), "nearest")

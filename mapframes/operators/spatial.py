@@ -322,7 +322,7 @@ def shape_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom:
     ``shape_key`` gives a row's key; rows with the same geometry share it. The
     result is a written table.
     """
-    from mapframes.sinks.extract import materialize
+    from mapframes.sinks.extract import materialize, temporary_tables
 
     base = _grid_base(stats)
 
@@ -336,24 +336,25 @@ def shape_pairs(probe: DataFrame, build: DataFrame, probe_geom: str, build_geom:
     grids = lambda *parts: F.array_compact(F.array(*parts)).alias("grids")
     p = p.select("key", "shape", "env", grids(F.when(level > first, 2 * level), *[F.when(level <= lv, F.lit(2 * lv + 1)) for lv in build_levels]))
     b = b.select("key", "shape", "env", grids(2 * level + 1, *[F.when(level < lv, F.lit(2 * lv)) for lv in probe_levels if lv > first]))
-    p, b = (materialize(side.mapInArrow(_cutter(base), _PIECES), "pieces") for side in (p, b))
-    cell = ["grid", "x", "y"]
-    held = [side.groupBy(*cell).agg(F.sum("size").alias(name)) for side, name in ((p, "probe"), (b, "build"))]
-    shared = materialize(held[0].join(held[1], cell), "cells")
-    tasks = 1 + (shared.agg(F.sum(F.col("probe") + F.col("build"))).first()[0] or 0) // BLOCK_BYTES
-    blocks = lambda c: F.ceil(F.col(c) / BLOCK_BYTES).cast("long")
-    number = F.xxhash64(*cell)
-    shared = shared.select(*cell, blocks("probe").alias("rows"), blocks("build").alias("columns"))
-    # Small cells share a task; one that holds much has tasks of its own, a block of either side in each.
-    task = F.when(F.col("rows") * F.col("columns") > 1, number).otherwise(F.pmod(number, F.lit(tasks)))
-    dealt = lambda n: F.pmod(F.col("row"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-
-    def side(df: DataFrame, i: Column, j: Column) -> DataFrame:
-        return df.join(shared, cell).select("key", "shape", *cell, task.alias("task"), i.alias("i"), j.alias("j")).groupBy("task", "i", "j")
-
-    met = side(p, dealt("rows"), every("columns")).cogroup(side(b, every("rows"), dealt("columns"))).applyInArrow(_compare, "a binary, b binary")
-    return materialize(met.distinct(), "pairs")
+    with temporary_tables(probe.sparkSession) as keep:
+        p, b = (materialize(side.mapInArrow(_cutter(base), _PIECES), "pieces") for side in (p, b))
+        cell = ["grid", "x", "y"]
+        held = [side.groupBy(*cell).agg(F.sum("size").alias(name)) for side, name in ((p, "probe"), (b, "build"))]
+        shared = materialize(held[0].join(held[1], cell), "cells")
+        tasks = 1 + (shared.agg(F.sum(F.col("probe") + F.col("build"))).first()[0] or 0) // BLOCK_BYTES
+        blocks = lambda c: F.ceil(F.col(c) / BLOCK_BYTES).cast("long")
+        number = F.xxhash64(*cell)
+        shared = shared.select(*cell, blocks("probe").alias("rows"), blocks("build").alias("columns"))
+        # Small cells share a task; one that holds much has tasks of its own, a block of either side in each.
+        task = F.when(F.col("rows") * F.col("columns") > 1, number).otherwise(F.pmod(number, F.lit(tasks)))
+        dealt = lambda n: F.pmod(F.col("row"), F.col(n))
+        every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+        def side(df: DataFrame, i: Column, j: Column) -> DataFrame:
+            return df.join(shared, cell).select("key", "shape", *cell, task.alias("task"), i.alias("i"), j.alias("j")).groupBy("task", "i", "j")
+
+        met = side(p, dealt("rows"), every("columns")).cogroup(side(b, every("rows"), dealt("columns"))).applyInArrow(_compare, "a binary, b binary")
+        return keep(met.distinct(), "pairs")
 
 
 def box_join(probe: DataFrame, build: DataFrame, probe_box: Column, build_box: Column) -> DataFrame:

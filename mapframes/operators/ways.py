@@ -6,29 +6,19 @@ import heapq
 
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapframes.sinks.extract import materialize
+from mapframes.functions.curve import along_curve
+from mapframes.sinks.extract import materialize, temporary_tables
 
 #: One task searches a block of about so many nodes.
 BLOCK_NODES = 100_000
 
 
-def _along_curve(x: Column, y: Column) -> Column:
-    """Number of a position in degrees along a curve that keeps near positions together: the bits of x and y in turn."""
-    def spread(share: Column) -> Column:
-        bits = F.greatest(F.lit(0), F.least(F.lit(65535), F.floor(share * 65536))).cast("long")
-        for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
-            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
-        return bits
-
-    return (spread((x + 180) / 360) * 2 + spread((y + 90) / 180)).cast("double")
-
-
 def _in_blocks(nodes: DataFrame, size: int) -> DataFrame:
     """``node`` and ``block``: neighbouring nodes, about ``size`` in each block."""
-    placed = materialize(nodes.groupBy("node").agg(F.min(_along_curve(F.col("x"), F.col("y"))).alias("at")), "nodes")
+    placed = materialize(nodes.groupBy("node").agg(F.min(along_curve(F.col("x"), F.col("y")).cast("double")).alias("at")), "nodes")
     count = placed.count() // size
     cuts = placed.approxQuantile("at", [k / (count + 1) for k in range(1, count + 1)], 0.1 / (count + 1)) if count else []
     splits = [float("-inf"), *sorted({c for c in cuts}), float("inf")]
@@ -74,19 +64,20 @@ def shortest_ways(nodes: DataFrame, links: DataFrame, starts: DataFrame, block_n
     it was reached by a shorter way. So the number of turns grows with the blocks
     that a way crosses and not with its links.
     """
-    blocks = materialize(_in_blocks(nodes, block_nodes), "blocks")
-    both = links.select("a", "b", "metres").union(links.select("b", "a", "metres"))
-    both = materialize(both.join(blocks.toDF("a", "block"), "a").join(blocks.toDF("b", "other"), "b").where("a <> b").groupBy(
-        "block", "other", "a", "b").agg(F.min("metres").alias("metres")), "links")
-    known = materialize(starts.select("node").distinct().join(blocks, "node").select("block", "node", F.lit(0.0).alias("metres")), "ways")
-    reached = known
-    while not reached.isEmpty():
-        due = reached.select("block").distinct()
-        found = both.join(due, "block", "left_semi").groupBy("block").cogroup(
-            known.join(due, "block", "left_semi").groupBy("block")).applyInPandas(
-            _search_block, f"block double, node {dict(known.dtypes)['node']}, metres double, arrived boolean")
-        ways = materialize(found.union(known.withColumn("arrived", F.lit(False))).groupBy("block", "node").agg(
-            F.min("metres").alias("metres"), F.min(F.when(~F.col("arrived"), F.col("metres"))).alias("searched")), "ways")
-        known = ways.select("block", "node", "metres")
-        reached = ways.where("searched is null or metres < searched")
-    return known.select("node", "metres")
+    with temporary_tables(nodes.sparkSession) as keep:
+        blocks = materialize(_in_blocks(nodes, block_nodes), "blocks")
+        both = links.select("a", "b", "metres").union(links.select("b", "a", "metres"))
+        both = materialize(both.join(blocks.toDF("a", "block"), "a").join(blocks.toDF("b", "other"), "b").where("a <> b").groupBy(
+            "block", "other", "a", "b").agg(F.min("metres").alias("metres")), "links")
+        known = materialize(starts.select("node").distinct().join(blocks, "node").select("block", "node", F.lit(0.0).alias("metres")), "ways")
+        reached = known
+        while not reached.isEmpty():
+            due = reached.select("block").distinct()
+            found = both.join(due, "block", "left_semi").groupBy("block").cogroup(
+                known.join(due, "block", "left_semi").groupBy("block")).applyInPandas(
+                _search_block, f"block double, node {dict(known.dtypes)['node']}, metres double, arrived boolean")
+            ways = materialize(found.union(known.withColumn("arrived", F.lit(False))).groupBy("block", "node").agg(
+                F.min("metres").alias("metres"), F.min(F.when(~F.col("arrived"), F.col("metres"))).alias("searched")), "ways")
+            known = ways.select("block", "node", "metres")
+            reached = ways.where("searched is null or metres < searched")
+        return keep(known.select("node", "metres"), "ways")

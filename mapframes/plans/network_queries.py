@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mapframes.functions import udfs
 from mapframes.operators.nearest import nearest_places
 from mapframes.operators.ways import BLOCK_NODES, shortest_ways
+from mapframes.sinks.extract import materialize, temporary_tables
 from mapframes.sources.catalog import read_table
 
 
@@ -26,8 +27,6 @@ LOCAL_EDGES = 1_000_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    from mapframes.sinks.extract import materialize
-
     return materialize(df, "round")
 
 
@@ -40,45 +39,46 @@ def resolve_ancestry(nodes: DataFrame, key: str = "id", parent: str = "parent_di
     that have not resolved after enough rounds to cover every node (a
     cycle), get null root and depth.
     """
-    links = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent"))
-    state = links.select(
-        "node",
-        F.when(F.col("parent").isNull(), F.col("node")).alias("root"),
-        F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
-        F.col("parent").alias("target"),
-        F.col("parent").isNull().alias("done"),
-        F.lit(False).alias("broken"),
-    )
-    state = _cut(state)
-    total = state.count()
-    rounds = int(math.ceil(math.log2(max(total, 2)))) + 2
-    for _ in range(rounds):
-        if state.where(~F.col("done") & ~F.col("broken")).limit(1).count() == 0:
-            break
-        other = state.select(
-            F.col("node").alias("o_node"), F.col("root").alias("o_root"), F.col("depth").alias("o_depth"),
-            F.col("target").alias("o_target"), F.col("done").alias("o_done"), F.col("broken").alias("o_broken"),
-        )
-        j = state.join(other, F.col("target") == F.col("o_node"), "left")
-        active = ~F.col("done") & ~F.col("broken")
-        missing = active & F.col("o_node").isNull()
-        jump_done = active & F.col("o_node").isNotNull() & F.col("o_done")
-        jump_broken = active & F.col("o_node").isNotNull() & F.col("o_broken")
-        jump_on = active & F.col("o_node").isNotNull() & ~F.col("o_done") & ~F.col("o_broken")
-        state = j.select(
+    with temporary_tables(nodes.sparkSession) as keep:
+        links = nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent"))
+        state = links.select(
             "node",
-            F.when(jump_done, F.col("o_root")).otherwise(F.col("root")).alias("root"),
-            F.when(jump_done | jump_on, F.col("depth") + F.col("o_depth")).otherwise(F.col("depth")).alias("depth"),
-            F.when(jump_on, F.col("o_target")).otherwise(F.col("target")).alias("target"),
-            (F.col("done") | jump_done).alias("done"),
-            (F.col("broken") | missing | jump_broken).alias("broken"),
+            F.when(F.col("parent").isNull(), F.col("node")).alias("root"),
+            F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
+            F.col("parent").alias("target"),
+            F.col("parent").isNull().alias("done"),
+            F.lit(False).alias("broken"),
         )
         state = _cut(state)
-    return state.select(
-        F.col("node").alias(key),
-        F.when(F.col("done"), F.col("root")).alias("root_id"),
-        F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
-    )
+        total = state.count()
+        rounds = int(math.ceil(math.log2(max(total, 2)))) + 2
+        for _ in range(rounds):
+            if state.where(~F.col("done") & ~F.col("broken")).limit(1).count() == 0:
+                break
+            other = state.select(
+                F.col("node").alias("o_node"), F.col("root").alias("o_root"), F.col("depth").alias("o_depth"),
+                F.col("target").alias("o_target"), F.col("done").alias("o_done"), F.col("broken").alias("o_broken"),
+            )
+            j = state.join(other, F.col("target") == F.col("o_node"), "left")
+            active = ~F.col("done") & ~F.col("broken")
+            missing = active & F.col("o_node").isNull()
+            jump_done = active & F.col("o_node").isNotNull() & F.col("o_done")
+            jump_broken = active & F.col("o_node").isNotNull() & F.col("o_broken")
+            jump_on = active & F.col("o_node").isNotNull() & ~F.col("o_done") & ~F.col("o_broken")
+            state = j.select(
+                "node",
+                F.when(jump_done, F.col("o_root")).otherwise(F.col("root")).alias("root"),
+                F.when(jump_done | jump_on, F.col("depth") + F.col("o_depth")).otherwise(F.col("depth")).alias("depth"),
+                F.when(jump_on, F.col("o_target")).otherwise(F.col("target")).alias("target"),
+                (F.col("done") | jump_done).alias("done"),
+                (F.col("broken") | missing | jump_broken).alias("broken"),
+            )
+            state = _cut(state)
+        return keep(state.select(
+            F.col("node").alias(key),
+            F.when(F.col("done"), F.col("root")).alias("root_id"),
+            F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
+        ), "ancestry")
 
 
 def division_ancestry(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,21 +131,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame, local_edges: int =
     def tidy(pairs: DataFrame) -> DataFrame:
         return _cut(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
-    current = tidy(edges.select("a", "b"))
-    joined = []
-    while current.count() > local_edges:
-        place = lambda c: F.struct(F.xxhash64(c, F.lit(len(joined))), F.col(c).alias("node"))
-        both = current.unionAll(current.select("b", "a"))
-        joined.append(_cut(both.groupBy("a").agg(F.min(place("b")).alias("first")).select(
-            F.col("a").alias("node"), F.least(place("a"), F.col("first"))["node"].alias("root"))))
-        ends = [joined[-1].toDF(c, f"{c}_root") for c in ("a", "b")]
-        current = tidy(current.join(ends[0], "a").join(ends[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-    roots = _cut(current.repartition(1).mapInPandas(_local_roots, "node string, root string"))
-    for step in reversed(joined):
-        later = roots.toDF("root", "last")
-        roots = _cut(step.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root")))
-    labels = _cut(nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
-    return labels.join(labels.groupBy("root").agg(F.min("node").alias("label")), "root").select("node", "label")
+    with temporary_tables(nodes.sparkSession) as keep:
+        current = tidy(edges.select("a", "b"))
+        joined = []
+        while current.count() > local_edges:
+            place = lambda c: F.struct(F.xxhash64(c, F.lit(len(joined))), F.col(c).alias("node"))
+            both = current.unionAll(current.select("b", "a"))
+            joined.append(_cut(both.groupBy("a").agg(F.min(place("b")).alias("first")).select(
+                F.col("a").alias("node"), F.least(place("a"), F.col("first"))["node"].alias("root"))))
+            ends = [joined[-1].toDF(c, f"{c}_root") for c in ("a", "b")]
+            current = tidy(current.join(ends[0], "a").join(ends[1], "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+        roots = _cut(current.repartition(1).mapInPandas(_local_roots, "node string, root string"))
+        for step in reversed(joined):
+            later = roots.toDF("root", "last")
+            roots = _cut(step.join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root")))
+        labels = _cut(nodes.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root")))
+        return keep(labels.join(labels.groupBy("root").agg(F.min("node").alias("label")), "root").select("node", "label"), "components")
 
 
 def road_network_components(spark: SparkSession, tables: str) -> DataFrame:

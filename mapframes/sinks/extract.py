@@ -8,10 +8,14 @@ commits them; no feature row passes through the driver.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapframes.functions.curve import along_curve
 from mapframes.sources.release import read_tag
 
 SCRATCH_CONF = "mapframes.scratch.dir"
@@ -89,23 +93,10 @@ def restore_partition_columns(df: DataFrame, theme: str | None = None, type_: st
     return df
 
 
-def _spread_bits(number: Column) -> Column:
-    """The 16 lowest bits of a number, with a zero after each."""
-    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
-        number = number.bitwiseOR(F.shiftleft(number, shift)).bitwiseAND(F.lit(mask).cast("long"))
-    return number
-
-
 def curve_position(bbox_col: str = "bbox") -> Column:
-    """Where a box's middle lies along a Z-order curve over the earth, null without a box.
-
-    Places close on the curve are close on the ground. A step is about 600 m at most.
-    """
+    """Where a box's middle lies along a curve over the earth, null without a box."""
     box = F.col(bbox_col)
-    place = lambda low, high, span: F.floor(((low + high) / 2 / span + 0.5) * 65536)
-    cell = lambda *box: F.when(place(*box) < 0, 0).when(place(*box) > 65535, 65535).otherwise(place(*box)).cast("long")
-    x, y = cell(box["xmin"], box["xmax"], 360.0), cell(box["ymin"], box["ymax"], 180.0)
-    return _spread_bits(x).bitwiseOR(F.shiftleft(_spread_bits(y), 1))
+    return along_curve((box["xmin"] + box["xmax"]) / 2, (box["ymin"] + box["ymax"]) / 2)
 
 
 def in_curve_order(df: DataFrame, bbox_col: str = "bbox") -> DataFrame:
@@ -204,14 +195,46 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_TEMPORARY: ContextVar = ContextVar("temporary tables of the running job", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable]:
+    """Delete the tables that ``materialize`` writes in this block once it ends, also if it fails.
+
+    The block gets a function that writes its result as ``materialize`` does,
+    but leaves it to whoever called the job: to the block around this one, if any.
+    """
+    outer, own = _TEMPORARY.get(), []
+    token = _TEMPORARY.set(own)
+
+    def keep(df: DataFrame, label: str = "result") -> DataFrame:
+        inner = _TEMPORARY.set(outer)
+        try:
+            return materialize(df, label)
+        finally:
+            _TEMPORARY.reset(inner)
+
+    try:
+        yield keep
+    finally:
+        _TEMPORARY.reset(token)
+        for path in own:
+            fs, folder = _hadoop_fs(spark, path)
+            fs.delete(folder, True)
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     The written table ends the lineage: later steps, and tasks retried after
-    an executor is lost, read the files rather than recomputing the plan.
+    an executor is lost, read the files rather than recomputing the plan. It
+    stays until the ``temporary_tables`` block around the call ends, if there is one.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/mapframes-{label}-{uuid.uuid4().hex}"
+    if _TEMPORARY.get() is not None:
+        _TEMPORARY.get().append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -15,6 +15,8 @@ from mapframes.plans import attribute_queries as AQ
 from mapframes.plans import extract_jobs as XJ
 from mapframes.plans import geometry_queries as GQ
 from mapframes.plans import network_queries as NQ
+from mapframes.plans import spatial_queries as SQ
+from mapframes.sinks import extract
 from mapframes.sinks.export import crs_of, deliver_parquet
 from mapframes.sinks.extract import check_write_options, write_extract
 from mapframes.sources.catalog import read_table, register_features
@@ -298,3 +300,17 @@ def test_long_chains_need_few_rounds(spark, monkeypatch):
     got = {r.node: r.label for r in NQ.connected_components(spark.createDataFrame([(n,) for n in names], "node string"), table, local_edges=50).collect()}
     assert got == {n: min(group) for group in (chain, star, ring, *([n] for n in names[11_900:])) for n in group}
     assert rounds.count(["a", "b"]) <= 20
+
+
+def test_jobs_leave_only_their_result(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(extract, "ensure_checkpoint_dir", lambda _: scratch)
+    names = lambda: sorted(n.split("-")[1] for n in os.listdir(scratch))
+    components = NQ.road_network_components(spark, small)
+    assert names() == ["components"] and components.count() > 0
+    with extract.temporary_tables(spark) as keep:
+        pairs = keep(SQ.places_in_counties(spark, small, strategy="grid"), "pairs")
+    assert names() == ["components", "pairs"] and pairs.count() > 0
+    with pytest.raises(RuntimeError), extract.temporary_tables(spark):
+        extract.materialize(pairs, "more")
+        raise RuntimeError("made to fail for this test")
+    assert names() == ["components", "pairs"]

@@ -48,16 +48,21 @@ def test_sites_beside_a_crowd_meet_few_places(spark, monkeypatch, far):
     pick = random.Random(8)
     places = [(i, -32 + pick.random() * 0.05, 32 + pick.random() * 0.05) for i in range(20_000)]
     sites = [(i, -32 - far - pick.random() * 0.001, 32 - far + pick.random() * 0.05) for i in range(50)]
-    written = []
+    tables, met = {}, []
     kept = nearest.materialize
-    monkeypatch.setattr(nearest, "materialize", lambda df, label: written.append((label, kept(df, label))) or written[-1][1])
+
+    def write(df, label):
+        tables[label] = kept(df, label)
+        if label == "near":
+            held = tables["near"].where("not crowded").join(tables["cells"], ["level", "cx", "cy"])
+            met.append(held.agg(F.coalesce(F.sum("places"), F.lit(0))).first()[0])
+        return tables[label]
+
+    monkeypatch.setattr(nearest, "materialize", write)
     got = {r.site_id: r.distance_m for r in nearest_places(
         spark.createDataFrame(sites, "site_id long, x double, y double"), spark.createDataFrame(places, "id long, x double, y double"), "site_id").collect()}
     assert got == {s[0]: pytest.approx(min(metres(s[1:], p[1:]) for p in places), abs=1e-3) for s in sites}
-    cells = dict(written)["cells"]
-    met = sum(df.where("not crowded").join(cells, ["level", "cx", "cy"]).agg(F.coalesce(F.sum("places"), F.lit(0))).first()[0]
-              for label, df in written if label == "near")
-    assert met <= 50 * nearest.MOST_PLACES
+    assert 0 < sum(met) <= 50 * nearest.MOST_PLACES
 
 
 def _point(wkb):
