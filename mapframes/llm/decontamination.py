@@ -20,19 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import mapframes
-from mapframes.llm.words import mix, slices, word_hashes
+from mapframes.llm.words import WITHOUT_SIGNS, mix, slices, word_hashes
 
 EDITS = 0.2
 #: Ordinary text contains items that have both fewer words and fewer characters than this.
 FEWEST_WORDS, FEWEST_CHARACTERS = 5, 16
-#: Characters of scripts without spaces, and their punctuation.
-_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{3000}-\x{303F}\x{FF00}-\x{FFEF}])"
+#: Characters of scripts without spaces.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+#: Punctuation beyond ASCII, which ``WITHOUT_SIGNS`` blanks.
+_SIGNS = r"[\x{2010}-\x{205E}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF5B}-\x{FF65}]+"
 BLOCK_BYTES = 16 << 20
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts and their number in each; a character of a script without spaces is a word."""
-    return word_hashes(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+    """Hashes of the words of all texts and their number in each, without punctuation.
+
+    A character of a script without spaces is a word.
+    """
+    plain = pc.replace_substring_regex(texts, _SIGNS, " ")
+    return word_hashes(pc.replace_substring_regex(plain, _UNSPACED, r" \1 "), WITHOUT_SIGNS)
 
 
 def _telling(texts: pa.Array) -> np.ndarray:
@@ -61,7 +67,7 @@ class PieceIndex:
         self.items, pieces, end = [], {}, 0
         for (item_id, _), m, telling in zip(items, counts.tolist(), _telling(texts).tolist()):
             own, end = words[end : end + m], end + m
-            if not telling:
+            if not telling or not m:
                 continue
             edits = int(m * EDITS)
             cuts = [m * k // (edits + 1) for k in range(edits + 2)]
@@ -164,11 +170,12 @@ def find_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``item_words``, ``edits`` (word edits of the
     closest passage) and ``last_word`` (its end, words from 0). Words are runs of
-    other than white space, A-Z as a-z, and single characters in scripts without
-    spaces. Items of fewer than ``FEWEST_WORDS`` words are searched if they have
+    letters and digits, A-Z as a-z, and single characters in scripts without
+    spaces; punctuation counts as white space, so a copy without it is found. Items of fewer than ``FEWEST_WORDS`` words are searched if they have
     ``FEWEST_CHARACTERS`` characters, those of scripts without spaces counting
     twice; ordinary text contains shorter ones. Null texts are empty; repeated
-    documents are reported each, repeated items once.
+    documents are reported each, repeated items once, and items of signs alone never.
+    Without documents or items, nothing is found.
     """
     mapframes.ship(documents.sparkSession)
     rows, found = documents.select(F.col("doc_id").cast("long"), "text"), None

@@ -52,3 +52,11 @@ def test_finds_short_items_and_scripts_without_spaces(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert {(r.doc_id, r.item_id, r.edits) for r in find_items(table, benchmark).collect()} == {(1, 1, 0), (2, 2, 1), (3, 3, 0)}
     assert {r.doc_id for r in drop_contaminated(table, benchmark).collect()} == {4, 5}
+
+
+def test_finds_copies_with_other_punctuation(spark):
+    items = [(1, "In 1912, after the strike, which of the following towns, if any, grew?"), (2, "Who wrote 'Hamlet'?"), (3, "?!" * 20), (4, "- - - - - - -")]
+    documents = [(1, "in 1912 after the strike which of the following towns if any grew"), (2, "Tell me: who wrote “Hamlet”… and why"), (3, "?!" * 30), (4, "- " * 9),
+                 (5, "word " * 100_000 + "who wrote Hamlet " + "word " * 100_000), (5, "nothing"), (5, "nothing")]
+    found = find_items(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(1, 1, 0), (2, 2, 0), (5, 2, 0)]
