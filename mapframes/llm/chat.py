@@ -64,6 +64,7 @@ def format_turns(conversations: DataFrame, trained_role: str = "assistant") -> D
     and texts are empty, other columns are ignored. ``loss_start`` and
     ``loss_end`` are the code points of the piece that training learns from: the
     text of turns of the ``trained_role``, else null. Repeated rows are repeated.
+    An empty table gives an empty result.
     """
     mapframes.ship(conversations.sparkSession)
     # A role stands on one line, so its own line breaks are spelled out.

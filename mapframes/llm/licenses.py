@@ -18,12 +18,13 @@ from mapframes.llm.words import slices
 
 #: Phrases that name a license by themselves.
 PHRASES = {
-    "mit": "the mit license",
+    "mit": "under the mit license",
     "apache-2": "apache license version 2",
     "cc-by-nc": "cc by nc",
 }
 #: Statements and opening wording of common licenses.
 TEMPLATES = (
+    ("mit", "the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software {{12}} to deal in the software without restriction"),
     ("apache-2", "licensed under the apache license [[version]] 2 [[0]]"),
     ("cc-by-nc", "creative commons attribution noncommercial [[{{1}}]] [[4 0]] [[international]] license"),
@@ -136,7 +137,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     from 0, or null); ``base_labels`` (from phrases), ``labels`` (also from
     ``TEMPLATES``), sorted and joined by commas; and ``score``, the share of
     words that license wording covers. Null texts are empty. Repeated rows and
-    rows without id are scanned like others; further columns are ignored.
+    rows without id are scanned like others; further columns are ignored. An
+    empty table gives an empty result.
     """
     mapframes.ship(documents.sparkSession)
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(

@@ -99,7 +99,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block_
     from 1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``. Null,
     empty and zero vectors and those with null or non-finite components take no
     part, nor do rows without id; vectors meet those of their own length only. A
-    repeated ``vec_id`` counts once, with its largest vector.
+    repeated ``vec_id`` counts once, with its largest vector. Further columns are
+    ignored. An empty table gives an empty result.
     """
     mapframes.ship(vectors.sparkSession)
     vector = F.transform("embedding", lambda x: x.cast("double"))

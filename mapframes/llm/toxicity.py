@@ -150,7 +150,8 @@ def _each_batch(machine: FactorizationMachine, result: Callable) -> Callable:
 def score_toxicity(documents: DataFrame, machine: FactorizationMachine) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every document.
 
-    Only the text decides. Null texts are empty; repeated rows score alike.
+    Only the text decides. Null texts are empty; repeated rows score alike, other
+    columns are ignored, and an empty table gives an empty result.
     """
     mapframes.ship(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_each_batch(

@@ -19,9 +19,9 @@ def test_optional_and_replaceable_regions():
 
 def test_phrases_match_plain_search(spark):
     rng = random.Random(4)
-    pieces = ["The MIT License", "the mit", "license", "Apache License, Version 2.0", "CC BY-NC", "cc", "by", "nc", "é", "x", "All rights reserved.",
+    pieces = ["Under the MIT License", "the mit", "under", "license", "Apache License, Version 2.0", "CC BY-NC", "cc", "by", "nc", "é", "x", "All rights reserved.",
               "GNU General Public License, version 3", "\n", "--"]
-    rows = [(i, " ".join(rng.choices(pieces, k=rng.randint(0, 25)))) for i in range(200)] + [(None, "the mit license"), (7, None)]
+    rows = [(i, " ".join(rng.choices(pieces, k=rng.randint(0, 25)))) for i in range(200)] + [(None, "under the mit license"), (7, None)]
     got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "2 as score").coalesce(1)).collect()
     for (i, text), r in zip(rows, got):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -31,4 +31,5 @@ def test_phrases_match_plain_search(spark):
         assert (r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (
             i, len(words), len(found), min(starts, default=None), max(starts, default=None), base)
         assert set(base.split(",")) - {""} <= set(r.labels.split(",")) and 0 <= r.score <= 1
+        assert ("mit" in r.labels.split(",")) == ("the mit license" in " ".join(words))
         assert ("gpl-3" in r.labels) == ("gnu general public license version 3" in " ".join(words))
