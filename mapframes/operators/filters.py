@@ -96,7 +96,10 @@ def filter_bbox(df: DataFrame, window, bbox_col: str = "bbox", geom_col: str = "
     them. A null box fails. When the table has no box column, each row's envelope
     is derived from its WKB instead, and null or unreadable geometry fails.
     """
-    windows = [check_window(w) for w in (window if isinstance(window, list) else [window])]
+    several = isinstance(window, list) and all(isinstance(w, (list, tuple)) for w in window)
+    windows = [check_window(w) for w in (window if several else [window])]
+    if not windows:
+        return df.where(F.lit(False))
     if bbox_col in df.columns:
         return df.where(reduce(Column.__or__, [bbox_condition(df, w, bbox_col) for w in windows]))
     if geom_col not in df.columns:

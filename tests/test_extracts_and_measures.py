@@ -177,6 +177,14 @@ def test_catchment_across_the_antimeridian(spark, place, metres):
     assert len(windows) == 1 or kept.count() < table.count() / 2
 
 
+def test_a_window_may_be_a_list_of_numbers(spark, small):
+    places = read_table(spark, small, "places")
+    window = (-34.2, 35.8, -33.8, 36.2)
+    inside = filter_bbox(places, window).count()
+    assert inside > 0 and filter_bbox(places, list(window)).count() == filter_bbox(places, [window, window]).count() == inside
+    assert filter_bbox(places, []).count() == 0
+
+
 def test_lower_median_matches_sorting(spark):
     values = [1.0, 2.0, 2.0, 3.5, 9.0, 9.0, 10.0, 2.5]
     df = spark.createDataFrame([("k", v) for v in values] + [("j", 4.0)], "k string, v double")
