@@ -5,10 +5,11 @@ own (e-mail and IP addresses, card and phone numbers in full) are taken as they
 are. Candidates of looser formats are taken when gradient-boosted trees, which
 see their format and the text around them, score them above a threshold. The
 trees learn from candidates of the same looser formats, which published number
-rules and the words before them label: those of a bounded sample of the texts,
-and constructed ones, so that no format lacks examples when the texts hold few.
-The threshold is the lowest that keeps the wanted precision on examples that
-they have not seen. All of it is DataFrame operations.
+rules and the words before them label: those of all texts, and constructed ones,
+so that no format lacks examples when the texts hold few. Candidates that look
+the same to the trees are one example with a weight, so there are few examples
+however many texts there are. The threshold is the lowest that keeps the wanted
+precision on examples that they have not seen. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -24,10 +25,9 @@ from pyspark.sql import functions as F
 from mapframes.llm.spans import SPAN, count_kind, find_spans, join_spans, none, redact, spans_text, with_text
 from mapframes.sinks.extract import materialize
 
-#: About so many texts, chosen by a hash, give the trees their examples.
-SAMPLE_TEXTS = 20_000
-#: So many constructed texts join them.
+#: So many constructed texts join the examples. They count once for every ``TEXTS_PER_SET`` texts, and once at least.
 CONSTRUCTED = 6_000
+TEXTS_PER_SET = 20_000
 PRECISION = 0.95
 AROUND = 24
 _LOCAL = "A-Za-z0-9._%+-"
@@ -94,8 +94,10 @@ def _spans(text: Column, kinds: range, checked: bool) -> Column:
     return join_spans(parts)
 
 
-def _with_features(candidates: DataFrame) -> DataFrame:
-    """Format and context of candidates with their ``text`` and ``span``."""
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Every match of a looser format: ``text_key``, ``span``, and its format and context."""
+    loose = _spans(F.col("text"), range(BASE_KINDS, len(KINDS)), False)
+    candidates = texts.select("text", _text_key().alias("text_key"), F.explode(loose).alias("span"))
     hit, text, start, end = F.col("span.hit"), F.col("text"), F.col("span.start"), F.col("span.end")
     before = F.substring(text, F.greatest(F.lit(1), start - AROUND + 1).cast("int"), F.least(F.lit(AROUND), start).cast("int"))
     after = F.substring(text, (end + 1).cast("int"), F.lit(2))
@@ -106,8 +108,11 @@ def _with_features(candidates: DataFrame) -> DataFrame:
     count = lambda pattern: F.length(hit) - F.length(F.regexp_replace(hit, F.lit(pattern), F.lit("")))
     values = [F.length(hit), count("[0-9]"), count("[^0-9A-Za-z]"), F.size(F.split(hit, "[^0-9A-Za-z]+")),
               count("[A-Za-z]"), hit.rlike("([0-9])\\1{4}"), before.rlike("[A-Za-z]$"), after.rlike("^[A-Za-z]"), before.rlike(_CUES), rule, part]
-    named = candidates.select("*", *[v.cast("double").alias(f) for v, f in zip(values, _FEATURES)])
-    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(named)
+    return candidates.select("text_key", "span", *[v.cast("double").alias(f) for v, f in zip(values, _FEATURES)])
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
 
 
 def _text_key() -> Column:
@@ -131,16 +136,21 @@ def _constructed(spark: SparkSession) -> DataFrame:
     return spark.range(CONSTRUCTED).select(F.concat(before, numbers, pick(10, "", "", ".", ", then", " or", "-12")).alias("text"))
 
 
-def train_trees(documents: DataFrame) -> tuple[object, float]:
-    """Boosted trees for the looser formats, and their threshold."""
-    share = F.pmod(_text_key(), F.lit(max(1, documents.count()))) < SAMPLE_TEXTS
-    texts = documents.where(share).select("text").union(materialize(_constructed(documents.sparkSession), "constructed"))
-    spans = texts.select("text", F.explode(_spans(F.col("text"), range(BASE_KINDS, len(KINDS)), False)).alias("span"))
-    label = ((F.col("part") == 0) & ((F.col("rule") == 1) | (F.col("cue") == 1))).cast("double")
-    rows = materialize(_with_features(spans).select("features", label.alias("label"), (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("unseen")), "examples")
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(rows.where("not unseen"))
-    scored = trees.transform(rows.where("unseen")).select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label")
-    steps = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+def label_examples(candidates: DataFrame, texts: int) -> DataFrame:
+    """All candidates of so many texts, and constructed ones, with their ``label``; equal ones are one row with their ``weight``."""
+    constructed = _candidates(materialize(_constructed(candidates.sparkSession), "constructed"))
+    both = candidates.withColumn("weight", F.lit(1.0)).union(constructed.withColumn("weight", F.lit(max(1.0, texts / TEXTS_PER_SET))))
+    label = ((F.col("part") == 0) & ((F.col("rule") == 1) | (F.col("cue") == 1))).cast("double").alias("label")
+    unseen = (F.pmod("text_key", F.lit(4)) == 0).alias("unseen")
+    return both.groupBy(*_FEATURES, label, unseen).agg(F.sum("weight").alias("weight"))
+
+
+def train_trees(candidates: DataFrame, texts: int) -> tuple[object, float]:
+    """Boosted trees for the looser formats, and their threshold, from all candidates of so many texts."""
+    rows = _with_vector(materialize(label_examples(candidates, texts), "examples"))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(rows.where("not unseen"))
+    scored = trees.transform(rows.where("unseen")).select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label", "weight")
+    steps = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
     down = Window.orderBy(F.desc("score"))
     kept = steps.select("score", (F.sum("right").over(down) / F.sum("all").over(down)).alias("precision"))
     # Without a score that reaches the precision, the most certain candidates are still taken.
@@ -155,12 +165,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     columns stay; one named ``personal_data`` is replaced. An empty table gives an
     empty result.
     """
-    trees, threshold = train_trees(documents.select("text"))
+    candidates = materialize(_candidates(documents), "candidates")
+    trees, threshold = train_trees(candidates, documents.count())
     rows = documents.select(F.struct("*").alias("document"), F.coalesce("text", F.lit("")).alias("text"), _text_key().alias("text_key"))
     base = _spans(F.col("text"), range(BASE_KINDS), True)
     columns = [F.col("document")[c].alias(c) for c in documents.columns if c != "personal_data"]
-    loose = documents.select("text", _text_key().alias("text_key"), F.explode(_spans(F.col("text"), range(BASE_KINDS, len(KINDS)), False)).alias("span"))
-    taken = trees.transform(_with_features(loose)).where(vector_to_array("probability")[1] >= threshold)
+    taken = trees.transform(_with_vector(candidates)).where(vector_to_array("probability")[1] >= threshold)
     added = materialize(taken.select("text_key", "span").distinct().groupBy("text_key").agg(F.collect_list("span").cast(SPAN).alias("added")), "added")
     return rows.join(added, "text_key", "left").select(*columns, F.concat(base, F.coalesce("added", none())).alias("personal_data"))
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+from mapframes.llm import personal_data
 from mapframes.llm.personal_data import document_personal_data, redact_personal_data
 
 
@@ -53,3 +54,14 @@ def test_finds_numbers_of_looser_formats(spark, scratch):
     spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     got = {r.doc_id: r.spans for r in document_personal_data(spark, scratch).collect()}
     assert [(text, got[i]) for i, (text, _) in enumerate(rows)] == rows
+
+
+def test_learns_from_the_numbers_of_all_texts(spark, monkeypatch):
+    # Made-up numbers in more texts than a fixed number of examples would cover.
+    learnt = []
+    label = personal_data.label_examples
+    monkeypatch.setattr(personal_data, "label_examples", lambda *given: learnt.append(label(*given)) or learnt[0])
+    texts = spark.range(50_000).selectExpr("concat('order ', id, ' for 219-09-', lpad(id % 10000, 4, '0')) AS text")
+    personal_data.find_personal_data(texts)
+    constructed = personal_data._candidates(personal_data._constructed(spark)).count()
+    assert learnt[0].agg({"weight": "sum"}).first()[0] == 50_000 + 2.5 * constructed
