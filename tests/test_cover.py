@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -79,3 +81,19 @@ def test_a_long_coast_is_held_about_once():
     pieces = cover.cut(coast, cover.cell_side(2.1, 8))
     assert sum(len(cover.pack(p)) for p in pieces.values()) < 1.1 * 32 * 20_000
     assert sum(p.covers for p in pieces.values()) >= 4
+
+
+def test_memory_stays_small_with_many_places():
+    # Squares the size of houses, made up for the test, over some of many points.
+    places = np.random.default_rng(3).uniform(-10, 10, (20_000, 2))
+    corners = places[:2000] - 0.00005
+    square = 0.0001 * np.array([[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]])
+    index = cover.CoverIndex([G.encode_wkb((G.POINT, p)) for p in places])
+    houses = [G.encode_wkb((G.POLYGON, [c + square])) for c in corners]
+    tracemalloc.start()
+    rows, numbers = index.pairs(houses)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    inside = ((places[None] >= corners[:, None]) & (places[None] <= corners[:, None] + 0.0001)).all(axis=2)
+    assert list(zip(rows, numbers)) == list(zip(*np.nonzero(inside)))
+    assert peak < 100e6
